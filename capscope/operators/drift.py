@@ -53,7 +53,8 @@ def keyed_diff(long: DataFrame, keys: Sequence[str], captures: Sequence[str], le
     per_key = per_capture.groupBy(*knames).agg(
         *[F.min(k).alias(k) for k in keys],
         F.count(F.lit(1)).alias("holders"), F.count("value").alias("valued"),
-        F.min("value").alias("lo"), F.max("value").alias("hi"))
+        F.min("value").alias("lo"), F.max("value").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("capture_id", "value"))).alias("values"))
     differs = (F.col("lo") != F.col("hi")) | ((F.col("valued") > 0) & (F.col("valued") < n))
     if level == DIFFERENT:
         per_key = per_key.where(differs)
@@ -61,11 +62,13 @@ def keyed_diff(long: DataFrame, keys: Sequence[str], captures: Sequence[str], le
         per_key = per_key.where(differs & (F.col("holders") == n))
     elif level != KEEP_ALL:
         raise ValueError(f"level must be 0, 1 or 2, got {level}")
-    grid = per_key.select(*knames, *keys,
+    # The per-key map holds at most one entry per chosen capture, so the
+    # grid of (key, capture) rows is built without a join.
+    grid = per_key.select(*keys, "values",
                           F.explode(F.array(*[F.lit(c) for c in captures])).alias("capture_id"))
-    values = per_capture.select(*knames, "capture_id", "value", F.lit(True).alias("present"))
-    out = grid.join(values, [*knames, "capture_id"], "left")
-    return out.select(*keys, "capture_id", "value", F.coalesce("present", F.lit(False)).alias("present"))
+    return grid.select(*keys, "capture_id",
+                       F.try_element_at("values", F.col("capture_id")).alias("value"),
+                       F.map_contains_key("values", F.col("capture_id")).alias("present"))
 
 
 def pivot_labels(diff: DataFrame, keys: Sequence[str], labels: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def capture_labels(properties: DataFrame, captures: Sequence[str]) -> DataFrame:
     grid = properties.sparkSession.createDataFrame([(c,) for c in captures], "capture_id string")
     named = grid.join(server_names(properties.where(F.col("capture_id").isin(list(captures)))),
                       "capture_id", "left")
-    per_name = Window.partitionBy(name_key("server_name"))
+    per_name = Window.partitionBy(F.lower("server_name"))
     everything = Window.partitionBy()
     flagged = (named.withColumn("repeats", F.when(F.col("server_name").isNotNull(),
                                                   F.count(F.lit(1)).over(per_name)).otherwise(0))
