@@ -24,8 +24,8 @@ REPLICA_ATTRIBUTES = ("role_desc", "availability_mode_desc", "failover_mode_desc
                       "secondary_role_allow_connections_desc", "replica_id", "group_id")
 
 
-def _field(name: str, cond: Column, value: Column = F.col("value")) -> Column:
-    return F.max(F.when(cond, value)).alias(name)
+def _field(name: str, cond: Column, value: Column | None = None) -> Column:
+    return F.max(F.when(cond, F.col("value") if value is None else value)).alias(name)
 
 
 # --------------------------------------------------------------------------- capture spans
