@@ -53,24 +53,24 @@ def import_memory_status(spark: SparkSession, root: str, target: str | None = No
     table and capture, the number of rows stored."""
     (lines,) = load(spark, root, "memory_log_lines")
     target = target or fresh_folder(spark, "memory-tables")
-    tables = M.memory_tables(M.memory_counters(lines))
-    paths = M.write_memory_tables(tables, target, mode="overwrite")
+    staged = M.stage_counters(M.memory_counters(lines), fresh_folder(spark, "memory-staging"))
+    paths = M.write_memory_tables(M.memory_tables(staged), target, mode="overwrite")
     return _stored_counts(spark, paths)
 
 
 def write_memory_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the family tables capture by capture, appending: the first
-    capture creates each table, later captures add their partitions.
-    Returns per family table and capture the number of rows stored."""
+    """Write the family tables in two appends: the first capture creates
+    each table, the remaining captures are appended to it.  Returns per
+    family table and capture the number of rows stored."""
     (lines,) = load(spark, root, "memory_log_lines")
     target = target or fresh_folder(spark, "memory-tables")
-    counters = M.memory_counters(lines)
-    schema_tables = M.memory_tables(counters)
-    captures = sorted(r.capture_id for r in lines.select("capture_id").distinct().collect())
-    paths: dict[str, str] = {}
-    for capture in captures:
-        part = {f: t.where(F.col("capture_id") == capture) for f, t in schema_tables.items()}
-        paths.update(M.write_memory_tables(part, target, mode="append"))
+    staged = M.stage_counters(M.memory_counters(lines), fresh_folder(spark, "memory-staging"))
+    first = staged.agg(F.min("capture_id")).first()[0]
+    tables = M.memory_tables(staged)
+    paths = M.write_memory_tables({f: t.where(F.col("capture_id") == first) for f, t in tables.items()},
+                                  target, mode="append")
+    paths.update(M.write_memory_tables({f: t.where(F.col("capture_id") != first) for f, t in tables.items()},
+                                       target, mode="append"))
     return _stored_counts(spark, paths)
 
 
