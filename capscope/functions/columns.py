@@ -77,3 +77,17 @@ def add_minutes(c: str | Column, minutes: str | Column) -> Column:
     """Shift a zoneless timestamp by a (possibly fractional) number of minutes."""
     micros = (col(minutes).cast("double") * MICROS_PER_MINUTE).cast("long")
     return F.timestamp_add("MICROSECOND", micros, col(c))
+
+
+def time_bucket(ts: str | Column, minutes: int) -> Column:
+    """The ``minutes``-wide time bucket holding ``ts``."""
+    return F.floor(epoch_micros(ts) / F.lit(minutes * 60_000_000))
+
+
+def time_buckets(start: str | Column, end: str | Column, minutes: int) -> Column:
+    """Every ``minutes``-wide time bucket touched by ``[start, end]`` (empty
+    when end precedes start).  Exploding this for one side of an interval
+    join, and using :func:`time_bucket` of the point on the other, turns the
+    join into an equi-join on the bucket with the interval test as residual."""
+    first, last = time_bucket(start, minutes), time_bucket(end, minutes)
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))

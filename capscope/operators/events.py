@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import minute_of
+from capscope.functions.columns import minute_of, time_bucket, time_buckets
+
+DEFAULT_BUCKET_MINUTES = 5
 
 STATS_EVENT_ID = 58
 NO_OP_LOAD = "loading without updating"
@@ -79,14 +81,17 @@ def events_per_minute(events: DataFrame, event_names: DataFrame) -> DataFrame:
             .groupBy("capture_id", "event_name", "minute").agg(F.sum("events").alias("events")))
 
 
-def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids) -> DataFrame:
+def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
+                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Events that fired inside executions of the chosen fingerprint(s).
 
     An event pairs with a batch of the same capture, session, connection and
     database when ``event.start >= batch.start`` and
     ``batch.start < event.end <= batch.end``.  ``hash_ids`` is one id, a list,
-    or a DataFrame with a ``hash_id`` column.  The five equality keys spread
-    the join; the time test is a residual on each key's few rows.
+    or a DataFrame with a ``hash_id`` column.  Besides the four equality
+    keys, the join matches the time bucket of the event's end with every
+    bucket its batch spans, so a busy session is split over many tasks; an
+    event end has one bucket, so no pair is found twice.
     """
     b = batches.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     if isinstance(hash_ids, DataFrame):
@@ -98,7 +103,9 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids) -> DataF
         "capture_id", "session_id", "conn_id", "database_id", "event_seq", "event_name", "subclass_name",
         F.col("start_time").alias("event_start_time"), F.col("end_time").alias("event_end_time"),
         F.col("text_data").alias("event_text"))
-    j = e.join(b, ["capture_id", "session_id", "conn_id", "database_id"]).where(
+    b = b.withColumn("bucket", F.explode(time_buckets("start_time", "end_time", bucket_minutes)))
+    e = e.withColumn("bucket", time_bucket("event_end_time", bucket_minutes))
+    j = e.join(b, ["capture_id", "session_id", "conn_id", "database_id", "bucket"]).where(
         (F.col("event_start_time") >= F.col("start_time"))
         & (F.col("start_time") < F.col("event_end_time"))
         & (F.col("event_end_time") <= F.col("end_time")))

@@ -22,7 +22,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import epoch_micros, wait_key
+from capscope.functions.columns import time_bucket, time_buckets, wait_key
 
 DEFAULT_EXCLUDED_WAITS = ("CXCONSUMER", "WAITFOR")
 DEFAULT_BUCKET_MINUTES = 5
@@ -56,27 +56,23 @@ def _local(ts: str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.col(ts))
 
 
-def _bucket_of(ts: Column, bucket_minutes: int) -> Column:
-    return F.floor(epoch_micros(ts) / F.lit(bucket_minutes * 60_000_000))
-
-
 def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets,
                  bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Interval join of samples to the batches of their session.
 
     ``batches`` needs capture_id, session_id, start_time and end_time;
     ``samples`` needs capture_id, session_id and runtime.  Bounds are
-    inclusive; a batch with NULL end never pairs.  Returns the columns of
-    both sides (batch columns as given, plus ``local_start``/``local_end``).
+    inclusive; a batch with NULL end never pairs.  Returns the batch side,
+    the sample side and their join (both sides' columns, the batch side
+    with ``local_start``/``local_end``), so callers can pick columns by side.
     """
     b = (with_offset(batches.where(F.col("end_time").isNotNull() & F.col("start_time").isNotNull()), offsets)
          .withColumn("local_start", _local("start_time"))
          .withColumn("local_end", _local("end_time"))
          .where(F.col("local_end") >= F.col("local_start"))
          .drop("offset_minutes"))
-    b = b.withColumn("bucket", F.explode(F.sequence(_bucket_of(F.col("local_start"), bucket_minutes),
-                                                    _bucket_of(F.col("local_end"), bucket_minutes))))
-    s = samples.withColumn("bucket", _bucket_of(F.col("runtime"), bucket_minutes))
+    b = b.withColumn("bucket", F.explode(time_buckets("local_start", "local_end", bucket_minutes)))
+    s = samples.withColumn("bucket", time_bucket("runtime", bucket_minutes))
     cond = [b.capture_id == s.capture_id, b.session_id == s.session_id, b.bucket == s.bucket,
             b.local_start <= s.runtime, s.runtime <= b.local_end]
     return b, s, b.join(s, cond)
