@@ -55,15 +55,29 @@ def _duration_means(batches: DataFrame) -> DataFrame:
 
 
 def _pair_sides(pairs: DataFrame, per_capture: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join per-capture rows to both ends of every pair, aligned on ``keys``."""
+    """Align per-capture rows on ``keys`` for both ends of every pair.
+
+    Each capture row is tagged with the pairs it belongs to (as baseline or
+    current; at most two) through a small membership table, then one
+    aggregate per (pair, key) puts the baseline values in ``b_*`` and the
+    current values in ``c_*`` columns.  ``how='inner'`` keeps only keys
+    present on both sides.
+    """
+    pair_cols = ["server_name", "baseline_capture", "current_capture"]
+    members = (pairs.select(*pair_cols, F.col("baseline_capture").alias("capture_id"), F.lit("b").alias("role"))
+               .unionByName(pairs.select(*pair_cols, F.col("current_capture").alias("capture_id"),
+                                         F.lit("c").alias("role"))))
     cols = [c for c in per_capture.columns if c not in ("capture_id", *keys)]
-    base = pairs.join(per_capture.withColumnRenamed("capture_id", "baseline_capture"), "baseline_capture") \
-        .select("server_name", "baseline_capture", "current_capture", *keys,
-                *[F.col(c).alias(f"b_{c}") for c in cols])
-    cur = pairs.join(per_capture.withColumnRenamed("capture_id", "current_capture"), "current_capture") \
-        .select("server_name", "baseline_capture", "current_capture", *keys,
-                *[F.col(c).alias(f"c_{c}") for c in cols])
-    return base.join(cur, ["server_name", "baseline_capture", "current_capture", *keys], how)
+    tagged = per_capture.join(members, "capture_id")
+    aggs = []
+    for role in ("b", "c"):
+        on = F.col("role") == role
+        aggs += [F.max(F.when(on, F.col(c))).alias(f"{role}_{c}") for c in cols]
+        aggs.append(F.max(on).alias(f"{role}_present"))
+    out = tagged.groupBy(*pair_cols, *keys).agg(*aggs)
+    if how == "inner":
+        out = out.where(F.col("b_present") & F.col("c_present"))
+    return out.drop("b_present", "c_present")
 
 
 def fleet_query_regressions(batches: DataFrame, properties: DataFrame) -> DataFrame:

@@ -131,15 +131,16 @@ def compare_waits(batches: DataFrame, requests: DataFrame, current: str, baselin
                   bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Per (hash_id, wait type): attributed wait in ``current`` against
     ``baseline``.  ``delta_ms`` treats a missing side as 0; the totals stay
-    NULL when missing."""
+    NULL when missing.  Both captures' summaries are aligned by one
+    aggregate per (fingerprint, wait type) rather than a join."""
     pick = F.col("capture_id").isin(current, baseline)
     summary = wait_summary(attribute_waits(batches.where(pick), requests.where(pick), offsets,
                                            hash_ids, exclude, bucket_minutes))
-    cur = summary.where(F.col("capture_id") == current).select(
-        "hash_id", "wait_type", F.col("total_wait_ms").alias("current_ms"))
-    base = summary.where(F.col("capture_id") == baseline).select(
-        "hash_id", "wait_type", F.col("total_wait_ms").alias("baseline_ms"))
-    j = cur.join(base, ["hash_id", "wait_type"], "full")
+    present = lambda c: F.max(F.col("capture_id") == c)
+    j = summary.groupBy("hash_id", "wait_type").agg(
+        F.max(F.when(F.col("capture_id") == current, F.col("total_wait_ms"))).alias("current_ms"),
+        F.max(F.when(F.col("capture_id") == baseline, F.col("total_wait_ms"))).alias("baseline_ms"),
+        present(current).alias("_c"), present(baseline).alias("_b"))
     return j.select("hash_id", "wait_type",
                     (F.coalesce("current_ms", F.lit(0)) - F.coalesce("baseline_ms", F.lit(0))).alias("delta_ms"),
                     "current_ms", "baseline_ms")

@@ -132,19 +132,24 @@ def compare_queries(batches: DataFrame, databases: DataFrame, current: str, base
     """Per fingerprint, change of mean duration, cpu, reads and writes and of
     the execution count from ``baseline`` to ``current`` for one database.
 
-    The database name is resolved in each capture separately.  A fingerprint
-    present on one side only gets NULL means, counts and deltas for the other.
+    The database name is resolved in each capture separately.  Both captures
+    are read in one scan and rolled up in one aggregate per fingerprint, each
+    measure summed under a capture condition, so no join of the two sides is
+    needed.  A fingerprint present on one side only gets NULL means, counts
+    and deltas for the other.
     """
     pair = batches.where(F.col("capture_id").isin(current, baseline) & F.col("hash_id").isNotNull())
     pair = pair.join(database_ids(databases.where(F.col("capture_id").isin(current, baseline)), database),
                      ["capture_id", "database_id"], "left_semi")
-    s = _stat_sums(pair, ["capture_id", "hash_id"])
-
-    def side(capture: str, tag: str) -> DataFrame:
-        return s.where(F.col("capture_id") == capture).select(
-            "hash_id", *[F.col(c).alias(f"{tag}_{c}") for c in s.columns if c not in ("capture_id", "hash_id")])
-
-    j = side(current, "c").join(side(baseline, "b"), "hash_id", "full")
+    aggs = []
+    for tag, capture in (("c", current), ("b", baseline)):
+        on = F.col("capture_id") == capture
+        for m in ("duration_us", "cpu", "reads", "writes"):
+            short = "dur" if m == "duration_us" else m
+            aggs += [F.sum(F.when(on, F.col(m))).alias(f"{tag}_{short}_sum"),
+                     F.count(F.when(on, F.col(m))).alias(f"{tag}_{short}_n")]
+        aggs.append(F.count(F.when(on, F.lit(1))).alias(f"{tag}_executions"))
+    j = pair.groupBy("hash_id").agg(*aggs)
     out = [F.col("hash_id"),
            _mean_delta_ms("c_dur_sum", "c_dur_n", "b_dur_sum", "b_dur_n").cast("decimal(18,2)")
            .alias("duration_delta_ms"),
@@ -153,7 +158,8 @@ def compare_queries(batches: DataFrame, databases: DataFrame, current: str, base
         cur = truncated_mean(f"c_{m}_sum", f"c_{m}_n")
         base = truncated_mean(f"b_{m}_sum", f"b_{m}_n")
         out += [(cur - base).alias(f"{m}_delta"), base.alias(f"baseline_{m}")]
-    out += [F.col("c_executions").alias("current_executions"), F.col("b_executions").alias("baseline_executions")]
+    out += [F.when(F.col("c_executions") > 0, F.col("c_executions")).alias("current_executions"),
+            F.when(F.col("b_executions") > 0, F.col("b_executions")).alias("baseline_executions")]
     return j.select(*out)
 
 

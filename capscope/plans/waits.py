@@ -64,7 +64,7 @@ base AS (SELECT w.* FROM w, pair p WHERE w.capture_id = p.baseline_capture)
 SELECT coalesce(c.hash_id, b.hash_id) AS hash_id, coalesce(c.wait_type, b.wait_type) AS wait_type,
        coalesce(c.total_wait_ms, 0) - coalesce(b.total_wait_ms, 0) AS delta_ms,
        c.total_wait_ms AS current_ms, b.total_wait_ms AS baseline_ms
-FROM cur c FULL OUTER JOIN base b ON c.hash_id = b.hash_id AND c.wait_type = b.wait_type
+FROM cur c FULL OUTER JOIN base b ON c.hash_id IS NOT DISTINCT FROM b.hash_id AND c.wait_type = b.wait_type
 """
 
 
