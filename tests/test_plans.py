@@ -47,5 +47,6 @@ def test_interval_join_is_an_equi_join_on_time_buckets(spark, sf001):
 
 def test_memory_scan_windows_are_chunked(spark, sf001):
     (lines,) = load(spark, sf001, "memory_log_lines")
-    text = plan_of(M.memory_counters(lines))
-    assert "chunk" in text
+    text = plan_of(M._scan(lines, M.DEFAULT_MARKER, M.DEFAULT_CHUNK_LINES))
+    window_lines = [ln for ln in text.split("\n") if "Window [" in ln]
+    assert window_lines and all("chunk" in ln for ln in window_lines)
