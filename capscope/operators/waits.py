@@ -22,7 +22,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import time_bucket, time_buckets, wait_key
+from capscope.functions.columns import ratio_round, time_bucket, time_buckets, wait_key
 
 DEFAULT_EXCLUDED_WAITS = ("CXCONSUMER", "WAITFOR")
 DEFAULT_BUCKET_MINUTES = 5
@@ -191,3 +191,26 @@ def slow_batch_waits(batches: DataFrame, requests: DataFrame, offsets: Offsets,
     return ranked.where(F.col("rn") == 1).select(
         "capture_id", "batch_seq", "hash_id", "duration_us", F.col("wait_type").alias("top_wait"),
         F.col("ms").alias("top_wait_ms"), F.col("waits").cast("long").alias("waits"))
+
+
+def wait_share_of_duration(batches: DataFrame, requests: DataFrame, offsets: Offsets,
+                           exclude: Iterable[str] = DEFAULT_EXCLUDED_WAITS,
+                           bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Per (capture_id, hash_id): traced duration, attributed wait time and
+    the share of the duration spent waiting (4 places, half away from zero).
+
+    Tells fingerprints that are slow because they wait from those that are
+    slow because they work.  Wait time is :func:`wait_summary` summed over
+    wait types; a fingerprint with no attributed wait has 0.
+    """
+    b = batches.where(F.col("hash_id").isNotNull())
+    durations = b.groupBy("capture_id", "hash_id").agg(
+        F.count(F.lit(1)).alias("executions"), F.sum("duration_us").alias("dur_us"))
+    waits = (wait_summary(attribute_waits(b, requests, offsets, None, exclude, bucket_minutes))
+             .groupBy("capture_id", "hash_id").agg(F.sum("total_wait_ms").alias("wait_ms")))
+    j = durations.join(waits, ["capture_id", "hash_id"], "left").withColumn(
+        "wait_ms", F.coalesce("wait_ms", F.lit(0)).cast("long"))
+    return j.select("capture_id", "hash_id", "executions",
+                    ratio_round("dur_us", F.lit(1000), 3).alias("total_duration_ms"), "wait_ms",
+                    F.when(F.col("dur_us") > 0, ratio_round(F.col("wait_ms") * 1000, "dur_us", 4))
+                    .alias("wait_share"))

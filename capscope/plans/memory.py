@@ -46,6 +46,11 @@ def memory_manager_deltas(spark: SparkSession, root: str) -> DataFrame:
     return M.memory_manager_deltas(lines)
 
 
+def memory_clerk_growth(spark: SparkSession, root: str) -> DataFrame:
+    (lines,) = load(spark, root, "memory_log_lines")
+    return M.memory_clerk_growth(lines)
+
+
 def import_memory_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Import every memory-status log into one wide table per section
     family under ``target`` (a fresh folder under the work root by default),
@@ -233,3 +238,14 @@ SELECT capture_id, counter, runtime, file_name, int_value AS value_kb,
 FROM ({MEMORY_COUNTERS_SQL})
 WHERE complete AND title = 'Memory Manager' AND value_type = 'integer'
 """
+
+MEMORY_CLERK_GROWTH_SQL = f"""
+SELECT capture_id, type, subset, min(runtime) AS first_runtime, max(runtime) AS last_runtime,
+       arg_min(pages_allocated_kb, row(runtime, file_name, snapshot_no)) AS first_kb,
+       arg_max(pages_allocated_kb, row(runtime, file_name, snapshot_no)) AS last_kb,
+       arg_max(pages_allocated_kb, row(runtime, file_name, snapshot_no))
+         - arg_min(pages_allocated_kb, row(runtime, file_name, snapshot_no)) AS growth_kb,
+       count(*) AS readings
+FROM ({MEMORY_CLERK_SERIES_SQL}) WHERE runtime IS NOT NULL
+GROUP BY capture_id, type, subset
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capscope.operators import waits as Q
-from capscope.plans.common import CLOCK_OFFSETS_SQL, FIRST_PAIR_SQL, first_pair, load, offsets_of
+from capscope.plans.common import CLOCK_OFFSETS_SQL, FIRST_PAIR_SQL, first_pair, load, offsets_of, round_sql
 
 SLOW_BATCH_MS = 1000
 
@@ -114,3 +114,25 @@ SELECT capture_id, batch_seq, hash_id, duration_us, wait_type AS top_wait, ms AS
        CAST(waits AS BIGINT) AS waits
 FROM ranked WHERE rn = 1
 """
+
+
+def wait_share_of_duration(spark: SparkSession, root: str) -> DataFrame:
+    batches, requests, properties = load(spark, root, "batches", "requests", "server_properties")
+    return Q.wait_share_of_duration(batches, requests, offsets_of(properties))
+
+
+WAIT_SHARE_OF_DURATION_SQL = f"""
+WITH d AS (
+  SELECT capture_id, hash_id, count(*) AS executions, sum(duration_us) AS dur_us
+  FROM batches WHERE hash_id IS NOT NULL GROUP BY capture_id, hash_id
+), w AS (
+  SELECT capture_id, hash_id, sum(total_wait_ms) AS wait_ms FROM ({WAIT_SUMMARY_SQL})
+  WHERE hash_id IS NOT NULL GROUP BY capture_id, hash_id
+), j AS (
+  SELECT d.*, CAST(coalesce(w.wait_ms, 0) AS BIGINT) AS wait_ms
+  FROM d LEFT JOIN w ON w.capture_id = d.capture_id AND w.hash_id = d.hash_id
+)
+SELECT capture_id, hash_id, executions, {round_sql('dur_us', '1000', 3)} AS total_duration_ms, wait_ms,
+       CASE WHEN dur_us > 0 THEN {round_sql('wait_ms * 1000', 'dur_us', 4)} END AS wait_share
+FROM j
+"""

@@ -158,6 +158,14 @@ def test_wait_summary_counts_a_repeated_wait_once(spark):
     assert Q.wait_summary(Q.attribute_waits(b, r, 0)).collect()[0].total_wait_ms == 350
 
 
+def test_wait_share_of_duration(spark):
+    b = batch(spark, [dict(start_time=ts(10, 0, 0), end_time=ts(10, 0, 10), duration_us=8_000_000),
+                      dict(batch_seq=2, hash_id=2, session_id=99, duration_us=3_000)])
+    r = request(spark, [dict(runtime=ts(10, 0, 5), wait_duration_ms=2000)])
+    got = {x.hash_id: (x.total_duration_ms, x.wait_ms, x.wait_share) for x in Q.wait_share_of_duration(b, r, 0).collect()}
+    assert got == {1: (Decimal("8000.000"), 2000, Decimal("0.2500")), 2: (Decimal("3.000"), 0, Decimal("0.0000"))}
+
+
 def test_compare_waits_missing_side_counts_as_zero(spark):
     b = batch(spark, [dict(capture_id="base", start_time=ts(10, 0, 0), end_time=ts(10, 10, 0))])
     r = request(spark, [dict(capture_id="base", runtime=ts(10, 1, 0), wait_duration_ms=40)])
@@ -418,6 +426,14 @@ def test_memory_counters_sample(spark, chunk):
     assert dec == Decimal("0.0000000025")
 
 
+def test_memory_clerk_growth(spark):
+    later = SAMPLE_LOG.replace("10:00:00", "11:00:00").replace("-12", "30")
+    text = SAMPLE_LOG + "\n" + later
+    rows = M.memory_clerk_growth(log_lines(spark, text)).collect()
+    assert [(r.type, r.subset, r.first_kb, r.last_kb, r.growth_kb, r.readings) for r in rows] == [
+        ("SQLGENERAL", "node 0", -12, 30, 42, 2)]
+
+
 def test_memory_snapshots_and_sections(spark):
     snaps = sorted((r.snapshot_no, r.runtime, r.line_count) for r in M.memory_snapshots(log_lines(spark), chunk_lines=5).collect())
     assert snaps == [(1, dt.datetime(2024, 1, 1, 10, 0), 17), (2, dt.datetime(2024, 1, 1, 10, 5), 4)]
