@@ -88,11 +88,11 @@ def capture_labels(properties: DataFrame, captures: Sequence[str]) -> DataFrame:
     grid = properties.sparkSession.createDataFrame([(c,) for c in captures], "capture_id string")
     named = grid.join(server_names(properties.where(F.col("capture_id").isin(list(captures)))),
                       "capture_id", "left")
-    per_name = Window.partitionBy(F.lower("server_name"))
-    everything = Window.partitionBy()
-    flagged = (named.withColumn("repeats", F.when(F.col("server_name").isNotNull(),
-                                                  F.count(F.lit(1)).over(per_name)).otherwise(0))
-               .withColumn("any_repeat", F.max("repeats").over(everything) > 1))
+    # Whether any server name repeats is one boolean about the chosen
+    # captures; it is settled by a lookup of at most one row.
+    repeated = (named.where(F.col("server_name").isNotNull()).groupBy(F.lower("server_name")).count()
+                .where(F.col("count") > 1).limit(1).count() > 0)
+    flagged = named.withColumn("any_repeat", F.lit(repeated))
     label = (F.when(F.col("server_name").isNull(), F.col("capture_id"))
              .when(F.col("any_repeat"), F.concat("server_name", F.lit("_"), "capture_id"))
              .otherwise(F.col("server_name")))

@@ -173,21 +173,26 @@ def top_readers(batches: DataFrame, n: int = 20) -> DataFrame:
     """Per capture, the ``n`` (hash_id, database_id) groups with most reads,
     with the fingerprint's smallest text.
 
-    Ranking happens before texts are looked up, and texts are only gathered
-    for fingerprints that made the top ``n``: the text column of the whole
-    table is never shuffled.  Groups whose fingerprint has no text drop after
-    the limit, as a text lookup by inner join would.
+    Ranking happens before texts are looked up (with a partial per-capture
+    limit before the ranking shuffle).  The ranked rows are few, ``n`` per
+    capture, so adaptive execution broadcasts them into the text scan, and
+    only text rows of fingerprints that made the top ``n`` reach a shuffle.
+    Groups whose fingerprint has no text drop after the limit, as a text
+    lookup by inner join would.
     """
     totals = batches.groupBy("capture_id", "hash_id", "database_id").agg(F.sum("reads").alias("total_reads"))
     rank = Window.partitionBy("capture_id").orderBy(
         F.col("total_reads").desc_nulls_last(), F.col("hash_id").asc_nulls_last(),
         F.col("database_id").asc_nulls_last())
     top = totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn")
-    wanted = top.select("capture_id", "hash_id").where(F.col("hash_id").isNotNull()).distinct()
-    texts = sample_text(batches.select("capture_id", "hash_id", "text_data")
-                        .join(wanted, ["capture_id", "hash_id"], "left_semi"))
-    return top.join(texts, ["capture_id", "hash_id"]).select(
-        "capture_id", "hash_id", "database_id", "text_data", "total_reads")
+    texts = batches.where(F.col("hash_id").isNotNull() & F.col("text_data").isNotNull()) \
+        .select("capture_id", "hash_id", "text_data")
+    # The top rows (n per capture) meet the text rows of their fingerprints
+    # only; the inner join drops fingerprints without text after the limit.
+    return (top.join(texts, ["capture_id", "hash_id"])
+            .groupBy("capture_id", "hash_id", "database_id", "total_reads")
+            .agg(F.min("text_data").alias("text_data"))
+            .select("capture_id", "hash_id", "database_id", "text_data", "total_reads"))
 
 
 # --------------------------------------------------------------------------- activity rollups
