@@ -136,11 +136,9 @@ def compare_waits(batches: DataFrame, requests: DataFrame, current: str, baselin
     pick = F.col("capture_id").isin(current, baseline)
     summary = wait_summary(attribute_waits(batches.where(pick), requests.where(pick), offsets,
                                            hash_ids, exclude, bucket_minutes))
-    present = lambda c: F.max(F.col("capture_id") == c)
     j = summary.groupBy("hash_id", "wait_type").agg(
         F.max(F.when(F.col("capture_id") == current, F.col("total_wait_ms"))).alias("current_ms"),
-        F.max(F.when(F.col("capture_id") == baseline, F.col("total_wait_ms"))).alias("baseline_ms"),
-        present(current).alias("_c"), present(baseline).alias("_b"))
+        F.max(F.when(F.col("capture_id") == baseline, F.col("total_wait_ms"))).alias("baseline_ms"))
     return j.select("hash_id", "wait_type",
                     (F.coalesce("current_ms", F.lit(0)) - F.coalesce("baseline_ms", F.lit(0))).alias("delta_ms"),
                     "current_ms", "baseline_ms")

@@ -49,7 +49,7 @@ def busiest_fingerprint(batches: DataFrame) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col("hash_id")).limit(1).select("hash_id"))
 
 
-# SQL fragments shared by the reference statements.
+# SQL fragments shared by the result statements.
 
 def round_sql(num: str, den: str, places: int) -> str:
     """``num / den`` rounded half away from zero, exactly, as DECIMAL(38,p)."""

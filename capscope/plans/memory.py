@@ -91,7 +91,7 @@ def _stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------------------- reference statements
+# --------------------------------------------------------------------------- result statements
 
 def _q(s: str) -> str:
     return s.replace("'", "''")
@@ -196,7 +196,9 @@ def _family_sql(t: str) -> tuple[str, str, str]:
     broker = f"starts_with({t}, 'MEMORYBROKER_FOR')"
     gateway = f"strpos({t}, ' Gateway ') > 0"
     node = f"starts_with({t}, 'Memory node Id ')"
-    after = lambda sep: f"substr({t}, strpos({t}, '{sep}') + {len(sep)})"
+    def after(sep: str) -> str:
+        return f"substr({t}, strpos({t}, '{sep}') + {len(sep)})"
+
     paren = f"CASE WHEN strpos({t}, '(') > 0 THEN trim(replace({after('(')}, ')', '')) END"
     family = (f"CASE WHEN {store} THEN split_part({t}, '_', 1) WHEN {broker} THEN 'MEMORYBROKER' "
               f"WHEN {gateway} THEN 'Gateway' WHEN {node} THEN 'MemoryNode' ELSE {t} END")
