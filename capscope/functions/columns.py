@@ -34,7 +34,7 @@ def ratio_round(num: str | Column, den: str | Column, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals, exactly.
 
     Both inputs are integral and ``den`` is positive.  The quotient is formed
-    in integer arithmetic, ``sign(n) * ((2|n|·10^p + d) div 2d)``, so no
+    in integer arithmetic, ``sign(n) * floor((2|n|·10^p + d) / 2d)``, so no
     intermediate rounding can move a value across a half boundary.  The result
     is ``decimal(38, places)``; NULL when either input is NULL or ``den`` is 0.
     """
@@ -42,7 +42,10 @@ def ratio_round(num: str | Column, den: str | Column, places: int) -> Column:
     d = col(den).cast("decimal(38,0)")
     scaled = n * F.lit(10 ** places).cast("decimal(38,0)")
     two = F.lit(2).cast("decimal(38,0)")
-    q = F.call_function("div", two * F.abs(scaled) + d, two * d).cast("decimal(38,0)")
+    a, b = two * F.abs(scaled) + d, two * d
+    # a - a % b is an exact multiple of b, so this decimal division is exact
+    # and, unlike integral division, cannot overflow a 64-bit result.
+    q = ((a - a % b) / b).cast("decimal(38,0)")
     signed = F.when(n < 0, -q).otherwise(q)
     unit = F.lit(f"{10 ** -places:.{places}f}" if places else "1").cast(f"decimal({places + 1},{places})")
     out = (signed * unit).cast(f"decimal(38,{places})")
@@ -73,15 +76,9 @@ def epoch_micros(c: str | Column) -> Column:
     return F.unix_micros(col(c).cast("timestamp"))
 
 
-def add_minutes(c: str | Column, minutes: str | Column) -> Column:
-    """Shift a zoneless timestamp by a (possibly fractional) number of minutes."""
-    micros = (col(minutes).cast("double") * MICROS_PER_MINUTE).cast("long")
-    return F.timestamp_add("MICROSECOND", micros, col(c))
-
-
 def time_bucket(ts: str | Column, minutes: int) -> Column:
     """The ``minutes``-wide time bucket holding ``ts``."""
-    return F.floor(epoch_micros(ts) / F.lit(minutes * 60_000_000))
+    return F.call_function("div", epoch_micros(ts), F.lit(minutes * MICROS_PER_MINUTE))
 
 
 def time_buckets(start: str | Column, end: str | Column, minutes: int) -> Column:

@@ -72,8 +72,10 @@ def keyed_diff(long: DataFrame, keys: Sequence[str], captures: Sequence[str], le
 
 
 def pivot_labels(diff: DataFrame, keys: Sequence[str], labels: DataFrame) -> DataFrame:
-    """Side-by-side view of a diff: one column per capture label."""
-    names = [r.label for r in labels.orderBy("label").select("label").collect()]
+    """Side-by-side view of a diff: one column per capture, named by its
+    label (see :func:`capture_labels`), in label order.  Suited to a few
+    captures; for a fleet keep the long form."""
+    names = [r.label for r in labels.select("label").orderBy("label").collect()]
     j = diff.join(labels.select("capture_id", "label"), "capture_id")
     return j.groupBy(*keys).pivot("label", names).agg(F.max("value"))
 
@@ -195,3 +197,21 @@ def settings_outliers(settings: DataFrame) -> DataFrame:
              .select("key", F.col("value").alias("fleet_value"), "holders", "captures"))
     return (vals.join(fleet, "key").where(F.col("value") != F.col("fleet_value"))
             .select("capture_id", F.ltrim("key").alias("name"), "value", "fleet_value", "holders", "captures"))
+
+
+def compare_config(properties: DataFrame, settings: DataFrame, databases: DataFrame, captures: Sequence[str],
+                   level: int = DIFFERENT, compare_databases: bool = True,
+                   wide: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """Server-level and (optionally) database-level drift in one call.
+
+    Returns ``(server, databases)``; the second is ``None`` when
+    ``compare_databases`` is false.  With ``wide`` each result is pivoted to
+    one column per capture label.
+    """
+    server = compare_config_server(properties, settings, captures, level)
+    dbs = compare_config_databases(databases, settings, captures, level) if compare_databases else None
+    if wide:
+        labels = capture_labels(properties, captures)
+        server = pivot_labels(server, ["kind", "config_name"], labels)
+        dbs = pivot_labels(dbs, ["database", "option"], labels) if dbs is not None else None
+    return server, dbs

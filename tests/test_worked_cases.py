@@ -286,6 +286,26 @@ def test_keyed_diff_levels(spark):
     assert (absent.value, absent.present) == (None, False)
 
 
+def test_compare_config_wide_view(spark):
+    s = _settings_recipe(spark)
+    p = _props(spark, [(f"cap{n}", "server_properties", "SQLServerName", "SRV") for n in range(3)])
+    dbs = spark.createDataFrame([], schemas.CAPTURE_DATABASES)
+    server, none = C.compare_config(p, s, dbs, ["cap0", "cap1", "cap2"], compare_databases=False, wide=True)
+    assert none is None
+    assert server.columns == ["kind", "config_name", "SRV_cap0", "SRV_cap1", "SRV_cap2"]
+    assert server.count() == 15
+
+
+def test_ratio_round_is_exact_half_away_from_zero(spark):
+    from capscope.functions.columns import ratio_round
+    pairs = [(5, 1000), (-5, 1000), (4, 1000), (1, 3), (-2, 3), (None, 3), (1, 0), (10 ** 20 + 5, 10)]
+    df = spark.createDataFrame([(None if n is None else Decimal(n), Decimal(d)) for n, d in pairs],
+                               "n decimal(38,0), d decimal(38,0)")
+    got = [r.x for r in df.select(ratio_round("n", "d", 2).alias("x")).collect()]
+    assert got == [Decimal("0.01"), Decimal("-0.01"), Decimal("0.00"), Decimal("0.33"), Decimal("-0.67"), None, None,
+                   Decimal("10000000000000000000.50")]
+
+
 def test_a_capture_compared_with_itself_has_no_drift(spark):
     s = _settings_recipe(spark).where(F.col("capture_id") == "cap1")
     s2 = s.withColumn("capture_id", F.lit("copy"))
