@@ -67,10 +67,6 @@ def read_table(spark: SparkSession, root: str, table: str, required: bool = True
     return empty_table(spark, table)
 
 
-def read_tables(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, root, t) for t in tables]
-
-
 def parse_capture_list(captures: str | Iterable[str]) -> list[str]:
     """Split a user-typed capture list.
 
@@ -133,12 +129,6 @@ def select_captures(spark: SparkSession, captures: str | Iterable[str],
                                  "position int, capture_id string")
 
 
-def restrict(df: DataFrame, captures: list[str] | None) -> DataFrame:
-    """Keep the rows of the chosen captures (pruned at the scan when the
-    table is partitioned by capture_id)."""
-    return df if captures is None else df.where(F.col("capture_id").isin(captures))
-
-
 def with_fallback(df: DataFrame, primary: str, legacy: str) -> DataFrame:
     """Rows of source ``primary``; a capture with none uses ``legacy`` rows.
 
