@@ -113,3 +113,23 @@ def wait_regressions_fleet(requests: DataFrame, properties: DataFrame, batches:
         "server_name", "baseline_capture", "current_capture", "wait_type",
         (F.coalesce("c_total_wait_ms", F.lit(0)) - F.coalesce("b_total_wait_ms", F.lit(0))).alias("delta_ms"),
         F.col("c_total_wait_ms").alias("current_ms"), F.col("b_total_wait_ms").alias("baseline_ms"))
+
+
+def database_option_changes(databases: DataFrame, properties: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per consecutive capture pair of a server: the database options whose
+    value changed, with both values.
+
+    Databases match by name (case and trailing spaces ignored, shown as the
+    smaller spelling); a NULL option and a database absent from one side are
+    alike, so only real value changes, appearances and disappearances show.
+    """
+    from capscope.operators.drift import database_option_rows
+
+    per_capture = (database_option_rows(databases)
+                   .groupBy("capture_id", name_key("database").alias("db_key"), "option")
+                   .agg(F.min("database").alias("database"), F.max("value").alias("value")))
+    j = _pair_sides(capture_pairs(batches, properties), per_capture, ["db_key", "option"], "full")
+    return (j.where(~F.col("b_value").eqNullSafe(F.col("c_value")))
+            .select("server_name", "baseline_capture", "current_capture",
+                    F.least("b_database", "c_database").alias("database"), "option",
+                    F.col("b_value").alias("baseline_value"), F.col("c_value").alias("current_value")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capscope.operators import fleet as Q
 from capscope.plans.common import CAPTURE_PAIRS_SQL, load, round_sql
+from capscope.plans.drift import DATABASE_OPTION_ROWS_SQL
 from capscope.plans.waits import CAPTURE_WAIT_PROFILE_SQL
 
 TOP_REGRESSED_K = 10
@@ -78,3 +79,30 @@ SELECT coalesce(c.server_name, b.server_name) AS server_name,
 FROM c FULL OUTER JOIN b ON c.baseline_capture = b.baseline_capture AND c.current_capture = b.current_capture
  AND c.wait_type = b.wait_type
 """
+
+
+def database_option_changes(spark: SparkSession, root: str) -> DataFrame:
+    databases, properties, batches = load(spark, root, "capture_databases", "server_properties", "batches")
+    return Q.database_option_changes(databases, properties, batches)
+
+
+DATABASE_OPTION_CHANGES_SQL = f"""
+WITH pairs AS ({CAPTURE_PAIRS_SQL}),
+v AS (
+  SELECT capture_id, lower(rtrim(database)) AS db_key, option, min(database COLLATE "binary") AS database,
+         max(value COLLATE "binary") AS value
+  FROM ({DATABASE_OPTION_ROWS_SQL}) GROUP BY ALL
+),
+b AS (SELECT p.*, v.db_key, v.option, v.database, v.value FROM pairs p JOIN v ON v.capture_id = p.baseline_capture),
+c AS (SELECT p.*, v.db_key, v.option, v.database, v.value FROM pairs p JOIN v ON v.capture_id = p.current_capture)
+SELECT coalesce(c.server_name, b.server_name) AS server_name,
+       coalesce(c.baseline_capture, b.baseline_capture) AS baseline_capture,
+       coalesce(c.current_capture, b.current_capture) AS current_capture,
+       CASE WHEN b.database IS NULL THEN c.database WHEN c.database IS NULL THEN b.database
+            WHEN c.database COLLATE "binary" < b.database COLLATE "binary" THEN c.database ELSE b.database END
+         AS database,
+       coalesce(c.option, b.option) AS option, b.value AS baseline_value, c.value AS current_value
+FROM c FULL OUTER JOIN b ON c.baseline_capture = b.baseline_capture AND c.current_capture = b.current_capture
+ AND c.db_key = b.db_key AND c.option = b.option
+WHERE b.value IS DISTINCT FROM c.value
+"""

@@ -323,6 +323,20 @@ def test_database_options_match_by_name_and_keep_nulls(spark):
                    ("Sales", "compatibility_level", "a", "150"), ("Sales", "compatibility_level", "b", "160")]
 
 
+def test_database_option_changes_between_consecutive_captures(spark):
+    from capscope.operators.fleet import database_option_changes
+    dbs = spark.createDataFrame(
+        [("a", 5, "Sales", T0, "g", 150, None), ("b", 9, "sales ", T0, "g", 160, None),
+         ("a", 6, "Hr", T0, "g", 150, None), ("b", 6, "HR", T0, "g", 150, "FULL"), ("a", 7, "Old", T0, "g", None, None)],
+        "capture_id string, database_id int, name string, create_date timestamp_ntz, service_broker_guid string, "
+        "compatibility_level int, recovery_model_desc string")
+    props = _props(spark, [("a", "server_properties", "SQLServerName", "S"), ("b", "server_properties", "SQLServerName", "s ")])
+    b = batch(spark, [dict(capture_id="a", start_time=ts(9, 0, 0)), dict(capture_id="b", start_time=ts(10, 0, 0))])
+    got = sorted(tuple(r) for r in database_option_changes(dbs, props, b).collect())
+    assert got == [("S", "a", "b", "HR", "recovery_model_desc", None, "FULL"),
+                   ("S", "a", "b", "Sales", "compatibility_level", "150", "160")]
+
+
 def test_select_captures_parses_warns_and_fails(spark):
     from capscope.sources.tables import UnknownCaptureWarning, select_captures
     known = spark.createDataFrame([("a",), ("b",)], "capture_id string")
