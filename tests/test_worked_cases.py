@@ -494,3 +494,48 @@ def test_memory_tables_widen_types(spark):
     mm = tables["Memory Manager"]
     assert dict(mm.dtypes)["vm_reserved"] == "decimal(38,18)"
     assert sorted(float(r.vm_reserved) for r in mm.collect()) == [40.5, 4096.0]
+
+
+def test_ratio_round_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    from capscope.functions.columns import ratio_round
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(-10 ** 15, 10 ** 15), rng.randint(1, 10 ** 9)) for _ in range(300)]
+    pairs += [(k * 5, 1000) for k in range(-20, 21)] + [(2 * k + 1, 2) for k in range(-10, 10)]
+
+    def exact(n, d, p):
+        q = Fraction(n, d) * 10 ** p
+        whole = (abs(q.numerator) * 2 + q.denominator) // (2 * q.denominator)
+        return Decimal(whole if q >= 0 else -whole).scaleb(-p)
+
+    df = spark.createDataFrame([(Decimal(n), Decimal(d)) for n, d in pairs], "n decimal(38,0), d decimal(38,0)")
+    for p in (0, 2, 6):
+        got = [r.x for r in df.select(ratio_round("n", "d", p).alias("x")).collect()]
+        assert got == [exact(n, d, p) for n, d in pairs]
+
+
+def test_memory_parse_edge_layouts(spark):
+    # Made-up log: two markers in a row, a section at the start of a chunk,
+    # and a file cut inside a section.
+    text = "\n".join([
+        "Job 'DBA_MemoryStatus' : Step 1, 's1' : Began Executing 2024-01-01 10:00:00",
+        "Job 'DBA_MemoryStatus' : Step 1, 's1' : Began Executing not a time",
+        "Buffer Pool                       Value",
+        "-" * 72 + " -----",
+        "Database  5",
+        "Free  x  y",
+        "Job 'DBA_MemoryStatus' : Step 1, 's1' : Began Executing 2024-01-01 10:10:00",
+        "Procedure Cache                   Value",
+        "-" * 72 + " -----",
+        "TotalProcs  3"])
+    for chunk in (2, 3, 5, 1 << 16):
+        snaps = sorted((r.snapshot_no, r.runtime, r.line_count)
+                       for r in M.memory_snapshots(log_lines(spark, text), chunk_lines=chunk).collect())
+        assert snaps == [(1, dt.datetime(2024, 1, 1, 10, 0), 0), (2, None, 4), (3, dt.datetime(2024, 1, 1, 10, 10), 3)]
+        counters = sorted((r.snapshot_no, r.title, r.complete, r.counter, r.raw_value)
+                          for r in M.memory_counters(log_lines(spark, text), chunk_lines=chunk).collect())
+        assert counters == [(2, "Buffer Pool", False, "Database", "5"), (2, "Buffer Pool", False, "Free", "x  y"),
+                            (3, "Procedure Cache", False, "TotalProcs", "3")]
