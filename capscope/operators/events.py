@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import minute_of, time_bucket, time_buckets
-
-DEFAULT_BUCKET_MINUTES = 5
+from capscope.functions.columns import minute_of
+from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
 
 STATS_EVENT_ID = 58
 NO_OP_LOAD = "loading without updating"
@@ -89,9 +88,9 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
     database when ``event.start >= batch.start`` and
     ``batch.start < event.end <= batch.end``.  ``hash_ids`` is one id, a list,
     or a DataFrame with a ``hash_id`` column.  Besides the four equality
-    keys, the join matches the time bucket of the event's end with every
-    bucket its batch spans, so a busy session is split over many tasks; an
-    event end has one bucket, so no pair is found twice.
+    keys the join matches the time bucket of the event's end with the
+    buckets its batch spans (:mod:`capscope.operators.intervals`), so a busy
+    session is split over many tasks and no pair is found twice.
     """
     b = batches.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     if isinstance(hash_ids, DataFrame):
@@ -103,12 +102,16 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
         "capture_id", "session_id", "conn_id", "database_id", "event_seq", "event_name", "subclass_name",
         F.col("start_time").alias("event_start_time"), F.col("end_time").alias("event_end_time"),
         F.col("text_data").alias("event_text"))
-    b = b.withColumn("bucket", F.explode(time_buckets("start_time", "end_time", bucket_minutes)))
-    e = e.withColumn("bucket", time_bucket("event_end_time", bucket_minutes))
-    j = e.join(b, ["capture_id", "session_id", "conn_id", "database_id", "bucket"]).where(
-        (F.col("event_start_time") >= F.col("start_time"))
-        & (F.col("start_time") < F.col("event_end_time"))
-        & (F.col("event_end_time") <= F.col("end_time")))
-    return j.select("capture_id", "event_seq", "event_name", "subclass_name", "batch_seq", "hash_id",
-                    "database_id", "session_id", "conn_id", "start_time", "end_time", "duration_us", "cpu",
-                    "reads", "writes", "text_data", "event_start_time", "event_end_time", "event_text")
+    keys = ["capture_id", "session_id", "conn_id", "database_id"]
+
+    def inside(i: DataFrame, p: DataFrame) -> Column:
+        return ((p["event_start_time"] >= i["start_time"]) & (i["start_time"] < p["event_end_time"])
+                & (p["event_end_time"] <= i["end_time"]))
+
+    def cols(i: DataFrame, p: DataFrame) -> list[Column]:
+        return [i["capture_id"], p["event_seq"], p["event_name"], p["subclass_name"], i["batch_seq"],
+                i["hash_id"], i["database_id"], i["session_id"], i["conn_id"], i["start_time"], i["end_time"],
+                i["duration_us"], i["cpu"], i["reads"], i["writes"], i["text_data"], p["event_start_time"],
+                p["event_end_time"], p["event_text"]]
+
+    return interval_join(b, e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes)

@@ -4,15 +4,10 @@ Request samples carry server-local times; traced batches carry UTC.  A
 sample belongs to every batch of its session whose local interval
 ``[start + offset, end + offset]`` contains the sample time.
 
-The pairing is an interval join.  Joining on ``(capture_id, session_id)``
-alone puts every sample and batch of a busy session into one task and
-compares them all.  Instead time is cut into buckets of ``bucket_minutes``:
-each batch is listed once per bucket its interval touches, each sample
-under the single bucket holding it, and the join key becomes
-``(capture_id, session_id, bucket)`` with the exact interval test as a
-residual.  A sample has one bucket, so each (sample, batch) pair is found
-exactly once, and a hot session is spread over as many tasks as it has
-buckets.
+The pairing is an interval join on ``(capture_id, session_id)`` plus time
+buckets (see :mod:`capscope.operators.intervals`), so a busy session is
+spread over as many tasks as it has buckets and each (sample, batch) pair is
+found exactly once.
 """
 
 from __future__ import annotations
@@ -22,10 +17,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import ratio_round, time_bucket, time_buckets, wait_key
+from capscope.functions.columns import ratio_round, wait_key
+from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
 
 DEFAULT_EXCLUDED_WAITS = ("CXCONSUMER", "WAITFOR")
-DEFAULT_BUCKET_MINUTES = 5
 
 Offsets = float | int | Mapping[str, float] | DataFrame
 
@@ -56,26 +51,27 @@ def _local(ts: str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.col(ts))
 
 
-def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets,
+def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets, select,
                  bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Interval join of samples to the batches of their session.
 
     ``batches`` needs capture_id, session_id, start_time and end_time;
     ``samples`` needs capture_id, session_id and runtime.  Bounds are
-    inclusive; a batch with NULL end never pairs.  Returns the batch side,
-    the sample side and their join (both sides' columns, the batch side
-    with ``local_start``/``local_end``), so callers can pick columns by side.
+    inclusive; a batch with NULL end never pairs.  ``select(batch_side,
+    sample_side)`` picks the output columns; the batch side also has
+    ``local_start`` and ``local_end``.
     """
     b = (with_offset(batches.where(F.col("end_time").isNotNull() & F.col("start_time").isNotNull()), offsets)
          .withColumn("local_start", _local("start_time"))
          .withColumn("local_end", _local("end_time"))
          .where(F.col("local_end") >= F.col("local_start"))
          .drop("offset_minutes"))
-    b = b.withColumn("bucket", F.explode(time_buckets("local_start", "local_end", bucket_minutes)))
-    s = samples.withColumn("bucket", time_bucket("runtime", bucket_minutes))
-    cond = [b.capture_id == s.capture_id, b.session_id == s.session_id, b.bucket == s.bucket,
-            b.local_start <= s.runtime, s.runtime <= b.local_end]
-    return b, s, b.join(s, cond)
+
+    def inside(i: DataFrame, p: DataFrame) -> Column:
+        return (i["local_start"] <= p["runtime"]) & (p["runtime"] <= i["local_end"])
+
+    return interval_join(b, samples, ["capture_id", "session_id"], "local_start", "local_end", "runtime",
+                         inside, select, bucket_minutes)
 
 
 def waiting_samples(requests: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDED_WAITS) -> DataFrame:
@@ -106,9 +102,11 @@ def attribute_waits(batches: DataFrame, requests: DataFrame, offsets: Offsets,
             b = b.where(F.col("hash_id").isin(list(hash_ids)))
     s = waiting_samples(requests, exclude).select(
         "capture_id", "session_id", "runtime", "request_start_time", "wait_type", "wait_duration_ms")
-    bb, ss, j = pair_samples(b, s, offsets, bucket_minutes)
-    return j.select(bb.capture_id, bb.hash_id, bb.batch_seq, bb.session_id, ss.runtime,
-                    ss.request_start_time, ss.wait_type, ss.wait_duration_ms)
+    def cols(i: DataFrame, p: DataFrame) -> list[Column]:
+        return [i["capture_id"], i["hash_id"], i["batch_seq"], i["session_id"], p["runtime"],
+                p["request_start_time"], p["wait_type"], p["wait_duration_ms"]]
+
+    return pair_samples(b, s, offsets, cols, bucket_minutes)
 
 
 def wait_summary(attributed: DataFrame) -> DataFrame:
@@ -176,9 +174,11 @@ def slow_batch_waits(batches: DataFrame, requests: DataFrame, offsets: Offsets,
     s = (requests.where(F.col("wait_type").isNotNull())
          .select("capture_id", "session_id", "runtime", "request_start_time",
                  wait_key("wait_type").alias("wait_type"), "wait_duration_ms"))
-    bb, ss, j = pair_samples(slow, s, offsets, bucket_minutes)
-    paired = j.select(bb.capture_id, bb.batch_seq, bb.hash_id, bb.duration_us,
-                      ss.request_start_time, ss.wait_type, ss.wait_duration_ms)
+    def cols(i: DataFrame, p: DataFrame) -> list[Column]:
+        return [i["capture_id"], i["batch_seq"], i["hash_id"], i["duration_us"], p["request_start_time"],
+                p["wait_type"], p["wait_duration_ms"]]
+
+    paired = pair_samples(slow, s, offsets, cols, bucket_minutes)
     per_type = (paired.groupBy("capture_id", "batch_seq", "hash_id", "duration_us", "wait_type", "request_start_time")
                 .agg(F.max("wait_duration_ms").alias("ms"))
                 .groupBy("capture_id", "batch_seq", "hash_id", "duration_us", "wait_type")

@@ -144,10 +144,16 @@ def test_attribute_waits_half_hour_offsets_and_exclusions(spark):
 
 
 def test_attribute_waits_bucket_width_does_not_matter(spark):
-    b = batch(spark, [dict(batch_seq=i, start_time=ts(10, i, 0), end_time=ts(10, i + 7, 30)) for i in range(20)])
-    r = request(spark, [dict(runtime=ts(10, m, s)) for m in range(30) for s in (0, 29, 59)])
-    counts = {w: Q.attribute_waits(b, r, 0, bucket_minutes=w).count() for w in (1, 3, 60)}
-    assert len(set(counts.values())) == 1 and counts[1] > 0
+    short = [dict(batch_seq=i, start_time=ts(10, i, 0), end_time=ts(10, i + 7, 30)) for i in range(20)]
+    long = [dict(batch_seq=100 + i, start_time=ts(8, i, 0), end_time=ts(13, i, 0)) for i in range(3)]
+    b = batch(spark, short + long)
+    r = request(spark, [dict(runtime=ts(h, m, s)) for h in (7, 10, 12, 13) for m in range(30) for s in (0, 29, 59)])
+    results = {w: sorted((x.batch_seq, x.runtime) for x in Q.attribute_waits(b, r, 0, bucket_minutes=w).collect())
+               for w in (1, 3, 60)}
+    brute = sorted((x["batch_seq"], t) for x in short + long for t in
+                   [ts(h, m, s) for h in (7, 10, 12, 13) for m in range(30) for s in (0, 29, 59)]
+                   if x["start_time"] <= t <= x["end_time"])
+    assert brute and all(v == brute for v in results.values())
 
 
 def test_wait_summary_counts_a_repeated_wait_once(spark):
