@@ -31,18 +31,26 @@ def dedupe_batches(batches: DataFrame) -> DataFrame:
 
 
 def _defect_reasons(batches: DataFrame) -> DataFrame:
-    copies = Window.partitionBy("capture_id", "batch_seq")
+    # Copies are counted by an aggregate (combined map-side, so a large group
+    # of copies collapses inside each scan task) and joined back, rather than
+    # by a window that would gather a whole group of copies into one task.
+    # Only repeated keys survive the count, so the joined side is small unless
+    # re-imports are common; then adaptive execution splits a skewed key.
+    repeated = (batches.groupBy("capture_id", "batch_seq").agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1))
+    columns = batches.columns
+    batches = batches.join(repeated, ["capture_id", "batch_seq"], "left")
     checks = [
         ("null_hash", F.col("hash_id").isNull()),
         ("still_running", F.col("end_time").isNull()),
         ("end_before_start", F.col("end_time") < F.col("start_time")),
         ("duration_mismatch",
          F.abs(F.timestamp_diff("MICROSECOND", "start_time", "end_time") - F.col("duration_us")) > 1000),
-        ("repeated", F.count(F.lit(1)).over(copies) > 1),
+        ("repeated", F.col("_copies").isNotNull()),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                        lambda r: r.isNotNull())
-    return batches.withColumn("reasons", reasons)
+    return batches.select(*columns, reasons.alias("reasons"))
 
 
 def quarantine_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
