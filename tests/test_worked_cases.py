@@ -26,7 +26,8 @@ def ts(h, m, s, us=0):
 
 
 def batch(spark, rows):
-    """rows: dicts with any batch columns; the rest default."""
+    """Made-up batch rows for the tests.  rows: dicts with any batch
+    columns; the rest default."""
     base = dict(batch_seq=1, capture_id="cur", hash_id=1, database_id=5, session_id=51, conn_id=100,
                 start_time=T0, end_time=T0 + dt.timedelta(seconds=10), duration_us=10_000_000,
                 cpu=1, reads=1, writes=1, text_data="select 1")
@@ -35,6 +36,7 @@ def batch(spark, rows):
 
 
 def request(spark, rows):
+    """Made-up request samples for the tests, defaults as for batches."""
     base = dict(capture_id="cur", runtime=ts(10, 0, 0), session_id=51, request_start_time=ts(10, 0, 0),
                 wait_type="LCK_M_X", wait_duration_ms=10)
     data = [tuple({**base, **r}[f.name] for f in schemas.REQUESTS.fields) for r in rows]
