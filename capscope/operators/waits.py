@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import ratio_round, wait_key
+from capscope.functions.columns import minute_of, ratio_round, wait_key
 from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
 
 DEFAULT_EXCLUDED_WAITS = ("CXCONSUMER", "WAITFOR")
@@ -152,6 +152,25 @@ def capture_wait_profile(requests: DataFrame) -> DataFrame:
         F.sum("ms").alias("total_wait_ms"), F.count(F.lit(1)).alias("requests"), F.sum("n").alias("samples"))
 
 
+def waits_per_minute(requests: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    """Per (capture_id, minute, wait type): how many requests were seen
+    waiting in that minute, how many samples showed them, and the longest
+    wait sampled, to place wait pressure on the capture's timeline.
+
+    Minutes are those of the sample times (server-local clock).  Samples
+    without a wait type, or with an excluded one, drop.  Both levels are
+    plain aggregates combined map-side, so a minute or wait type holding a
+    large share of all samples never gathers them in one task.
+    """
+    per_request = (waiting_samples(requests, exclude)
+                   .groupBy("capture_id", minute_of("runtime").alias("minute"),
+                            wait_key("wait_type").alias("wait_type"), "session_id", "request_start_time")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("wait_duration_ms").alias("ms")))
+    return per_request.groupBy("capture_id", "minute", "wait_type").agg(
+        F.count(F.lit(1)).alias("waiting_requests"), F.sum("n").alias("samples"),
+        F.max("ms").alias("longest_wait_ms"))
+
+
 def capture_wait_totals(requests: DataFrame) -> DataFrame:
     """Per (capture_id, wait type): sum over requests of the longest sampled
     wait, NULL wait types left out."""

@@ -136,3 +136,21 @@ SELECT capture_id, hash_id, executions, {round_sql('dur_us', '1000', 3)} AS tota
        CASE WHEN dur_us > 0 THEN {round_sql('wait_ms * 1000', 'dur_us', 4)} END AS wait_share
 FROM j
 """
+
+
+def waits_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    (requests,) = load(spark, root, "requests")
+    return Q.waits_per_minute(requests)
+
+
+WAITS_PER_MINUTE_SQL = """
+SELECT capture_id, minute, wait_type, count(*) AS waiting_requests, CAST(sum(n) AS BIGINT) AS samples,
+       max(ms) AS longest_wait_ms
+FROM (
+  SELECT capture_id, CAST(date_trunc('minute', runtime) AS TIMESTAMP) AS minute,
+         upper(trim(wait_type)) AS wait_type, session_id, request_start_time,
+         count(*) AS n, max(wait_duration_ms) AS ms
+  FROM requests WHERE wait_type IS NOT NULL
+  GROUP BY ALL
+) GROUP BY capture_id, minute, wait_type
+"""

@@ -174,6 +174,23 @@ def test_wait_share_of_duration(spark):
     assert got == {1: (Decimal("8000.000"), 2000, Decimal("0.2500")), 2: (Decimal("3.000"), 0, Decimal("0.0000"))}
 
 
+def test_waits_per_minute(spark):
+    # One request sampled twice in 10:00 and once in 10:01, a second request
+    # with a padded lower-case type, a repeated sample and a sample not waiting.
+    r = request(spark, [
+        dict(runtime=ts(10, 0, 5), wait_duration_ms=10),
+        dict(runtime=ts(10, 0, 35), wait_duration_ms=40),
+        dict(runtime=ts(10, 1, 5), wait_duration_ms=70),
+        dict(session_id=52, runtime=ts(10, 0, 59), wait_type=" lck_m_x ", wait_duration_ms=5),
+        dict(session_id=52, runtime=ts(10, 0, 59), wait_type=" lck_m_x ", wait_duration_ms=5),
+        dict(session_id=53, runtime=ts(10, 0, 20), wait_type=None, wait_duration_ms=None),
+    ])
+    got = sorted((x.minute, x.wait_type, x.waiting_requests, x.samples, x.longest_wait_ms)
+                 for x in Q.waits_per_minute(r).collect())
+    assert got == [(ts(10, 0, 0), "LCK_M_X", 2, 4, 40), (ts(10, 1, 0), "LCK_M_X", 1, 1, 70)]
+    assert Q.waits_per_minute(r, exclude=["LCK_M_X"]).count() == 0
+
+
 def test_compare_waits_missing_side_counts_as_zero(spark):
     b = batch(spark, [dict(capture_id="base", start_time=ts(10, 0, 0), end_time=ts(10, 10, 0))])
     r = request(spark, [dict(capture_id="base", runtime=ts(10, 1, 0), wait_duration_ms=40)])
