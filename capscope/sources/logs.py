@@ -1,21 +1,72 @@
 """Raw memory-status log files as a lines table.
 
 Log files are collected per capture into folders named ``capture_id=<id>``.
-Each file is read whole (as bytes, so any character set can be decoded),
-split into lines and numbered, giving the ``memory_log_lines`` layout:
-``(capture_id, file_name, line_no, line)``.  A file is one task's input;
-memory-status logs are periodic text snapshots of a few kilobytes each, so a
-file stays far below a task's memory even over weeks of collection, and a
-folder of many files is read in parallel.
+They become the ``memory_log_lines`` layout ``(capture_id, file_name,
+line_no, line)``, numbered from 1 per file.
+
+UTF-8 files are read with the text source, which splits a large file into
+blocks read by separate tasks.  Within a block, rows keep file order, so a
+row's position in its block is its id minus the block's first id; a small
+table of line counts per block (one row per file split) gives each block the
+number of lines before it.  No file ever has to fit in one task.
+
+Other character sets (UTF-16 output, for example) cannot be cut at arbitrary
+bytes, so those files are read whole as bytes and decoded; a folder of many
+files is still read in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capscope.schemas import MEMORY_LOG_LINES
 
+_UTF8 = {"UTF-8", "UTF8"}
+
+
+def _reader(spark: SparkSession, fmt: str, pattern: str | None):
+    reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader
+
+
+def _layout(df: DataFrame, path: str) -> DataFrame:
+    out = df.select(
+        F.regexp_extract(path, r"capture_id=([^/]+)/", 1).alias("capture_id"),
+        F.regexp_extract(path, r"([^/]+)$", 1).alias("file_name"),
+        "line_no", "line")
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in MEMORY_LOG_LINES.fields])
+
+
+def _read_utf8(spark: SparkSession, paths: str | list[str], pattern: str | None) -> DataFrame:
+    raw = _reader(spark, "text", pattern).option("lineSep", "\n").load(paths)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"),
+        F.regexp_replace("value", "\r$", "").alias("line"))
+    # Row ids are fixed by the scan's partitioning (the same files and split
+    # sizes give the same ids, also when a task is re-run), so the summary
+    # and the rows agree.
+    blocks = rows.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", "first_rid",
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = rows.join(blocks, ["path", "block"]).select(
+        "path", (F.col("before") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"), "line")
+    return _layout(numbered, "path")
+
+
+def _read_decoded(spark: SparkSession, paths: str | list[str], encoding: str, pattern: str | None) -> DataFrame:
+    files = _reader(spark, "binaryFile", pattern).load(paths).select(
+        "path", F.regexp_replace(F.decode("content", encoding), "\r\n", "\n").alias("text"))
+    parts = F.split(F.col("text"), "\n")
+    lines = F.when(F.col("text").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
+    exploded = files.select("path", F.posexplode(lines).alias("pos", "line"))
+    return _layout(exploded.select("path", (F.col("pos") + 1).alias("line_no"), "line"), "path")
+
 
 def read_memory_logs(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8",
                      pattern: str | None = None) -> DataFrame:
@@ -26,16 +77,6 @@ def read_memory_logs(spark: SparkSession, paths: str | list[str], encoding: str
     final line end does not start another line.  ``pattern`` restricts the
     files read by name (for example ``*.out``).
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(paths).select("path", F.regexp_replace(F.decode("content", encoding), "\r\n", "\n")
-                                      .alias("text"))
-    parts = F.split(F.col("text"), "\n")
-    lines = F.when(F.col("text").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
-    exploded = files.select(
-        F.regexp_extract("path", r"capture_id=([^/]+)/", 1).alias("capture_id"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(lines).alias("pos", "line"))
-    out = exploded.select("capture_id", "file_name", (F.col("pos") + 1).alias("line_no"), "line")
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in MEMORY_LOG_LINES.fields])
+    if encoding.upper() in _UTF8:
+        return _read_utf8(spark, paths, pattern)
+    return _read_decoded(spark, paths, encoding, pattern)
