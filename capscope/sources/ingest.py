@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import warnings
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -108,21 +110,24 @@ def ingest_table(spark: SparkSession, raw: DataFrame, table: str, target: str, m
 
 
 def ingest_captures(spark: SparkSession, source: str, target: str, mode: str = "append",
-                    tables: tuple[str, ...] | None = None) -> DataFrame:
+                    tables: tuple[str, ...] | None = None, parallel: int = 4) -> DataFrame:
     """Load every capture table under ``source`` into ``target``.
 
     Absent tables ingest as empty typed tables.  Returns one row per
-    (table, capture_id) with rows read, kept and quarantined.
+    (table, capture_id) with rows read, kept and quarantined.  The tables
+    are independent, so up to ``parallel`` of them are written at once.
     """
     names = tables or tuple(t for t in schemas.TABLES if t not in schemas.LOOKUPS)
-    counts = None
-    for table in names:
+
+    def one(table: str) -> DataFrame:
         raw = read_raw(spark, source, table)
         if raw is None:
             raw = empty_table(spark, table)
-        c = ingest_table(spark, raw, table, target, mode)
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        return ingest_table(spark, raw, table, target, mode)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(one, names))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def replace_capture(spark: SparkSession, table: str, export: DataFrame, columns: list[str] | None = None) -> DataFrame:
