@@ -177,16 +177,26 @@ def sample_text(batches: DataFrame) -> DataFrame:
             .groupBy("capture_id", "hash_id").agg(F.min("text_data").alias("text_data")))
 
 
-def top_readers(batches: DataFrame, n: int = 20) -> DataFrame:
+# Bytes allowed for a broadcast ranked side, and a generous estimate of one
+# ranked row (capture id, fingerprint, database id, total and row overhead).
+TOP_BROADCAST_BYTES = 64 << 20
+TOP_ROW_BYTES = 128
+
+
+def top_readers(batches: DataFrame, n: int = 20, broadcast_bytes: int = TOP_BROADCAST_BYTES) -> DataFrame:
     """Per capture, the ``n`` (hash_id, database_id) groups with most reads,
     with the fingerprint's smallest text.
 
     Ranking happens before texts are looked up (with a partial per-capture
-    limit before the ranking shuffle).  The ranked rows are few, ``n`` per
-    capture, so adaptive execution broadcasts them into the text scan, and
-    only text rows of fingerprints that made the top ``n`` reach a shuffle.
-    Groups whose fingerprint has no text drop after the limit, as a text
-    lookup by inner join would.
+    limit before the ranking shuffle), and only then are texts attached, so
+    text columns are never carried through the ranking.  The ranked side
+    has at most ``n`` rows per capture; when that bound (counted from the
+    distinct capture ids) fits ``broadcast_bytes`` it is broadcast into the
+    text scan, so only the texts of fingerprints that made the top reach a
+    shuffle.  Beyond the bound, texts are first reduced to one per
+    fingerprint and capture (combined map-side) and then joined.  Groups
+    whose fingerprint has no text drop after the limit, as a text lookup by
+    inner join would.
     """
     totals = batches.groupBy("capture_id", "hash_id", "database_id").agg(F.sum("reads").alias("total_reads"))
     rank = Window.partitionBy("capture_id").orderBy(
@@ -195,10 +205,14 @@ def top_readers(batches: DataFrame, n: int = 20) -> DataFrame:
     top = totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn")
     texts = batches.where(F.col("hash_id").isNotNull() & F.col("text_data").isNotNull()) \
         .select("capture_id", "hash_id", "text_data")
-    # The top rows (n per capture) meet the text rows of their fingerprints
-    # only; the inner join drops fingerprints without text after the limit.
-    return (top.join(texts, ["capture_id", "hash_id"])
-            .groupBy("capture_id", "hash_id", "database_id", "total_reads")
+    captures = batches.select("capture_id").distinct().count()
+    if captures * n * TOP_ROW_BYTES <= broadcast_bytes:
+        # The top rows meet the text rows of their fingerprints only; the
+        # inner join drops fingerprints without text after the limit.
+        joined = texts.join(F.broadcast(top), ["capture_id", "hash_id"])
+    else:
+        joined = sample_text(batches).join(top, ["capture_id", "hash_id"])
+    return (joined.groupBy("capture_id", "hash_id", "database_id", "total_reads")
             .agg(F.min("text_data").alias("text_data"))
             .select("capture_id", "hash_id", "database_id", "text_data", "total_reads"))
 
