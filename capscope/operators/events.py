@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capscope.functions.columns import minute_of
+from capscope.functions.sizing import bounded_broadcast
 from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
 
 STATS_EVENT_ID = 58
@@ -94,7 +95,7 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
     """
     b = batches.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     if isinstance(hash_ids, DataFrame):
-        b = b.join(hash_ids.select("hash_id"), "hash_id", "left_semi")
+        b = b.join(bounded_broadcast(hash_ids.select("hash_id")), "hash_id", "left_semi")
     else:
         ids = [hash_ids] if isinstance(hash_ids, int) else list(hash_ids)
         b = b.where(F.col("hash_id").isin(ids))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capscope.functions.columns import minute_of, ratio_round, wait_key
+from capscope.functions.sizing import bounded_broadcast
 from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
 
 DEFAULT_EXCLUDED_WAITS = ("CXCONSUMER", "WAITFOR")
@@ -43,7 +44,7 @@ def with_offset(batches: DataFrame, offsets: Offsets) -> DataFrame:
         offsets = _spark(batches).createDataFrame(
             [(k, float(v)) for k, v in offsets.items()], "capture_id string, offset_hours double")
     off = offsets.select("capture_id", (F.col("offset_hours").cast("double") * 60.0).alias("offset_minutes"))
-    return batches.join(off, "capture_id")
+    return batches.join(bounded_broadcast(off), "capture_id")
 
 
 def _local(ts: str) -> Column:
@@ -97,7 +98,7 @@ def attribute_waits(batches: DataFrame, requests: DataFrame, offsets: Offsets,
     b = batches.select("capture_id", "hash_id", "batch_seq", "session_id", "start_time", "end_time")
     if hash_ids is not None:
         if isinstance(hash_ids, DataFrame):
-            b = b.join(hash_ids.select("hash_id"), "hash_id", "left_semi")
+            b = b.join(bounded_broadcast(hash_ids.select("hash_id")), "hash_id", "left_semi")
         else:
             b = b.where(F.col("hash_id").isin(list(hash_ids)))
     s = waiting_samples(requests, exclude).select(

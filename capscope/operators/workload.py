@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from capscope.functions.columns import (
     minute_of, name_key, ratio_round, truncated_mean)
+from capscope.functions.sizing import bounded_broadcast
 
 BATCH_COLUMNS = ["batch_seq", "capture_id", "hash_id", "database_id", "session_id", "conn_id",
                  "start_time", "end_time", "duration_us", "cpu", "reads", "writes", "text_data"]
@@ -90,8 +91,8 @@ def database_ids(databases: DataFrame, database: str) -> DataFrame:
 
 def database_batches(batches: DataFrame, databases: DataFrame, database: str) -> DataFrame:
     """Every batch row of the named database, resolved in each capture."""
-    return (batches.join(database_ids(databases, database), ["capture_id", "database_id"], "left_semi")
-            .select(*BATCH_COLUMNS))
+    ids = bounded_broadcast(database_ids(databases, database))
+    return batches.join(ids, ["capture_id", "database_id"], "left_semi").select(*BATCH_COLUMNS)
 
 
 def database_names(databases: DataFrame) -> DataFrame:
@@ -147,8 +148,8 @@ def compare_queries(batches: DataFrame, databases: DataFrame, current: str, base
     and deltas for the other.
     """
     pair = batches.where(F.col("capture_id").isin(current, baseline) & F.col("hash_id").isNotNull())
-    pair = pair.join(database_ids(databases.where(F.col("capture_id").isin(current, baseline)), database),
-                     ["capture_id", "database_id"], "left_semi")
+    ids = database_ids(databases.where(F.col("capture_id").isin(current, baseline)), database)
+    pair = pair.join(bounded_broadcast(ids), ["capture_id", "database_id"], "left_semi")
     aggs = []
     for tag, capture in (("c", current), ("b", baseline)):
         on = F.col("capture_id") == capture

@@ -50,3 +50,18 @@ def test_memory_scan_windows_are_chunked(spark, sf001):
     text = plan_of(M._scan(lines, M.DEFAULT_MARKER, M.DEFAULT_CHUNK_LINES))
     window_lines = [ln for ln in text.split("\n") if "Window [" in ln]
     assert window_lines and all("chunk" in ln for ln in window_lines)
+
+
+def test_bounded_broadcast_only_under_the_bound(spark):
+    from capscope.functions.sizing import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
+        plain = big.join(bounded_broadcast(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" in plan_of(hinted)
+        assert "BroadcastHashJoin" not in plan_of(plain)
+        assert hinted.count() == plain.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
