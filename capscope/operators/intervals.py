@@ -13,8 +13,9 @@ two classes: those spanning fewer than ``long_buckets`` fine buckets use
 fine buckets, longer ones use coarse buckets ``coarse_factor`` times wider
 (and are joined to the points' coarse bucket).  Every interval is in exactly
 one class, so the two joins are disjoint and their union is the answer.
-Long intervals are usually few, so adaptive execution can broadcast them
-into the point scan.
+Long intervals are usually few: their side is counted and, when under the
+broadcast bound, broadcast into the point scan, so the points are shuffled
+once (for the fine class) rather than twice.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capscope.functions.columns import time_bucket, time_buckets
+from capscope.functions.sizing import bounded_broadcast
 
 DEFAULT_BUCKET_MINUTES = 5
 DEFAULT_LONG_BUCKETS = 12
@@ -47,6 +49,8 @@ def interval_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str],
     parts = []
     for width, in_class in ((fine, span < long_buckets), (coarse, span >= long_buckets)):
         i = intervals.where(in_class).withColumn("_bucket", F.explode(time_buckets(lo, hi, width)))
+        if width == coarse:
+            i = bounded_broadcast(i)
         p = points.withColumn("_bucket", time_bucket(at, width))
         on = [i[k] == p[k] for k in keys] + [i["_bucket"] == p["_bucket"], condition(i, p)]
         parts.append(i.join(p, on).select(*select(i, p)))
