@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from capscope.functions.columns import name_key
 from capscope.operators.waits import capture_wait_totals
 from capscope.operators.workload import _mean_delta_ms
+from capscope.sources.tables import known_captures
 
 
 def server_names(properties: DataFrame) -> DataFrame:
@@ -133,3 +134,38 @@ def database_option_changes(databases: DataFrame, properties: DataFrame, batches
             .select("server_name", "baseline_capture", "current_capture",
                     F.least("b_database", "c_database").alias("database"), "option",
                     F.col("b_value").alias("baseline_value"), F.col("c_value").alias("current_value")))
+
+
+def capture_overview(batches: DataFrame, requests: DataFrame, events: DataFrame,
+                     properties: DataFrame) -> DataFrame:
+    """One row per capture found in any of the tables, to see at a glance
+    what each capture holds: server name, first batch start and last batch
+    end, batches, distinct fingerprints, summed duration, cpu and reads,
+    request samples (and those showing a wait) and trace events.
+
+    Counts are 0 for a capture a table has no rows of; sums and times are
+    NULL then.  Every figure is a per-capture aggregate combined map-side
+    (fingerprints through a per-(capture, fingerprint) rollup first), so a
+    capture holding a large share of all rows is reduced inside each scan
+    task; the joins that follow meet one row per capture on each side.
+    """
+    per_hash = batches.groupBy("capture_id", "hash_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("duration_us").alias("d"), F.sum("cpu").alias("c"),
+        F.sum("reads").alias("r"), F.min("start_time").alias("s"), F.max("end_time").alias("e"))
+    b = per_hash.groupBy("capture_id").agg(
+        F.min("s").alias("first_start"), F.max("e").alias("last_end"), F.sum("n").alias("batches"),
+        F.count("hash_id").alias("fingerprints"), F.sum("d").alias("total_duration_us"),
+        F.sum("c").alias("total_cpu"), F.sum("r").alias("total_reads"))
+    w = requests.groupBy("capture_id").agg(F.count(F.lit(1)).alias("samples"),
+                                           F.count("wait_type").alias("waiting_samples"))
+    ev = events.groupBy("capture_id").agg(F.count(F.lit(1)).alias("events"))
+    out = known_captures(batches, requests, events, properties)
+    for side in (server_names(properties), b, w, ev):
+        out = out.join(side, "capture_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "capture_id", "server_name", "first_start", "last_end",
+        F.coalesce("batches", zero).alias("batches"), F.coalesce("fingerprints", zero).alias("fingerprints"),
+        "total_duration_us", "total_cpu", "total_reads",
+        F.coalesce("samples", zero).alias("samples"), F.coalesce("waiting_samples", zero).alias("waiting_samples"),
+        F.coalesce("events", zero).alias("events"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capscope.operators import fleet as Q
-from capscope.plans.common import CAPTURE_PAIRS_SQL, load, round_sql
+from capscope.plans.common import CAPTURE_PAIRS_SQL, SERVER_NAMES_SQL, load, round_sql
 from capscope.plans.drift import DATABASE_OPTION_ROWS_SQL
 from capscope.plans.waits import CAPTURE_WAIT_PROFILE_SQL
 
@@ -106,3 +106,36 @@ FROM c FULL OUTER JOIN b ON c.baseline_capture = b.baseline_capture AND c.curren
  AND c.db_key = b.db_key AND c.option = b.option
 WHERE b.value IS DISTINCT FROM c.value
 """
+
+
+def capture_overview(spark: SparkSession, root: str) -> DataFrame:
+    batches, requests, events, properties = load(spark, root, "batches", "requests", "trace_events",
+                                                  "server_properties")
+    return Q.capture_overview(batches, requests, events, properties)
+
+
+CAPTURE_OVERVIEW_SQL = f"""
+WITH ids AS (
+  SELECT capture_id FROM batches UNION SELECT capture_id FROM requests
+  UNION SELECT capture_id FROM trace_events UNION SELECT capture_id FROM server_properties
+), b AS (
+  SELECT capture_id, min(start_time) AS first_start, max(end_time) AS last_end, count(*) AS batches,
+         count(DISTINCT hash_id) AS fingerprints, CAST(sum(duration_us) AS BIGINT) AS total_duration_us,
+         CAST(sum(cpu) AS BIGINT) AS total_cpu, CAST(sum(reads) AS BIGINT) AS total_reads
+  FROM batches GROUP BY capture_id
+), w AS (
+  SELECT capture_id, count(*) AS samples, count(wait_type) AS waiting_samples FROM requests GROUP BY capture_id
+), e AS (
+  SELECT capture_id, count(*) AS events FROM trace_events GROUP BY capture_id
+)
+SELECT i.capture_id, n.server_name, b.first_start, b.last_end, coalesce(b.batches, 0) AS batches,
+       coalesce(b.fingerprints, 0) AS fingerprints, b.total_duration_us, b.total_cpu, b.total_reads,
+       coalesce(w.samples, 0) AS samples, coalesce(w.waiting_samples, 0) AS waiting_samples,
+       coalesce(e.events, 0) AS events
+FROM ids i
+LEFT JOIN ({SERVER_NAMES_SQL}) n ON n.capture_id = i.capture_id
+LEFT JOIN b ON b.capture_id = i.capture_id
+LEFT JOIN w ON w.capture_id = i.capture_id
+LEFT JOIN e ON e.capture_id = i.capture_id
+WHERE i.capture_id IS NOT NULL
+"""

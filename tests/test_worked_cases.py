@@ -230,6 +230,28 @@ def test_swapping_captures_negates_deltas(spark, sf001):
     assert all((fwd[k] is None and back[k] is None) or fwd[k] == -back[k] for k in fwd)
 
 
+def test_capture_overview(spark):
+    from capscope.operators import fleet as FL
+    b = batch(spark, [dict(batch_seq=1, hash_id=1, reads=5), dict(batch_seq=1, hash_id=1, reads=5),
+                      dict(batch_seq=2, hash_id=None, reads=7, end_time=None, duration_us=None)])
+    r = request(spark, [dict(), dict(wait_type=None), dict(capture_id="other")])
+    ev = spark.createDataFrame([], schemas.TRACE_EVENTS)
+    p = spark.createDataFrame([("cur", "server_properties", "SQLServerName", "SRV"),
+                               ("only_props", "server_properties", "SQLServerName", "SRV2")],
+                              schemas.SERVER_PROPERTIES)
+    got = {x.capture_id: x for x in FL.capture_overview(b, r, ev, p).collect()}
+    assert set(got) == {"cur", "other", "only_props"}
+    cur = got["cur"]
+    assert (cur.server_name, cur.batches, cur.fingerprints, cur.total_reads, cur.total_duration_us) == \
+        ("SRV", 3, 1, 17, 20_000_000)
+    assert (cur.first_start, cur.last_end, cur.samples, cur.waiting_samples, cur.events) == \
+        (T0, T0 + dt.timedelta(seconds=10), 2, 1, 0)
+    none = got["only_props"]
+    assert (none.batches, none.fingerprints, none.samples, none.events, none.total_reads, none.first_start) == \
+        (0, 0, 0, 0, None, None)
+    assert got["other"].server_name is None and got["other"].samples == 1
+
+
 # --------------------------------------------------------------------------- events and advice
 
 def _labelled(spark, rows):
