@@ -178,10 +178,19 @@ def _fmt_ts(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS")
 
 
+MISSING_VALUE = "(not recorded)"
+
+
+def _labelled(label: str | Column, value: Column) -> Column:
+    """``label`` followed by the value, or by a marker when the capture did
+    not record it, so a reader sees which fact is missing."""
+    head = F.lit(label) if isinstance(label, str) else F.concat(label, F.lit(": "))
+    return F.concat(head, F.coalesce(value.cast("string"), F.lit(MISSING_VALUE)))
+
+
 def _lines(df: DataFrame, section: int, items: Sequence[tuple[str, Column]]) -> DataFrame:
-    """One report line per (row, item): ``label: value``; a NULL value makes
-    the whole line NULL, as string concatenation does on the source server."""
-    structs = [F.struct(F.lit(i).alias("item"), F.concat(F.lit(label), value.cast("string")).alias("line"))
+    """One report line per (row, item): ``label: value``."""
+    structs = [F.struct(F.lit(i).alias("item"), _labelled(label, value).alias("line"))
                for i, (label, value) in enumerate(items)]
     return df.select("capture_id", F.lit(section).alias("section"), F.lit(0).alias("part"),
                      F.inline(F.array(*structs)))
@@ -229,7 +238,7 @@ def environment_report(properties: DataFrame, settings: DataFrame, requests: Dat
     ks = key_settings(settings)
     parts.append(ks.select("capture_id", F.lit(8).alias("section"), F.lit(0).alias("part"),
                            F.dense_rank().over(Window.partitionBy("capture_id").orderBy("name")).alias("item"),
-                           F.concat(F.col("name"), F.lit(": "), F.col("value")).alias("line")))
+                           _labelled(F.col("name"), F.col("value")).alias("line")))
     rs = replica_summary(replicas).join(member_databases(replicas), "capture_id", "left")
     rs = rs.withColumn("part", F.dense_rank().over(Window.partitionBy("capture_id").orderBy("group_name")))
     items = [("AG:  ", F.col("group_name")), ("Role: ", F.col("role_desc")),
@@ -242,7 +251,7 @@ def environment_report(properties: DataFrame, settings: DataFrame, requests: Dat
              ("Primary Connections: ", F.col("primary_role_allow_connections_desc")),
              ("Secondary Connections: ", F.col("secondary_role_allow_connections_desc")),
              ("Replica Id: ", F.col("replica_id")), ("Group Id: ", F.col("group_id"))]
-    structs = [F.struct(F.lit(i).alias("item"), F.concat(F.lit(lab), v.cast("string")).alias("line"))
+    structs = [F.struct(F.lit(i).alias("item"), _labelled(lab, v).alias("line"))
                for i, (lab, v) in enumerate(items)]
     parts.append(rs.select("capture_id", F.lit(9).alias("section"), "part", F.inline(F.array(*structs))))
     allp = parts[0]

@@ -442,9 +442,10 @@ def test_environment_report_survives_absent_tables(spark):
     p = _props(spark, [("a", "server_properties", "SQLServerName", "X")])
     lines = V.environment_report(p, empty["server_settings"], empty["requests"], empty["batches"],
                                  empty["replica_states"]).collect()
-    # A missing value makes its whole line NULL; sections without rows are left out.
+    # A missing value is marked on its line; sections without rows are left out.
     assert [r.line for r in sorted(lines, key=lambda r: r.line_no)] == [
-        "Environment report for capture a", "Server Name: X", None, None, None]
+        "Environment report for capture a", "Server Name: X", "Build: (not recorded)",
+        "Edition: (not recorded)", "Last Restart: (not recorded)"]
 
 
 # --------------------------------------------------------------------------- catalog
