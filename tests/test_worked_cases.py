@@ -307,6 +307,25 @@ def test_missing_index_report_any_threshold(spark):
     assert [(x.avg_user_impact, x.user_seeks, x.unique_compiles) for x in r] == [(91.0, 10001, 2)]
 
 
+def test_index_advice_by_table(spark):
+    # Made-up advice rows: two generated names for one suggestion, a tie on
+    # improvement, a lower-case statement, a three-part name and no target.
+    rows = [("c", 5, "CREATE INDEX missing_index_1 ON [dbo].[Orders] ([a])", 90.0, 10.0, 1, 3, None),
+            ("c", 5, "CREATE INDEX missing_index_2 ON [dbo].[Orders] ([a])", 80.0, 30.0, 1, 4, None),
+            ("c", 5, "create index missing_index_3 on [Db].[DBO].[orders] ([b])", 10.0, 30.0, 1, None, None),
+            ("c", 5, "CREATE INDEX missing_index_4 ON [dbo].[Items] ([c])", 10.0, 5.0, 1, 1, None),
+            ("c", 6, "CREATE INDEX broken", 10.0, 1.0, 1, 2, None)]
+    advice = spark.createDataFrame(rows, schemas.MISSING_INDEXES)
+    dbs = spark.createDataFrame([("c", 5, "Sales ", None, "g")], schemas.CAPTURE_DATABASES)
+    got = {(r.database_id, r.table_name): r for r in X.index_advice_by_table(advice, dbs).collect()}
+    assert set(got) == {(5, "dbo.orders"), (5, "dbo.items"), (6, None)}
+    o = got[(5, "dbo.orders")]
+    assert (o.database_name, o.advice_rows, o.distinct_advice, o.max_improvement, o.total_seeks) == \
+        ("sales", 3, 2, 30.0, 7)
+    assert o.top_statement == "CREATE INDEX <MissIdx>  ON [dbo].[Orders] ([a])"
+    assert got[(6, None)].database_name is None and got[(6, None)].top_statement == "CREATE INDEX broken"
+
+
 # --------------------------------------------------------------------------- drift
 
 def _props(spark, rows):
