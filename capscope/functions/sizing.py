@@ -1,6 +1,6 @@
 """Broadcasting a small join side only behind a checked size.
 
-Static planning judges a derived side (one row per capture, the ids of one
+Static planning sizes a derived side (one row per capture, the ids of one
 database, a list of fingerprints) by the size of the table it came from, so
 it often plans a shuffle join that moves every row of the large side, and a
 capture holding a large share of those rows lands in one task.  Adaptive
