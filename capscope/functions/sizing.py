@@ -5,8 +5,9 @@ database, a list of fingerprints) by the size of the table it came from, so
 it often plans a shuffle join that moves every row of the large side, and a
 capture holding a large share of those rows lands in one task.  Adaptive
 execution cannot undo that once the large side's shuffle has run.  Sides
-whose size is bounded by construction are therefore counted first (reading
-no more than the bound plus one row) and broadcast when they fit; a side
+whose size is bounded by construction are therefore counted first (the
+count stops once the side has produced the bound plus one row; producing
+them may still read the whole input) and broadcast when they fit; a side
 over the bound keeps the shuffle join, where adaptive execution splits
 skewed keys.
 """
