@@ -65,3 +65,9 @@ def test_bounded_broadcast_only_under_the_bound(spark):
         assert hinted.count() == plain.count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_batches_found_without_a_window(spark, sf001):
+    (batches,) = load(spark, sf001, "batches")
+    text = plan_of(W.validate_batches(batches))
+    assert "Window [" not in text and "HashAggregate" in text
