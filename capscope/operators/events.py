@@ -115,4 +115,5 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
                 i["duration_us"], i["cpu"], i["reads"], i["writes"], i["text_data"], p["event_start_time"],
                 p["event_end_time"], p["event_text"]]
 
-    return interval_join(b, e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes)
+    return interval_join(b, e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes,
+                         selective=True)

@@ -37,19 +37,22 @@ def interval_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str],
                   condition: Callable[[DataFrame, DataFrame], Column],
                   select: Callable[[DataFrame, DataFrame], list[Column]],
                   bucket_minutes: int = DEFAULT_BUCKET_MINUTES, long_buckets: int = DEFAULT_LONG_BUCKETS,
-                  coarse_factor: int = DEFAULT_COARSE_FACTOR) -> DataFrame:
+                  coarse_factor: int = DEFAULT_COARSE_FACTOR, selective: bool = False) -> DataFrame:
     """Pairs of (interval, point) with equal ``keys`` that satisfy ``condition``.
 
     ``lo``/``hi`` are the interval's time columns and ``at`` the point's; the
     condition must imply ``lo <= at <= hi`` (it may be stricter).  ``select``
-    picks the output columns from the two sides.
+    picks the output columns from the two sides.  ``selective`` says the
+    intervals were narrowed (to chosen fingerprints, say), so the short
+    class is also worth counting: when it fits the broadcast bound the
+    points are not shuffled at all.
     """
     fine, coarse = bucket_minutes, bucket_minutes * coarse_factor
     span = time_bucket(hi, fine) - time_bucket(lo, fine)
     parts = []
     for width, in_class in ((fine, span < long_buckets), (coarse, span >= long_buckets)):
         i = intervals.where(in_class).withColumn("_bucket", F.explode(time_buckets(lo, hi, width)))
-        if width == coarse:
+        if width == coarse or selective:
             i = bounded_broadcast(i)
         p = points.withColumn("_bucket", time_bucket(at, width))
         on = [i[k] == p[k] for k in keys] + [i["_bucket"] == p["_bucket"], condition(i, p)]

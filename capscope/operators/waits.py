@@ -53,7 +53,7 @@ def _local(ts: str) -> Column:
 
 
 def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets, select,
-                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES, selective: bool = False) -> DataFrame:
     """Interval join of samples to the batches of their session.
 
     ``batches`` needs capture_id, session_id, start_time and end_time;
@@ -72,7 +72,7 @@ def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets, selec
         return (i["local_start"] <= p["runtime"]) & (p["runtime"] <= i["local_end"])
 
     return interval_join(b, samples, ["capture_id", "session_id"], "local_start", "local_end", "runtime",
-                         inside, select, bucket_minutes)
+                         inside, select, bucket_minutes, selective=selective)
 
 
 def waiting_samples(requests: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDED_WAITS) -> DataFrame:
@@ -107,7 +107,7 @@ def attribute_waits(batches: DataFrame, requests: DataFrame, offsets: Offsets,
         return [i["capture_id"], i["hash_id"], i["batch_seq"], i["session_id"], p["runtime"],
                 p["request_start_time"], p["wait_type"], p["wait_duration_ms"]]
 
-    return pair_samples(b, s, offsets, cols, bucket_minutes)
+    return pair_samples(b, s, offsets, cols, bucket_minutes, selective=hash_ids is not None)
 
 
 def wait_summary(attributed: DataFrame) -> DataFrame:
