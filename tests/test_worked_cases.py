@@ -307,6 +307,20 @@ def test_missing_index_report_any_threshold(spark):
     assert [(x.avg_user_impact, x.user_seeks, x.unique_compiles) for x in r] == [(91.0, 10001, 2)]
 
 
+@pytest.mark.parametrize("stmt,want", [
+    ("CREATE INDEX i ON [Db].[dbo].[Orders] ([a])", "dbo.orders"),
+    ("CREATE INDEX i ON  [dbo].[T] ([a])", "dbo.t"),
+    ("CREATE INDEX i\tON\t[T] ([a])", "t"),
+    ("create index i on sales.dbo.t", "dbo.t"),
+    ("CREATE INDEX i ON[dbo].[T]", None),
+    ("CREATE INDEX broken", None),
+    (None, None),
+])
+def test_index_target(spark, stmt, want):
+    df = spark.createDataFrame([(stmt,)], "s string")
+    assert df.select(X.index_target(F.col("s")).alias("t")).collect()[0].t == want
+
+
 def test_index_advice_by_table(spark):
     # Made-up advice rows: two generated names for one suggestion, a tie on
     # improvement, a lower-case statement, a three-part name and no target.
