@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words of more bytes are folded with a heap, in n log n steps.
 SHORT_WORD = 48
 #: Distinct words that a worker remembers; it then starts afresh, with the same results.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -34,26 +35,26 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one word."""
-    if (known := ranks.get(word)) is not None:
-        return [known]
+def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The pieces of one word, each with a rank."""
+    if word in ranks:
+        return [word]
     if len(word) > SHORT_WORD:
         return _fold_long(word, ranks)
-    parts = [word[i:i + 1] for i in range(len(word))]
-    while len(parts) > 1:
-        best, at = None, -1
-        for i in range(len(parts) - 1):
-            rank = ranks.get(parts[i] + parts[i + 1])
-            if rank is not None and (best is None or rank < best):
-                best, at = rank, i
-        if best is None:
-            break
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
-    return [ranks[p] for p in parts]
-
-
-def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    rank_of, none = ranks.get, 1 << 62
+    cuts = list(range(len(word) + 1))    # part i is word[cuts[i]:cuts[i + 1]]
+    pairs = [rank_of(word[i:i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) < none:
+        at = pairs.index(best)
+        del cuts[at + 1], pairs[at]
+        if at < len(pairs):
+            pairs[at] = rank_of(word[cuts[at]:cuts[at + 2]], none)
+        if at:
+            pairs[at - 1] = rank_of(word[cuts[at - 1]:cuts[at + 1]], none)
+    return [word[i:j] for i, j in pairwise(cuts)]
+
+
+def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The same fold over a linked list of parts, with candidate pairs in a heap."""
     n = len(word)
     end = list(range(1, n + 1))          # part starting at i is word[i:end[i]]; 0: merged away
@@ -77,11 +78,11 @@ def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         for k in (before[i], i):
             if k >= 0 and (p := pair(k)):
                 heapq.heappush(heap, p)
-    ids, i = [], 0
+    pieces, i = [], 0
     while i < n:
-        ids.append(ranks[word[i:end[i]]])
+        pieces.append(word[i:end[i]])
         i = end[i]
-    return ids
+    return pieces
 
 
 class _Words(dict):
@@ -90,11 +91,12 @@ class _Words(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.packed = {piece: rank.to_bytes(4, "little") for piece, rank in ranks.items()}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        packed = np.array(fold_merges(word.encode(), self.ranks), dtype="<u4").tobytes()
+        packed = b"".join(map(self.packed.__getitem__, fold_merges(word.encode(), self.ranks)))
         if len(word) <= SHORT_WORD:
             self[word] = packed
         return packed
@@ -106,7 +108,9 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.words = _Words(ranks)
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
+        self.pieces = [b""] * (max(ranks.values()) + 1)
+        for piece, rank in ranks.items():
+            self.pieces[rank] = piece
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split(text or "")))

@@ -37,7 +37,7 @@ def test_both_folds_agree():
     ranks, pick = bpe.load_ranks(), random.Random(1)
     for _ in range(300):
         word = bytes(pick.choices(b"aabeinst\xc3\xa9", k=pick.randrange(2, bpe.SHORT_WORD)))
-        assert bpe.fold_merges(word, ranks) == (bpe._fold_long(word, ranks) if word not in ranks else [ranks[word]])
+        assert bpe.fold_merges(word, ranks) == (bpe._fold_long(word, ranks) if word not in ranks else [word])
 
 
 def test_no_rows(spark):
