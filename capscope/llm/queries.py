@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capscope.llm import bpe, mixing, simhash, toxicity
+from capscope.llm import bpe, mixing, nearest, simhash, topk, toxicity
 from capscope.llm.common import read
 
 TOXIC_FROM = 0.3
@@ -42,3 +42,13 @@ def mixing_plan(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of ids and decoded bytes for every document."""
     return bpe.round_trip(read(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth embedding."""
+    return nearest.nearest_neighbours(read(spark, root, "embeddings"), F.col("embedding"), every=100, k=10)
+
+
+def largest_vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth embedding."""
+    return topk.largest_products(read(spark, root, "embeddings"), F.col("embedding"), every=50, k=5)
