@@ -31,8 +31,8 @@ def topic_of(text: Column) -> Column:
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """Target share of each value of a dimension: its token share to a power, scaled to sum to one."""
     marginal = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("mass"))
-    total = marginal.agg(F.sum("mass").alias("total"))  # one row
-    return marginal.join(F.broadcast(total)).select(dimension, (F.col("mass") / F.col("total")).alias("share"))
+    total = marginal.agg(F.sum("mass")).first()[0]
+    return marginal.select(dimension, (F.col("mass") / F.lit(total)).alias("share"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, sweeps: int = 12,
@@ -44,9 +44,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, sweeps: i
     exceeds what there is, all of that is taken and the mix falls short by the rest.  Sweeps end
     when no cell changes by more than ``tolerance``, or after ``sweeps``.
     """
-    budget = cells.agg(F.sum("tokens").alias("budget")).select(F.col("budget") * keep)
-    wanted = {d: store(t.join(F.broadcast(budget.toDF("budget"))).select(d, (F.col("share") * F.col("budget")).alias("wanted")), "targets")
-              for d, t in targets.items()}
+    budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = {d: store(t.select(d, (F.col("share") * budget).alias("wanted")), "targets") for d, t in targets.items()}
     state = cells.withColumn("weight", F.col("tokens").cast("double")).withColumn("was", F.lit(0.0))
     for _ in range(sweeps):
         state = state.withColumn("was", F.col("weight"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capscope.llm import bpe, mixing, nearest, simhash, topk, toxicity
+from capscope.llm import bpe, html_text, licenses, mixing, nearest, simhash, spans, topk, toxicity, urls
 from capscope.llm.common import read
 
 TOXIC_FROM = 0.3
+URL_BLOCK = ("net/", "example.com/de/")
+URL_ALLOW = ("example.net/en/", "org/fr/")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -52,3 +54,33 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def largest_vector_products(spark: SparkSession, root: str) -> DataFrame:
     """The five largest integer inner products of every fiftieth embedding."""
     return topk.largest_products(read(spark, root, "embeddings"), F.col("embedding"), every=50, k=5)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page's url, by rules first and by labelled path templates for the rest.
+
+    A page's path ends with the id of the document made from it, whose labels say if it was bad:
+    of low quality or toxic.
+    """
+    labels = read(spark, root, "labels").where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled_id")).agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    pages = read(spark, root, "pages").select("page_id", "url")
+    number = F.regexp_extract(urls.path_of(F.col("url")), r"([0-9]{1,18})(?:\.[a-z]+)?/?$", 1)
+    labelled = pages.withColumn("labelled_id", number.try_cast("long"))
+    return urls.judge(labelled.join(labels, "labelled_id", "left"), block=URL_BLOCK, allow=URL_ALLOW)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read(spark, root, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded once."""
+    return spans.line_tokens(read(spark, root, "documents"))
+
+
+def license_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Licence of every whole document, and of each line that is a notice."""
+    return licenses.scan(read(spark, root, "documents"))
