@@ -29,8 +29,14 @@ def search_pattern(text: str, wildcard: int = CONTAINS) -> str:
     return "%" + text + "%"
 
 
+def fold_case(text: Column) -> Column:
+    """Letters folded one by one.  Lower-casing alone writes a capital sigma at the end of a
+    word differently from one inside it."""
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def _matches(c: Column, text: str, wildcard: int) -> Column:
-    return F.ilike(c, F.lit(search_pattern(text, wildcard)), F.lit(_NO_ESCAPE))
+    return F.like(fold_case(c), fold_case(F.lit(search_pattern(text, wildcard))), F.lit(_NO_ESCAPE))
 
 
 def _shipped(df: DataFrame, shipped: bool | None) -> DataFrame:

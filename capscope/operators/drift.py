@@ -15,6 +15,7 @@ present in every capture.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,26 +36,35 @@ EXCLUDED_DATABASE_COLUMNS = ("name", "database_id", "create_date", "service_brok
 
 KEEP_ALL, DIFFERENT, DIFFERENT_EVERYWHERE = 0, 1, 2
 
+Captures = Sequence[str] | DataFrame
 
-def keyed_diff(long: DataFrame, keys: Sequence[str], captures: Sequence[str], level: int = DIFFERENT) -> DataFrame:
+
+def chosen_captures(rows: DataFrame, captures: Captures) -> DataFrame:
+    """The chosen capture ids as a one-column frame."""
+    if isinstance(captures, DataFrame):
+        return captures.select("capture_id").where(F.col("capture_id").isNotNull()).distinct()
+    return rows.sparkSession.createDataFrame([(c,) for c in dict.fromkeys(captures)], "capture_id string")
+
+
+def keyed_diff(long: DataFrame, keys: Sequence[str], captures: Captures, level: int = DIFFERENT) -> DataFrame:
     """N-way diff of ``long`` = ``(capture_id, *keys, value)``.
 
     Key columns are matched ignoring case and trailing spaces and shown as
     their smallest spelling.  Returns one row per kept key and chosen capture:
     ``(*keys, capture_id, value, present)``, value NULL and present false when
-    the capture has no row for the key.
+    the capture has no row for the key.  ``captures`` is a list of ids or a
+    frame with a ``capture_id`` column; only their number reaches the driver.
     """
-    n = len(captures)
-    rows = long.where(F.col("capture_id").isin(list(captures)))
-    kcols = [name_key(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    knames = [f"_k{i}" for i in range(len(keys))]
-    per_capture = rows.groupBy(*kcols, "capture_id").agg(
+    chosen = chosen_captures(long, captures)
+    n = chosen.count()
+    rows = long.join(chosen, "capture_id", "left_semi")
+    names = [f"_k{i}" for i in range(len(keys))]
+    per_capture = rows.groupBy(*(name_key(k).alias(n_) for k, n_ in zip(keys, names)), "capture_id").agg(
         F.max("value").alias("value"), *[F.min(k).alias(k) for k in keys])
-    per_key = per_capture.groupBy(*knames).agg(
+    per_key = per_capture.groupBy(*names).agg(
         *[F.min(k).alias(k) for k in keys],
         F.count(F.lit(1)).alias("holders"), F.count("value").alias("valued"),
-        F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.map_from_entries(F.collect_list(F.struct("capture_id", "value"))).alias("values"))
+        F.min("value").alias("lo"), F.max("value").alias("hi"))
     differs = (F.col("lo") != F.col("hi")) | ((F.col("valued") > 0) & (F.col("valued") < n))
     if level == DIFFERENT:
         per_key = per_key.where(differs)
@@ -62,13 +72,15 @@ def keyed_diff(long: DataFrame, keys: Sequence[str], captures: Sequence[str], le
         per_key = per_key.where(differs & (F.col("holders") == n))
     elif level != KEEP_ALL:
         raise ValueError(f"level must be 0, 1 or 2, got {level}")
-    # The per-key map holds at most one entry per chosen capture, so the
-    # grid of (key, capture) rows is built without a join.
-    grid = per_key.select(*keys, "values",
-                          F.explode(F.array(*[F.lit(c) for c in captures])).alias("capture_id"))
-    return grid.select(*keys, "capture_id",
-                       F.try_element_at("values", F.col("capture_id")).alias("value"),
-                       F.map_contains_key("values", F.col("capture_id")).alias("present"))
+    # The result has a row for every kept key and capture, absent ones included.
+    ids = chosen.agg(F.collect_list("capture_id")).scalar()
+    grid = per_key.select(*names, *keys, F.explode(ids).alias("capture_id"))
+    held = per_capture.select(*(F.col(c).alias(f"{c}_held") for c in names), F.col("capture_id").alias("holder"),
+                              "value", F.lit(True).alias("present"))
+    same = reduce(lambda x, y: x & y, (F.col(c).eqNullSafe(F.col(f"{c}_held")) for c in names),
+                  F.col("capture_id") == F.col("holder"))
+    return grid.join(held, same, "left").select(
+        *keys, "capture_id", "value", F.coalesce("present", F.lit(False)).alias("present"))
 
 
 def pivot_labels(diff: DataFrame, keys: Sequence[str], labels: DataFrame) -> DataFrame:
@@ -80,20 +92,17 @@ def pivot_labels(diff: DataFrame, keys: Sequence[str], labels: DataFrame) -> Dat
     return j.groupBy(*keys).pivot("label", names).agg(F.max("value"))
 
 
-def capture_labels(properties: DataFrame, captures: Sequence[str]) -> DataFrame:
+def capture_labels(properties: DataFrame, captures: Captures) -> DataFrame:
     """Label each chosen capture with its server name.
 
     If any server name (case ignored) occurs in more than one chosen capture,
     every label becomes ``<server>_<capture_id>``; a capture without a name
     is labelled by its id.
     """
-    grid = properties.sparkSession.createDataFrame([(c,) for c in captures], "capture_id string")
-    named = grid.join(server_names(properties.where(F.col("capture_id").isin(list(captures)))),
-                      "capture_id", "left")
-    # Whether any server name repeats is one boolean about the chosen
-    # captures; it is settled by a lookup of at most one row.
-    repeated = (named.where(F.col("server_name").isNotNull()).groupBy(F.lower("server_name")).count()
-                .where(F.col("count") > 1).limit(1).count() > 0)
+    named = chosen_captures(properties, captures).join(server_names(properties), "capture_id", "left")
+    # Whether any server name repeats is one boolean about the chosen captures.
+    held = named.agg(F.count("server_name"), F.countDistinct(F.lower("server_name"))).first()
+    repeated = held[0] > held[1]
     flagged = named.withColumn("any_repeat", F.lit(repeated))
     label = (F.when(F.col("server_name").isNull(), F.col("capture_id"))
              .when(F.col("any_repeat"), F.concat("server_name", F.lit("_"), "capture_id"))
@@ -117,11 +126,11 @@ def server_setting_rows(settings: DataFrame) -> DataFrame:
         "capture_id", F.col("name").alias("config_name"), "value")
 
 
-def compare_properties(properties: DataFrame, captures: Sequence[str], level: int = DIFFERENT) -> DataFrame:
+def compare_properties(properties: DataFrame, captures: Captures, level: int = DIFFERENT) -> DataFrame:
     return keyed_diff(server_property_rows(properties), ["config_name"], captures, level)
 
 
-def compare_settings(settings: DataFrame, captures: Sequence[str], level: int = DIFFERENT) -> DataFrame:
+def compare_settings(settings: DataFrame, captures: Captures, level: int = DIFFERENT) -> DataFrame:
     return keyed_diff(server_setting_rows(settings), ["config_name"], captures, level)
 
 
@@ -130,7 +139,7 @@ def scoped_setting_rows(settings: DataFrame) -> DataFrame:
         "capture_id", F.col("database_name").alias("database"), F.col("name").alias("config_name"), "value")
 
 
-def compare_scoped_settings(settings: DataFrame, captures: Sequence[str], level: int = DIFFERENT) -> DataFrame:
+def compare_scoped_settings(settings: DataFrame, captures: Captures, level: int = DIFFERENT) -> DataFrame:
     return keyed_diff(scoped_setting_rows(settings), ["database", "config_name"], captures, level).drop("present")
 
 
@@ -149,22 +158,24 @@ def database_option_rows(databases: DataFrame) -> DataFrame:
     return typed.unpivot(["capture_id", "database"], options, "option", "value")
 
 
-def compare_database_options(databases: DataFrame, captures: Sequence[str], level: int = DIFFERENT) -> DataFrame:
+def compare_database_options(databases: DataFrame, captures: Captures, level: int = DIFFERENT) -> DataFrame:
     """Databases match by name; at level 2 a database must exist in every
     capture (every option row of a database is present with it)."""
     diff = keyed_diff(database_option_rows(databases), ["database", "option"], captures, level)
     return diff.select("database", "option", "capture_id", "value")
 
 
-def database_universe(databases: DataFrame, captures: Sequence[str]) -> DataFrame:
+def database_universe(databases: DataFrame, captures: Captures) -> DataFrame:
     """Distinct database names across the chosen captures and how many hold each."""
-    rows = databases.where(F.col("capture_id").isin(list(captures)))
+    chosen = chosen_captures(databases, captures)
+    n = chosen.count()
+    rows = databases.join(chosen, "capture_id", "left_semi")
     per_cap = rows.groupBy(name_key("name").alias("k"), "capture_id").agg(F.min("name").alias("name"))
     return (per_cap.groupBy("k").agg(F.min("name").alias("database"), F.count(F.lit(1)).alias("captures"))
-            .select("database", "captures", (F.col("captures") == len(captures)).alias("in_all")))
+            .select("database", "captures", (F.col("captures") == n).alias("in_all")))
 
 
-def compare_config_server(properties: DataFrame, settings: DataFrame, captures: Sequence[str],
+def compare_config_server(properties: DataFrame, settings: DataFrame, captures: Captures,
                           level: int = DIFFERENT) -> DataFrame:
     """Server-level drift: properties and in-use settings, kept apart by ``kind``."""
     props = compare_properties(properties, captures, level).select(
@@ -174,13 +185,29 @@ def compare_config_server(properties: DataFrame, settings: DataFrame, captures:
     return props.unionByName(sets)
 
 
-def compare_config_databases(databases: DataFrame, settings: DataFrame, captures: Sequence[str],
+def compare_config_databases(databases: DataFrame, settings: DataFrame, captures: Captures,
                              level: int = DIFFERENT) -> DataFrame:
-    """Database-level drift: option columns and database-scoped settings."""
-    opts = compare_database_options(databases, captures, level)
-    scoped = compare_scoped_settings(settings, captures, level).select(
+    """Database-level drift: option columns and database-scoped settings.
+
+    A database has one spelling throughout, its smallest in either table.
+    Level 2 keeps the differences of databases that every capture holds,
+    also where a setting itself is missing from some.
+    """
+    chosen = chosen_captures(databases, captures)
+    each = min(level, DIFFERENT)
+    opts = compare_database_options(databases, chosen, each)
+    scoped = compare_scoped_settings(settings, chosen, each).select(
         "database", F.col("config_name").alias("option"), "capture_id", "value")
-    return opts.unionByName(scoped)
+    names = (databases.select("capture_id", F.col("name").alias("database"), F.lit(True).alias("held"))
+             .unionByName(scoped_setting_rows(settings).select("capture_id", "database", F.lit(False).alias("held")))
+             .join(chosen, "capture_id", "left_semi").groupBy(name_key("database").alias("key"), "capture_id")
+             .agg(F.min("database").alias("spelling"), F.bool_or("held").alias("held"))
+             .groupBy("key").agg(F.min("spelling").alias("spelling"), F.count_if("held").alias("holders")))
+    if level == DIFFERENT_EVERYWHERE:
+        names = names.where(F.col("holders") == chosen.count())
+    diff = opts.unionByName(scoped).select(name_key("database").alias("name"), "option", "capture_id", "value")
+    return diff.join(names, F.col("name").eqNullSafe(F.col("key"))).select(
+        F.col("spelling").alias("database"), "option", "capture_id", "value")
 
 
 def settings_outliers(settings: DataFrame) -> DataFrame:
@@ -199,7 +226,7 @@ def settings_outliers(settings: DataFrame) -> DataFrame:
             .select("capture_id", F.ltrim("key").alias("name"), "value", "fleet_value", "holders", "captures"))
 
 
-def compare_config(properties: DataFrame, settings: DataFrame, databases: DataFrame, captures: Sequence[str],
+def compare_config(properties: DataFrame, settings: DataFrame, databases: DataFrame, captures: Captures,
                    level: int = DIFFERENT, compare_databases: bool = True,
                    wide: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Server-level and (optionally) database-level drift in one call.

@@ -91,7 +91,8 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
     or a DataFrame with a ``hash_id`` column.  Besides the four equality
     keys the join matches the time bucket of the event's end with the
     buckets its batch spans (:mod:`capscope.operators.intervals`), so a busy
-    session is split over many tasks and no pair is found twice.
+    session is split over many tasks and no pair is found twice.  Texts are
+    attached to the pairs by sequence number; copies of a row share theirs.
     """
     b = batches.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     if isinstance(hash_ids, DataFrame):
@@ -101,8 +102,7 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
         b = b.where(F.col("hash_id").isin(ids))
     e = labelled.where(F.col("end_time").isNotNull()).select(
         "capture_id", "session_id", "conn_id", "database_id", "event_seq", "event_name", "subclass_name",
-        F.col("start_time").alias("event_start_time"), F.col("end_time").alias("event_end_time"),
-        F.col("text_data").alias("event_text"))
+        F.col("start_time").alias("event_start_time"), F.col("end_time").alias("event_end_time"))
     keys = ["capture_id", "session_id", "conn_id", "database_id"]
 
     def inside(i: DataFrame, p: DataFrame) -> Column:
@@ -112,8 +112,14 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
     def cols(i: DataFrame, p: DataFrame) -> list[Column]:
         return [i["capture_id"], p["event_seq"], p["event_name"], p["subclass_name"], i["batch_seq"],
                 i["hash_id"], i["database_id"], i["session_id"], i["conn_id"], i["start_time"], i["end_time"],
-                i["duration_us"], i["cpu"], i["reads"], i["writes"], i["text_data"], p["event_start_time"],
-                p["event_end_time"], p["event_text"]]
-
-    return interval_join(b, e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes,
-                         selective=True)
+                i["duration_us"], i["cpu"], i["reads"], i["writes"], p["event_start_time"], p["event_end_time"]]
+
+    pairs = interval_join(b.drop("text_data"), e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes)
+    texts = ((b, "batch_seq", "text_data"), (labelled, "event_seq", "event_text"))
+    for side, seq, name in texts:
+        one = side.groupBy("capture_id", seq).agg(F.min("text_data").alias(name))
+        pairs = pairs.join(one, (pairs["capture_id"] == one["capture_id"]) & pairs[seq].eqNullSafe(one[seq]), "left") \
+            .select(*(pairs[c] for c in pairs.columns), one[name])
+    return pairs.select("capture_id", "event_seq", "event_name", "subclass_name", "batch_seq", "hash_id", "database_id",
+                        "session_id", "conn_id", "start_time", "end_time", "duration_us", "cpu", "reads", "writes",
+                        "text_data", "event_start_time", "event_end_time", "event_text")

@@ -10,12 +10,10 @@ bucket, so no pair is found twice.
 
 A long interval would be listed in many fine buckets, so intervals come in
 two classes: those spanning fewer than ``long_buckets`` fine buckets use
-fine buckets, longer ones use coarse buckets ``coarse_factor`` times wider
-(and are joined to the points' coarse bucket).  Every interval is in exactly
-one class, so the two joins are disjoint and their union is the answer.
-Long intervals are usually few: their side is counted and, when under the
-broadcast bound, broadcast into the point scan, so the points are shuffled
-once (for the fine class) rather than twice.
+fine buckets, longer ones use coarse buckets ``coarse_factor`` times wider.
+A point is listed under its fine and its coarse bucket, and the class joins
+the keys too, so one join serves both and finds every pair once.  Both sides
+should be narrow: attach texts to the pairs afterwards.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capscope.functions.columns import time_bucket, time_buckets
-from capscope.functions.sizing import bounded_broadcast
 
 DEFAULT_BUCKET_MINUTES = 5
 DEFAULT_LONG_BUCKETS = 12
@@ -37,24 +34,21 @@ def interval_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str],
                   condition: Callable[[DataFrame, DataFrame], Column],
                   select: Callable[[DataFrame, DataFrame], list[Column]],
                   bucket_minutes: int = DEFAULT_BUCKET_MINUTES, long_buckets: int = DEFAULT_LONG_BUCKETS,
-                  coarse_factor: int = DEFAULT_COARSE_FACTOR, selective: bool = False) -> DataFrame:
+                  coarse_factor: int = DEFAULT_COARSE_FACTOR) -> DataFrame:
     """Pairs of (interval, point) with equal ``keys`` that satisfy ``condition``.
 
     ``lo``/``hi`` are the interval's time columns and ``at`` the point's; the
     condition must imply ``lo <= at <= hi`` (it may be stricter).  ``select``
-    picks the output columns from the two sides.  ``selective`` says the
-    intervals were narrowed (to chosen fingerprints, say), so the short
-    class is also worth counting: when it fits the broadcast bound the
-    points are not shuffled at all.
+    picks the output columns from the two sides.
     """
     fine, coarse = bucket_minutes, bucket_minutes * coarse_factor
-    span = time_bucket(hi, fine) - time_bucket(lo, fine)
-    parts = []
-    for width, in_class in ((fine, span < long_buckets), (coarse, span >= long_buckets)):
-        i = intervals.where(in_class).withColumn("_bucket", F.explode(time_buckets(lo, hi, width)))
-        if width == coarse or selective:
-            i = bounded_broadcast(i)
-        p = points.withColumn("_bucket", time_bucket(at, width))
-        on = [i[k] == p[k] for k in keys] + [i["_bucket"] == p["_bucket"], condition(i, p)]
-        parts.append(i.join(p, on).select(*select(i, p)))
-    return parts[0].unionByName(parts[1])
+    is_long = (time_bucket(hi, fine) - time_bucket(lo, fine)) >= long_buckets
+    i = (intervals.where(F.col(hi) >= F.col(lo)).withColumn("_long", is_long)
+         .withColumn("_bucket", F.explode(F.when(F.col("_long"), time_buckets(lo, hi, coarse))
+                                          .otherwise(time_buckets(lo, hi, fine)))))
+    slots = [F.struct(F.lit(long).alias("long"), time_bucket(at, width).alias("bucket"))
+             for long, width in ((False, fine), (True, coarse))]
+    p = (points.withColumn("_slot", F.explode(F.array(*slots)))
+         .withColumn("_long", F.col("_slot.long")).withColumn("_bucket", F.col("_slot.bucket")).drop("_slot"))
+    on = [i[k] == p[k] for k in [*keys, "_long", "_bucket"]] + [condition(i, p)]
+    return i.join(p, on).select(*select(i, p))

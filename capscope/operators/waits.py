@@ -12,6 +12,7 @@ found exactly once.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,14 @@ from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
 
 DEFAULT_EXCLUDED_WAITS = ("CXCONSUMER", "WAITFOR")
 
+# Captures that a warning names.
+NAMED_CAPTURES = 20
+
+
+class UnknownOffsetWarning(UserWarning):
+    """Captures without clock readings take no part in wait attribution."""
+
+
 Offsets = float | int | Mapping[str, float] | DataFrame
 
 
@@ -36,15 +45,27 @@ def with_offset(batches: DataFrame, offsets: Offsets) -> DataFrame:
     ``offsets`` is a number of hours for every capture, a mapping of capture
     id to hours, or a DataFrame ``(capture_id, offset_hours)`` such as
     :func:`capscope.operators.environment.clock_offsets`.  Captures without
-    an offset are left out, since their local times are unknown.
+    an offset are left out with a warning, since their local times are unknown.
     """
     if isinstance(offsets, (int, float)):
         return batches.withColumn("offset_minutes", F.lit(float(offsets) * 60.0))
+    off = known_offsets(_spark(batches), offsets)
+    missing = [r.capture_id for r in batches.select("capture_id").distinct()
+               .join(off, "capture_id", "left_anti").limit(NAMED_CAPTURES + 1).collect()]
+    if missing:
+        named = ", ".join(map(repr, sorted(map(str, missing[:NAMED_CAPTURES]))))
+        warnings.warn(f"no clock readings, waits unknown: {named}{' and more' * (len(missing) > NAMED_CAPTURES)}",
+                      UnknownOffsetWarning, stacklevel=3)
+    return batches.join(bounded_broadcast(off), "capture_id")
+
+
+def known_offsets(spark: SparkSession, offsets: Mapping[str, float] | DataFrame) -> DataFrame:
+    """``(capture_id, offset_minutes)`` of the captures whose offset is known."""
     if isinstance(offsets, Mapping):
-        offsets = _spark(batches).createDataFrame(
+        offsets = spark.createDataFrame(
             [(k, float(v)) for k, v in offsets.items()], "capture_id string, offset_hours double")
-    off = offsets.select("capture_id", (F.col("offset_hours").cast("double") * 60.0).alias("offset_minutes"))
-    return batches.join(bounded_broadcast(off), "capture_id")
+    return (offsets.where(F.col("offset_hours").isNotNull())
+            .select("capture_id", (F.col("offset_hours").cast("double") * 60.0).alias("offset_minutes")))
 
 
 def _local(ts: str) -> Column:
@@ -53,7 +74,7 @@ def _local(ts: str) -> Column:
 
 
 def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets, select,
-                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES, selective: bool = False) -> DataFrame:
+                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Interval join of samples to the batches of their session.
 
     ``batches`` needs capture_id, session_id, start_time and end_time;
@@ -72,7 +93,7 @@ def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets, selec
         return (i["local_start"] <= p["runtime"]) & (p["runtime"] <= i["local_end"])
 
     return interval_join(b, samples, ["capture_id", "session_id"], "local_start", "local_end", "runtime",
-                         inside, select, bucket_minutes, selective=selective)
+                         inside, select, bucket_minutes)
 
 
 def waiting_samples(requests: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDED_WAITS) -> DataFrame:
@@ -107,7 +128,7 @@ def attribute_waits(batches: DataFrame, requests: DataFrame, offsets: Offsets,
         return [i["capture_id"], i["hash_id"], i["batch_seq"], i["session_id"], p["runtime"],
                 p["request_start_time"], p["wait_type"], p["wait_duration_ms"]]
 
-    return pair_samples(b, s, offsets, cols, bucket_minutes, selective=hash_ids is not None)
+    return pair_samples(b, s, offsets, cols, bucket_minutes)
 
 
 def wait_summary(attributed: DataFrame) -> DataFrame:
@@ -219,15 +240,21 @@ def wait_share_of_duration(batches: DataFrame, requests: DataFrame, offsets: Off
 
     Tells fingerprints that are slow because they wait from those that are
     slow because they work.  Wait time is :func:`wait_summary` summed over
-    wait types; a fingerprint with no attributed wait has 0.
+    wait types; a fingerprint with no attributed wait has 0, and one of a
+    capture without an offset has NULL.
     """
     b = batches.where(F.col("hash_id").isNotNull())
     durations = b.groupBy("capture_id", "hash_id").agg(
         F.count(F.lit(1)).alias("executions"), F.sum("duration_us").alias("dur_us"))
     waits = (wait_summary(attribute_waits(b, requests, offsets, None, exclude, bucket_minutes))
              .groupBy("capture_id", "hash_id").agg(F.sum("total_wait_ms").alias("wait_ms")))
-    j = durations.join(waits, ["capture_id", "hash_id"], "left").withColumn(
-        "wait_ms", F.coalesce("wait_ms", F.lit(0)).cast("long"))
+    if isinstance(offsets, (int, float)):
+        known = durations.withColumn("known", F.lit(True))
+    else:
+        off = known_offsets(_spark(batches), offsets).select("capture_id", F.lit(True).alias("known"))
+        known = durations.join(bounded_broadcast(off), "capture_id", "left")
+    j = known.join(waits, ["capture_id", "hash_id"], "left").withColumn(
+        "wait_ms", F.when(F.col("known"), F.coalesce("wait_ms", F.lit(0))).cast("long"))
     return j.select("capture_id", "hash_id", "executions",
                     ratio_round("dur_us", F.lit(1000), 3).alias("total_duration_ms"), "wait_ms",
                     F.when(F.col("dur_us") > 0, ratio_round(F.col("wait_ms") * 1000, "dur_us", 4))

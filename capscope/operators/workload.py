@@ -178,43 +178,21 @@ def sample_text(batches: DataFrame) -> DataFrame:
             .groupBy("capture_id", "hash_id").agg(F.min("text_data").alias("text_data")))
 
 
-# Bytes allowed for a broadcast ranked side, and a generous estimate of one
-# ranked row (capture id, fingerprint, database id, total and row overhead).
-TOP_BROADCAST_BYTES = 64 << 20
-TOP_ROW_BYTES = 128
-
-
-def top_readers(batches: DataFrame, n: int = 20, broadcast_bytes: int = TOP_BROADCAST_BYTES) -> DataFrame:
+def top_readers(batches: DataFrame, n: int = 20) -> DataFrame:
     """Per capture, the ``n`` (hash_id, database_id) groups with most reads,
     with the fingerprint's smallest text.
 
-    Ranking happens before texts are looked up (with a partial per-capture
-    limit before the ranking shuffle), and only then are texts attached, so
-    text columns are never carried through the ranking.  The ranked side
-    has at most ``n`` rows per capture; when that bound (counted from the
-    distinct capture ids) fits ``broadcast_bytes`` it is broadcast into the
-    text scan, so only the texts of fingerprints that made the top reach a
-    shuffle.  Beyond the bound, texts are first reduced to one per
-    fingerprint and capture (combined map-side) and then joined.  Groups
-    whose fingerprint has no text drop after the limit, as a text lookup by
-    inner join would.
+    Ranking happens before texts are looked up, so texts are never carried
+    through it.  Texts are reduced to one per fingerprint and capture
+    (combined map-side) and then joined.  Groups whose fingerprint has no
+    text drop after the limit, as a text lookup by inner join would.
     """
     totals = batches.groupBy("capture_id", "hash_id", "database_id").agg(F.sum("reads").alias("total_reads"))
     rank = Window.partitionBy("capture_id").orderBy(
         F.col("total_reads").desc_nulls_last(), F.col("hash_id").asc_nulls_last(),
         F.col("database_id").asc_nulls_last())
     top = totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn")
-    texts = batches.where(F.col("hash_id").isNotNull() & F.col("text_data").isNotNull()) \
-        .select("capture_id", "hash_id", "text_data")
-    captures = batches.select("capture_id").distinct().count()
-    if captures * n * TOP_ROW_BYTES <= broadcast_bytes:
-        # The top rows meet the text rows of their fingerprints only; the
-        # inner join drops fingerprints without text after the limit.
-        joined = texts.join(F.broadcast(top), ["capture_id", "hash_id"])
-    else:
-        joined = sample_text(batches).join(top, ["capture_id", "hash_id"])
-    return (joined.groupBy("capture_id", "hash_id", "database_id", "total_reads")
-            .agg(F.min("text_data").alias("text_data"))
+    return (sample_text(batches).join(top, ["capture_id", "hash_id"])
             .select("capture_id", "hash_id", "database_id", "text_data", "total_reads"))
 
 
@@ -284,16 +262,16 @@ def duration_percentiles(batches: DataFrame, accuracy: int = 10000) -> DataFrame
                       F.col("p")[2].alias("p99_us"))
 
 
-def distinct_fingerprints(batches: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct fingerprints per (capture_id, database_id).
+def distinct_fingerprints(batches: DataFrame) -> DataFrame:
+    """Distinct fingerprints per (capture_id, database_id), counted exactly.
 
-    An HLL sketch with ``2^lg_k`` buckets (relative error about 0.8%); the
-    sketch counts exactly while it holds few distinct values.
+    Executions are first rolled up per fingerprint (combined map-side), so
+    the count per database runs over fingerprints rather than batches.
     """
-    g = batches.where(F.col("hash_id").isNotNull())
-    return g.groupBy("capture_id", "database_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash_id", lg_k)).cast("double").alias("estimate"),
-        F.count(F.lit(1)).alias("executions"))
+    per_id = (batches.where(F.col("hash_id").isNotNull())
+              .groupBy("capture_id", "database_id", "hash_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_id.groupBy("capture_id", "database_id").agg(
+        F.count(F.lit(1)).cast("double").alias("estimate"), F.sum("n").alias("executions"))
 
 
 def concurrency_per_minute(batches: DataFrame) -> DataFrame:

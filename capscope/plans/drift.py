@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from capscope.operators import drift as C
 from capscope.operators.drift import EXCLUDED_DATABASE_COLUMNS, EXCLUDED_PROPERTIES
 from capscope.plans.common import SERVER_NAMES_SQL, load
-from capscope.sources.tables import resolve_captures, select_captures as select_capture_list
+from capscope.sources.tables import all_captures, resolve_captures, select_captures as select_capture_list
 
 LEVEL = C.DIFFERENT
 UNKNOWN_CAPTURE = "no_such_capture"
 
 
-def _all(spark: SparkSession, *tables: DataFrame) -> list[str]:
-    return resolve_captures(spark, None, *tables)
+def _all(*tables: DataFrame) -> DataFrame:
+    return all_captures(*tables)
 
 
 def _caps_sql(*tables: str) -> str:
@@ -86,7 +86,7 @@ FROM (
 
 def compare_properties(spark: SparkSession, root: str) -> DataFrame:
     (props,) = load(spark, root, "server_properties")
-    return C.compare_properties(props, _all(spark, props), LEVEL)
+    return C.compare_properties(props, _all(props), LEVEL)
 
 
 COMPARE_PROPERTIES_SQL = diff_sql(PROPERTY_ROWS_SQL, ["config_name"], _caps_sql("server_properties"))
@@ -94,7 +94,7 @@ COMPARE_PROPERTIES_SQL = diff_sql(PROPERTY_ROWS_SQL, ["config_name"], _caps_sql(
 
 def compare_settings(spark: SparkSession, root: str) -> DataFrame:
     (settings,) = load(spark, root, "server_settings")
-    return C.compare_settings(settings, _all(spark, settings), LEVEL)
+    return C.compare_settings(settings, _all(settings), LEVEL)
 
 
 COMPARE_SETTINGS_SQL = diff_sql(SETTING_ROWS_SQL, ["config_name"], _caps_sql("server_settings"))
@@ -102,7 +102,7 @@ COMPARE_SETTINGS_SQL = diff_sql(SETTING_ROWS_SQL, ["config_name"], _caps_sql("se
 
 def compare_scoped_settings(spark: SparkSession, root: str) -> DataFrame:
     (settings,) = load(spark, root, "server_settings")
-    return C.compare_scoped_settings(settings, _all(spark, settings), LEVEL)
+    return C.compare_scoped_settings(settings, _all(settings), LEVEL)
 
 
 COMPARE_SCOPED_SETTINGS_SQL = diff_sql(SCOPED_ROWS_SQL, ["database", "config_name"],
@@ -111,7 +111,7 @@ COMPARE_SCOPED_SETTINGS_SQL = diff_sql(SCOPED_ROWS_SQL, ["database", "config_nam
 
 def compare_database_options(spark: SparkSession, root: str) -> DataFrame:
     (dbs,) = load(spark, root, "capture_databases")
-    return C.compare_database_options(dbs, _all(spark, dbs), LEVEL)
+    return C.compare_database_options(dbs, _all(dbs), LEVEL)
 
 
 COMPARE_DATABASE_OPTIONS_SQL = diff_sql(DATABASE_OPTION_ROWS_SQL, ["database", "option"],
@@ -120,7 +120,7 @@ COMPARE_DATABASE_OPTIONS_SQL = diff_sql(DATABASE_OPTION_ROWS_SQL, ["database", "
 
 def compare_config_server(spark: SparkSession, root: str) -> DataFrame:
     props, settings = load(spark, root, "server_properties", "server_settings")
-    return C.compare_config_server(props, settings, _all(spark, props, settings), LEVEL)
+    return C.compare_config_server(props, settings, _all(props, settings), LEVEL)
 
 
 _SERVER_CAPS = _caps_sql("server_properties", "server_settings")
@@ -135,22 +135,30 @@ FROM ({diff_sql(SETTING_ROWS_SQL, ['config_name'], _SERVER_CAPS, present=False)}
 
 def compare_config_databases(spark: SparkSession, root: str) -> DataFrame:
     dbs, settings = load(spark, root, "capture_databases", "server_settings")
-    return C.compare_config_databases(dbs, settings, _all(spark, dbs, settings), LEVEL)
+    return C.compare_config_databases(dbs, settings, _all(dbs, settings), LEVEL)
 
 
 _DB_CAPS = _caps_sql("capture_databases", "server_settings")
 COMPARE_CONFIG_DATABASES_SQL = f"""
+WITH spelled AS (
+  SELECT lower(rtrim(name)) AS key, min(name COLLATE "binary") AS database
+  FROM (SELECT name FROM capture_databases WHERE capture_id IS NOT NULL UNION ALL
+        SELECT database_name FROM server_settings WHERE source = 'database_scoped' AND capture_id IS NOT NULL)
+  GROUP BY lower(rtrim(name))
+)
+SELECT spelled.database, option, capture_id, value FROM (
 SELECT database, option, capture_id, value
 FROM ({diff_sql(DATABASE_OPTION_ROWS_SQL, ['database', 'option'], _DB_CAPS, present=False)})
 UNION ALL
 SELECT database, config_name AS option, capture_id, value
 FROM ({diff_sql(SCOPED_ROWS_SQL, ['database', 'config_name'], _DB_CAPS, present=False)})
+) d JOIN spelled ON spelled.key IS NOT DISTINCT FROM lower(rtrim(d.database))
 """
 
 
 def database_universe(spark: SparkSession, root: str) -> DataFrame:
     (dbs,) = load(spark, root, "capture_databases")
-    return C.database_universe(dbs, _all(spark, dbs))
+    return C.database_universe(dbs, _all(dbs))
 
 
 DATABASE_UNIVERSE_SQL = f"""
@@ -164,7 +172,7 @@ GROUP BY lower(rtrim(name))
 
 def capture_labels(spark: SparkSession, root: str) -> DataFrame:
     (props,) = load(spark, root, "server_properties")
-    return C.capture_labels(props, _all(spark, props))
+    return C.capture_labels(props, _all(props))
 
 
 CAPTURE_LABELS_SQL = f"""
@@ -183,7 +191,7 @@ FROM r
 def typed_capture_list(spark: SparkSession, *tables: DataFrame) -> str:
     """A capture list as a user would type it: every known id, in order,
     some bracketed, some quoted, with blanks, a repeat and an unknown id."""
-    ids = _all(spark, *tables)
+    ids = resolve_captures(spark, None, *tables)
     items = []
     for i, c in enumerate(ids):
         items.append([f"[{c}]", f'"{c}"', f"  {c} "][i % 3])

@@ -82,7 +82,7 @@ def write_memory_tables(spark: SparkSession, root: str, target: str | None = Non
 def _stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     out = None
     for family, path in sorted(paths.items()):
-        c = (spark.read.parquet(path).groupBy("capture_id").count()
+        c = (M.read_memory_table(spark, path).groupBy("capture_id").count()
              .select(F.lit(family).alias("family"), F.lit(path).alias("path"), "capture_id",
                      F.col("count").alias("rows")))
         out = c if out is None else out.unionByName(c)
@@ -169,7 +169,7 @@ LEFT JOIN (SELECT capture_id, file_name, dash_line, count(*) FILTER (WHERE pos >
 
 _VALUE_TYPE_SQL = """
 CASE WHEN regexp_full_match(raw_value, '-?[0-9]+') AND try_cast(raw_value AS BIGINT) IS NOT NULL THEN 'integer'
-     WHEN strpos(raw_value, '.') > 0 AND try_cast(raw_value AS DECIMAL(38,18)) IS NOT NULL THEN 'decimal'
+     WHEN regexp_matches(raw_value, '""" + M.DECIMAL_PATTERN + """') THEN 'decimal'
      ELSE 'string' END
 """
 

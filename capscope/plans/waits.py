@@ -129,7 +129,8 @@ WITH d AS (
   SELECT capture_id, hash_id, sum(total_wait_ms) AS wait_ms FROM ({WAIT_SUMMARY_SQL})
   WHERE hash_id IS NOT NULL GROUP BY capture_id, hash_id
 ), j AS (
-  SELECT d.*, CAST(coalesce(w.wait_ms, 0) AS BIGINT) AS wait_ms
+  SELECT d.*, CASE WHEN d.capture_id IN (SELECT capture_id FROM ({CLOCK_OFFSETS_SQL}))
+                   THEN CAST(coalesce(w.wait_ms, 0) AS BIGINT) END AS wait_ms
   FROM d LEFT JOIN w ON w.capture_id = d.capture_id AND w.hash_id = d.hash_id
 )
 SELECT capture_id, hash_id, executions, {round_sql('dur_us', '1000', 3)} AS total_duration_ms, wait_ms,

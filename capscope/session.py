@@ -54,21 +54,22 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for persisted job state.
 
     Reads ``spark.checkpoint.dir``.  When a local-mode session has none, a
-    fresh folder is made and recorded in the session, so that later calls
+    fresh folder becomes the context's checkpoint folder, so that later calls
     and ``DataFrame.checkpoint`` agree on it.  A cluster session without
     the setting is an error: a folder on the driver's disk is not visible
     to executors and would not survive the loss of a node.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="capscope-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="capscope-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

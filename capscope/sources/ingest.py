@@ -3,8 +3,8 @@
 Each table is checked against its declared schema, conformed to it, split
 into usable and quarantined rows, and written as Parquet partitioned by
 ``capture_id``.  The default write mode appends; ``mode='overwrite'``
-replaces only the partitions (captures) being written, so re-importing a
-capture is idempotent and leaves other captures untouched.
+replaces the imported captures, usable and quarantined rows alike, so
+re-importing a capture is idempotent and leaves other captures untouched.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capscope import schemas
-from capscope.sources.tables import conform, empty_table, table_path
+from capscope.sources.tables import conform, empty_table, read_stored, table_path
 
 QUARANTINE = "_quarantine"
 
@@ -72,7 +72,7 @@ def quarantine_reason(table: str) -> F.Column:
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     for path in (table_path(root, table), os.path.join(root.rstrip("/"), table)):
         try:
-            return spark.read.parquet(path)
+            return read_stored(spark, path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) \
                     or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -81,6 +81,27 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return None
 
 
+def empty_stale_captures(imported: DataFrame, written: DataFrame, path: str) -> None:
+    """Empty the stored partitions of imported captures that received no rows.
+
+    A dynamic overwrite replaces only partitions with new rows.  A capture
+    that now has, say, no quarantined rows would keep those of its last import.
+    """
+    spark = imported.sparkSession
+    try:
+        stored = read_stored(spark, path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return
+        raise
+    stale = (stored.select("capture_id").distinct().join(imported.select("capture_id").distinct(), "capture_id", "left_semi")
+             .join(written.select("capture_id").distinct(), "capture_id", "left_anti"))
+    partition = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for row in stale.toLocalIterator():
+        (stored.drop("capture_id").limit(0).write.mode("overwrite")
+         .parquet(f"{path}/{partition('capture_id', row.capture_id)}"))
+
+
 def ingest_table(spark: SparkSession, raw: DataFrame, table: str, target: str, mode: str = "append") -> DataFrame:
     """Check, conform, split and write one table; returns per-capture counts."""
     missing = check_schema(raw, table)
@@ -94,13 +115,15 @@ def ingest_table(spark: SparkSession, raw: DataFrame, table: str, target: str, m
             F.col("count").alias("rows_read"), F.col("count").alias("rows_kept"),
             F.lit(0).cast("long").alias("rows_quarantined"))
     marked = df.withColumn("_reason", quarantine_reason(table))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    (marked.where(F.col("_reason").isNull()).drop("_reason")
-     .write.mode(mode).options(**writer_opts).partitionBy("capture_id")
-     .parquet(f"{target.rstrip('/')}/{table}"))
-    (marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-     .write.mode(mode).options(**writer_opts).partitionBy("capture_id")
-     .parquet(f"{target.rstrip('/')}/{QUARANTINE}/{table}"))
+    halves = ((marked.where(F.col("_reason").isNull()).drop("_reason"), f"{target.rstrip('/')}/{table}"),
+              (marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
+               f"{target.rstrip('/')}/{QUARANTINE}/{table}"))
+    for rows, path in halves:
+        # A small capture is written by one task, a large one by several.
+        (rows.hint("rebalance", "capture_id").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("capture_id").parquet(path))
+        if mode == "overwrite":
+            empty_stale_captures(df, rows, path)
     bad = F.col("_reason").isNotNull()
     return marked.groupBy("capture_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -143,5 +166,5 @@ def replace_capture(spark: SparkSession, table: str, export: DataFrame, columns:
         raise ValueError(f"an export must hold exactly one capture, found {ids}")
     (export.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("capture_id").parquet(table))
-    stored = spark.read.parquet(table)
+    stored = read_stored(spark, table)
     return stored.select(*(columns or export.columns))

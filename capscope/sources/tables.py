@@ -46,6 +46,16 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[table])
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose ``capture_id`` is text, also as a partition
+    value: ``007`` must not come back as ``7``."""
+    found = spark.read.parquet(path)
+    if "capture_id" not in found.columns or found.schema["capture_id"].dataType == T.StringType():
+        return found
+    fields = [T.StructField(f.name, T.StringType()) if f.name == "capture_id" else f for f in found.schema.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, table: str, required: bool = True) -> DataFrame:
     """Scan one capture table under ``root`` with its declared schema.
 
@@ -55,7 +65,7 @@ def read_table(spark: SparkSession, root: str, table: str, required: bool = True
     schema = schemas.TABLES[table]
     for path in (table_path(root, table), os.path.join(root.rstrip("/"), table)):
         try:
-            df = spark.read.parquet(path)
+            df = read_stored(spark, path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) \
                     or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -94,6 +104,16 @@ def known_captures(*tables: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
+def all_captures(*tables: DataFrame, min_captures: int = 2) -> DataFrame:
+    """Every capture id found in ``tables``, as a one-column frame; fewer
+    than ``min_captures`` is an error.  Only the count reaches the driver."""
+    known = known_captures(*tables)
+    found = known.count()
+    if found < min_captures:
+        raise ValueError(f"need at least {min_captures} captures, found {found}")
+    return known
+
+
 def resolve_captures(spark: SparkSession, captures: str | Iterable[str] | None,
                      *tables: DataFrame, min_captures: int = 2) -> list[str]:
     """Validate a capture list against the data and return the valid ids.

@@ -73,12 +73,8 @@ def test_repeated_batches_found_without_a_window(spark, sf001):
     assert "Window [" not in text and "HashAggregate" in text
 
 
-def test_events_for_one_fingerprint_are_not_shuffled(spark, sf001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan_of(events.events_for_query(spark, sf001))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = [ln for ln in text.split("\n") if "Exchange hashpartitioning" in ln]
-    assert "EqualTo(hash_id" in text
-    assert not any("_bucket" in ln for ln in exchanges)
+def test_texts_take_no_part_in_matching_events(spark, sf001):
+    text = plan_of(events.events_for_query(spark, sf001))
+    bucketed = [ln for ln in text.split("\n") if "_bucket" in ln]
+    assert "EqualTo(hash_id" in text and bucketed
+    assert not any("text" in ln for ln in bucketed)

@@ -93,15 +93,12 @@ def test_top_readers_drops_textless_after_limit(spark):
     assert [(r.hash_id, r.total_reads) for r in rows] == [(2, 20)]
 
 
-def test_top_readers_same_with_or_without_broadcast(spark, sf001):
-    from oracle import rows_of_spark
+def test_top_readers_rank_without_texts(spark, sf001):
     from capscope.plans.common import load
     (batches,) = load(spark, sf001, "batches")
-    wide = W.top_readers(batches, 20)
-    narrow = W.top_readers(batches, 20, broadcast_bytes=0)
-    assert sorted(rows_of_spark(wide)) == sorted(rows_of_spark(narrow))
-    plan = wide._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    plan = W.top_readers(batches, 20)._jdf.queryExecution().optimizedPlan().toString()
+    ranked = plan[plan.index("Window ["):]
+    assert "text_data" not in ranked.split("Relation")[0]
 
 
 def test_sample_text_is_smallest_by_code_point(spark):
