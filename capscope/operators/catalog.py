@@ -2,17 +2,22 @@
 
 One inventory row per (object, column); objects without columns appear once
 with NULL column fields.  Searches are SQL ``LIKE`` patterns matched without
-regard to case; ``%`` and ``_`` typed in the search text stay wildcards.
+regard to case; ``%``, ``_`` and ``[a-c]`` typed in the search text stay live.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A character that never occurs in catalog names, so that a backslash in the
-# search text is matched literally rather than read as an escape.
-_NO_ESCAPE = "\u0001"
+from capscope.functions.columns import name_key
+from capscope.operators.fleet import capture_pairs
+
+# Names that hint at leftovers, need quoting, or end in a sign.
+NAMING_RULES = (("leftover", "temp[_]%"), ("character", "%[^a-z0-9_]%"), ("ending", "%[_ ]"))
 
 EXACT, ENDS_WITH, STARTS_WITH, CONTAINS = 0, 1, 2, 3
 
@@ -35,8 +40,28 @@ def fold_case(text: Column) -> Column:
     return F.translate(F.lower(text), "ς", "σ")
 
 
+def like_regex(pattern: str) -> str:
+    """A regular expression for a LIKE pattern over folded names: ``%`` any run
+    of characters, ``_`` any one, ``[a-c]`` one of those and ``[^a-c]`` one of
+    the others.  An unclosed bracket stands for itself."""
+    folded, out, at = pattern.lower().replace("ς", "σ"), [], 0
+    quote = lambda c: c if c.isalnum() else f"\\x{{{ord(c):x}}}"
+    while at < len(folded):
+        char, end = folded[at], folded.find("]", at + 2)
+        if char == "[" and end > 0:
+            body = folded[at + 1:end]
+            negated = body.startswith("^") and len(body) > 1
+            spans = re.findall(r"(?s).-.|.", body[negated:])
+            out.append(f"[{'^' * negated}{''.join('-'.join(map(quote, s[::2])) if len(s) == 3 else quote(s) for s in spans)}]")
+            at = end
+        else:
+            out.append({"%": ".*", "_": "."}.get(char) or quote(char))
+        at += 1
+    return f"(?s)\\A{''.join(out)}\\z"
+
+
 def _matches(c: Column, text: str, wildcard: int) -> Column:
-    return F.like(fold_case(c), fold_case(F.lit(search_pattern(text, wildcard))), F.lit(_NO_ESCAPE))
+    return fold_case(c).rlike(like_regex(search_pattern(text, wildcard)))
 
 
 def _shipped(df: DataFrame, shipped: bool | None) -> DataFrame:
@@ -74,3 +99,44 @@ def find_related(catalog: DataFrame, text: str, wildcard: int = CONTAINS, shippe
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def naming_violations(catalog: DataFrame, rules: Sequence[tuple[str, str]] = NAMING_RULES) -> DataFrame:
+    """User objects and columns whose names match a forbidden pattern, one row
+    per name and rule; ``column_name`` is NULL for an object's own name."""
+    own = catalog.where(~F.col("shipped"))
+    kind = ["capture_id", "schema_name", "object_name", "type_desc"]
+    names = (own.select(*kind, F.lit(None).cast("string").alias("column_name"), F.col("object_name").alias("name"))
+             .unionByName(own.select(*kind, "column_name", F.col("column_name").alias("name"))))
+    broken = F.array_compact(F.array(*(F.when(fold_case(F.col("name")).rlike(like_regex(p)), F.lit(r)) for r, p in rules)))
+    return names.where("name is not null").select(*kind, "column_name", F.explode(broken).alias("rule")).distinct()
+
+
+def schema_changes(catalog: DataFrame, batches: DataFrame, properties: DataFrame) -> DataFrame:
+    """Objects and columns added, removed or retyped between consecutive
+    captures of a server.
+
+    Names match ignoring case and trailing spaces.  Every capture's names are
+    tagged with the pairs it belongs to, and one aggregate per pair and name
+    compares both sides.  Columns count only where both captures have the object.
+    """
+    held = catalog.select("capture_id").where("capture_id is not null").distinct()
+    pairs = capture_pairs(batches.join(held, "capture_id", "left_semi"), properties.join(held, "capture_id", "left_semi"))
+    pairs = pairs.select("baseline_capture", "current_capture")
+    sides = pairs.select("*", F.col("baseline_capture").alias("capture_id"), F.lit(False).alias("is_current")).unionByName(
+        pairs.select("*", F.col("current_capture").alias("capture_id"), F.lit(True).alias("is_current")))
+    named = catalog.select("capture_id", name_key("schema_name").alias("schema_name"), name_key("object_name").alias("object_name"),
+                           name_key("column_name").alias("column_name"), "type_desc", "type_name")
+    objects = named.select("capture_id", "schema_name", "object_name", F.lit(None).cast("string").alias("column_name"), F.col("type_desc").alias("type"))
+    columns = named.where("column_name is not null").select("capture_id", "schema_name", "object_name", "column_name", F.col("type_name").alias("type"))
+    pair, name = ["baseline_capture", "current_capture"], ["schema_name", "object_name", "column_name"]
+    side = lambda current: F.col("is_current") == F.lit(current)
+    compared = objects.unionByName(columns).join(sides, "capture_id").groupBy(*pair, *name).agg(
+        F.bool_or(side(False)).alias("before"), F.bool_or(side(True)).alias("after"),
+        F.max(F.when(side(False), F.col("type"))).alias("old_type"), F.max(F.when(side(True), F.col("type"))).alias("new_type"))
+    kept = (compared.where("column_name is null and before and after")
+            .select(*(F.col(c).alias(f"of_{c}") for c in [*pair, *name[:2]])))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in [*pair, *name[:2]]]
+    change = F.when(~F.col("before"), "added").when(~F.col("after"), "removed").when(~F.col("old_type").eqNullSafe(F.col("new_type")), "retyped")
+    found = compared.where("column_name is null").unionByName(compared.where("column_name is not null").join(kept, same, "left_semi"))
+    return found.withColumn("change", change).where("change is not null").select(*pair, *name, "change", "old_type", "new_type")

@@ -241,3 +241,14 @@ UNION ALL
 SELECT 'column', capture_id, schema_name, object_name, type_desc, column_name, type_name
 FROM catalog_columns WHERE column_name IS NOT NULL AND column_name ILIKE '%{OBJECT_SEARCH}%'
 """
+
+
+def naming_violations(spark: SparkSession, root: str) -> DataFrame:
+    """User objects and columns whose names break a naming rule."""
+    (catalog,) = load(spark, root, "catalog_columns")
+    return K.naming_violations(catalog)
+
+
+def schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the catalog between consecutive captures of a server."""
+    return K.schema_changes(*load(spark, root, "catalog_columns", "batches", "server_properties"))

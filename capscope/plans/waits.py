@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capscope.operators import blocking as B
 from capscope.operators import waits as Q
 from capscope.plans.common import CLOCK_OFFSETS_SQL, FIRST_PAIR_SQL, first_pair, load, offsets_of, round_sql
 
@@ -155,3 +156,9 @@ FROM (
   GROUP BY ALL
 ) GROUP BY capture_id, minute, wait_type
 """
+
+
+def head_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions at the head of each sampled blocking chain."""
+    samples, batches, properties = load(spark, root, "blocking_samples", "batches", "server_properties")
+    return B.head_blockers(samples, batches, offsets_of(properties))

@@ -64,6 +64,10 @@ CATALOG_COLUMNS = _schema(
     ("object_name", S), ("type_desc", S), ("shipped", B), ("column_id", I),
     ("column_name", S), ("user_type_id", I), ("system_type_id", I), ("type_name", S))
 
+BLOCKING_SAMPLES = _schema(
+    ("sample_seq", L), ("capture_id", S), ("runtime", TS), ("session_id", I), ("blocking_session_id", I),
+    ("wait_type", S), ("wait_duration_ms", L), ("wait_resource", S))
+
 TABLES: dict[str, T.StructType] = {
     "batches": BATCHES,
     "requests": REQUESTS,
@@ -77,6 +81,7 @@ TABLES: dict[str, T.StructType] = {
     "replica_states": REPLICA_STATES,
     "memory_log_lines": MEMORY_LOG_LINES,
     "catalog_columns": CATALOG_COLUMNS,
+    "blocking_samples": BLOCKING_SAMPLES,
 }
 
 # Tables whose extra columns are kept as stored rather than dropped.
@@ -85,7 +90,5 @@ OPEN_TABLES = frozenset({"capture_databases"})
 # Shared lookups carry no capture_id.
 LOOKUPS = frozenset({"event_names", "subclass_names"})
 
-# Columns that must never be NULL for a row to be usable, per table.
-REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
-    name: ("capture_id",) for name in TABLES if name not in LOOKUPS
-}
+# The tables of a capture's export.  Blocking samples are recorded on demand and apart from it.
+EXPORTED = tuple(name for name in TABLES if name not in LOOKUPS and name != "blocking_samples")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -75,3 +75,17 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return os.path.join(work_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return it re-read from there.
+
+    This cuts the lineage: what follows neither repeats the work nor depends
+    on the executors that did it.  The folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -140,7 +140,7 @@ def ingest_captures(spark: SparkSession, source: str, target: str, mode: str = "
     (table, capture_id) with rows read, kept and quarantined.  The tables
     are independent, so up to ``parallel`` of them are written at once.
     """
-    names = tables or tuple(t for t in schemas.TABLES if t not in schemas.LOOKUPS)
+    names = tables or schemas.EXPORTED
 
     def one(table: str) -> DataFrame:
         raw = read_raw(spark, source, table)
