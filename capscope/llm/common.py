@@ -4,24 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capscope.session import fresh_folder
+from capscope.session import store
+
+__all__ = ["read", "store"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The Parquet table ``<root>/<table>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-
-
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and return it re-read from there.
-
-    This cuts the lineage: what follows neither repeats the work nor depends on the
-    executors that did it.  The folder goes when the application ends.
-    """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, purpose)
-    df.write.parquet(folder)
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
