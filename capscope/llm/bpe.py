@@ -1,7 +1,7 @@
 """Byte-level BPE: whole texts to token ids and back.
 
 A text is split by the vocabulary's pattern, and every distinct word is encoded once per
-worker: its bytes are folded by merging the adjacent pair of lowest rank, leftmost first,
+task: its bytes are folded by merging the adjacent pair of lowest rank, leftmost first,
 until no pair has a rank.  Repeated words are looked up.  Decoding joins the binary pieces
 of the ids.  Ids travel packed as little-endian unsigned 32-bit integers, four bytes each.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -24,8 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words of more bytes are folded with a heap, in n log n steps.
 SHORT_WORD = 48
-#: Distinct words that a worker remembers; it then starts afresh, with the same results.
-REMEMBERED_WORDS = 800_000
+#: Distinct words that a task remembers; it then starts afresh, with the same results.
+REMEMBERED_WORDS = 500_000
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -119,17 +120,6 @@ class Codec:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
 
 
-_shared: dict = {}
-
-
-def codec_of(ranks, pattern: str) -> Codec:
-    """One codec per worker process for a broadcast rank table."""
-    key = (ranks.id if hasattr(ranks, "id") else id(ranks), pattern)
-    if key not in _shared:
-        _shared[key] = Codec(ranks.value, pattern)
-    return _shared[key]
-
-
 @lru_cache(maxsize=4)
 def _broadcast(context, path: str | None):
     return context.broadcast(load_ranks(path))
@@ -146,9 +136,10 @@ def encode(spark: SparkSession, text: Column, rank_file: str | None = None,
     ranks = shared_ranks(spark, rank_file)
 
     @F.arrow_udf("binary")
-    def packed_ids(texts: pa.Array) -> pa.Array:
-        codec = codec_of(ranks, pattern)
-        return pa.array([codec.encode(t.as_py()) for t in texts], pa.binary())
+    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(ranks.value, pattern)
+        for texts in batches:
+            yield pa.array([codec.encode(t.as_py()) for t in texts], pa.binary())
 
     return packed_ids(text)
 
@@ -159,9 +150,10 @@ def decode(spark: SparkSession, ids: Column, rank_file: str | None = None,
     ranks = shared_ranks(spark, rank_file)
 
     @F.arrow_udf("binary")
-    def text_bytes(packed: pa.Array) -> pa.Array:
-        codec = codec_of(ranks, pattern)
-        return pa.array([codec.decode(p.as_py()) for p in packed], pa.binary())
+    def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(ranks.value, pattern)
+        for packed in batches:
+            yield pa.array([codec.decode(p.as_py()) for p in packed], pa.binary())
 
     return text_bytes(ids)
 
@@ -172,8 +164,17 @@ def round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     Every row of ``docs`` gives one row, repeated ones too; only ``doc_id`` and ``text`` are
     read.  An intact text has the digest of its own UTF-8 bytes in ``decoded_sha256``.
     """
-    spark = docs.sparkSession
-    ids = docs.select("doc_id", encode(spark, F.col("text"), rank_file).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(spark, F.col("ids"), rank_file).alias("decoded"))
+    ranks = shared_ranks(docs.sparkSession, rank_file)
+
+    # Both ways in one function, so that a task needs one Python worker.
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(ranks.value)
+        for texts in batches:
+            ids = [codec.encode(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())],
+                                             names=["ids", "decoded"])
+
+    both = docs.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*")
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

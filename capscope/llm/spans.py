@@ -7,12 +7,14 @@ border goes to one part by a stated rule.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capscope.llm.bpe import SPLIT_PATTERN, Codec, codec_of, shared_ranks
+from capscope.llm.bpe import SPLIT_PATTERN, Codec, shared_ranks
 
 #: The byte of a token, from its first and last one, whose part receives it.
 RULES = {"first": lambda first, last: first, "last": lambda first, last: last, "larger": lambda first, last: (first + last) // 2}
@@ -36,11 +38,12 @@ def part_tokens(spark: SparkSession, parts: Column, rule: str = "larger", rank_f
     ranks = shared_ranks(spark, rank_file)
 
     @F.arrow_udf("array<long>")
-    def count(documents: pa.Array) -> pa.Array:
-        codec = codec_of(ranks, SPLIT_PATTERN)
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(ranks.value, SPLIT_PATTERN)
         lengths = np.array([len(p) for p in codec.pieces], dtype=np.int64)
-        return pa.array([None if (d := x.as_py()) is None else tokens_by_part(codec, lengths, d, rule) for x in documents],
-                        pa.list_(pa.int64()))
+        for documents in batches:
+            yield pa.array([None if (d := x.as_py()) is None else tokens_by_part(codec, lengths, d, rule) for x in documents],
+                           pa.list_(pa.int64()))
 
     return count(parts)
 

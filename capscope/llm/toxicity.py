@@ -43,7 +43,9 @@ STEM_LENGTHS = (4, 5)
 THREAT_WEIGHT = 4.0
 MAX_WEIGHT = 8.0
 #: Plain words that a worker remembers to skip; it then starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
+#: Terms that a task counts before it passes its counts on.
+COUNTED_TERMS = 200_000
 
 
 @dataclass(frozen=True)
@@ -171,19 +173,26 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_000, max_terms: int
     sketch = F.arrow_udf(lambda texts: pa.array([_sketch(t.as_py()) for t in texts], pa.int64()), "long")
     # The broadcast side has at most `sample` rows of two numbers.
     rows = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                 .select("toxic", "text", sketch("text").alias("sketch")).dropDuplicates(["sketch", "toxic"]), "labelled")
+                 .select("toxic", "text", sketch("text").alias("sketch"))
+                 .groupBy("sketch", "toxic").agg(F.min("text").alias("text")), "labelled")
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
+
+        def counted() -> pa.RecordBatch:
+            terms = list(counts[1] | counts[0])
+            found = pa.record_batch([terms, [counts[1][t] for t in terms], [counts[0][t] for t in terms]],
+                                    schema=pa.schema([("term", pa.string()), ("bad", pa.int64()), ("good", pa.int64())]))
+            counts[0].clear(), counts[1].clear()
+            return found
+
         for batch in batches:
-            for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = set(TOKEN.findall((text or "").lower())) - CLAUSE_END
-                counts[int(toxic > 0)].update({t for w in words for t in terms_of(w)})
-        terms = list(counts[1] | counts[0])
-        for at in range(0, len(terms), 50_000):
-            part = terms[at:at + 50_000]
-            yield pa.record_batch([part, [counts[1][t] for t in part], [counts[0][t] for t in part]],
-                                  schema=pa.schema([("term", pa.string()), ("bad", pa.int64()), ("good", pa.int64())]))
+            for toxic, text in zip(*batch.columns, strict=True):
+                words = set(TOKEN.findall((text.as_py() or "").lower())) - CLAUSE_END
+                counts[int(toxic.as_py() > 0)].update({t for w in words for t in terms_of(w)})
+                if len(counts[0]) + len(counts[1]) > COUNTED_TERMS:
+                    yield counted()
+        yield counted()
 
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
     bad, good = sizes.get(True, 0), sizes.get(False, 0)

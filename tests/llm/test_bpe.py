@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from capscope.llm import bpe
 
@@ -40,5 +41,10 @@ def test_both_folds_agree():
         assert bpe.fold_merges(word, ranks) == (bpe._fold_long(word, ranks) if word not in ranks else [word])
 
 
+def test_columns_encode_and_decode(spark):
+    docs = spark.createDataFrame([("tide and time",), (None,)], "text string").withColumn("ids", bpe.encode(spark, F.col("text")))
+    assert [bytes(r[0]) for r in docs.select(bpe.decode(spark, F.col("ids"))).collect()] == [b"tide and time", b""]
+
+
 def test_no_rows(spark):
     assert bpe.round_trip(spark.createDataFrame([], "doc_id long, text string")).collect() == []
