@@ -9,11 +9,11 @@ to the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import name_key
-from capscope.operators.waits import capture_wait_totals
+from capscope.functions.columns import name_key, truncated_mean
+from capscope.operators.waits import attribute_waits, capture_wait_totals, known_offsets, wait_summary
 from capscope.operators.workload import _mean_delta_ms
 from capscope.sources.tables import known_captures
 
@@ -116,6 +116,50 @@ def wait_regressions_fleet(requests: DataFrame, properties: DataFrame, batches:
         F.col("c_total_wait_ms").alias("current_ms"), F.col("b_total_wait_ms").alias("baseline_ms"))
 
 
+def explain_regressions(batches: DataFrame, requests: DataFrame, properties: DataFrame,
+                        offsets: DataFrame) -> DataFrame:
+    """Per consecutive capture pair, every fingerprint whose mean duration
+    grew, with what changed alongside: cpu, reads, executions and the wait
+    type whose attributed time grew most (ties to the smaller name).
+
+    ``offsets`` is ``(capture_id, offset_hours)``.  The wait is NULL when none
+    grew, or when the pair has a capture without an offset: its waits are
+    unknown, and a comparison with nothing would blame the other side.
+    """
+    b = batches.where(F.col("hash_id").isNotNull())
+    pairs = capture_pairs(batches, properties)
+    pair_cols = ["baseline_capture", "current_capture"]
+    totals = b.groupBy("capture_id", "hash_id").agg(
+        *(f(m).alias(f"{m}_{tag}") for m in ("duration_us", "cpu", "reads") for tag, f in (("sum", F.sum), ("n", F.count))),
+        F.count(F.lit(1)).alias("executions"))
+    c_total, b_total = (F.col(f"{x}_duration_us_sum").cast("decimal(38,0)") * F.col(f"{y}_duration_us_n")
+                        for x, y in ("cb", "bc"))
+    slower = _pair_sides(pairs, totals, ["hash_id"], "inner").where(c_total > b_total)
+
+    known = known_offsets(batches.sparkSession, offsets)
+    comparable = pairs
+    for side in pair_cols:
+        comparable = comparable.join(known.select(F.col("capture_id").alias(side)), side, "left_semi")
+    waits = wait_summary(attribute_waits(b, requests, offsets))
+    growth = F.coalesce("c_total_wait_ms", F.lit(0)) - F.coalesce("b_total_wait_ms", F.lit(0))
+    top = (_pair_sides(comparable, waits, ["hash_id", "wait_type"], "full")
+           .withColumn("growth", growth).where(F.col("growth") > 0)
+           .groupBy(*pair_cols, "hash_id")
+           .agg(F.min(F.struct((-F.col("growth")).alias("shrinkage"), "wait_type")).alias("top")))
+
+    def mean_delta(measure: str) -> Column:
+        now, before = (truncated_mean(f"{x}_{measure}_sum", f"{x}_{measure}_n") for x in "cb")
+        return (now - before).alias(f"{measure}_delta")
+
+    return slower.join(top, [*pair_cols, "hash_id"], "left").select(
+        *pair_cols, "hash_id",
+        _mean_delta_ms("c_duration_us_sum", "c_duration_us_n", "b_duration_us_sum", "b_duration_us_n")
+        .cast("decimal(18,2)").alias("duration_delta_ms"),
+        mean_delta("cpu"), mean_delta("reads"),
+        (F.col("c_executions") - F.col("b_executions")).alias("executions_delta"),
+        F.col("top.wait_type").alias("top_wait"), (-F.col("top.shrinkage")).alias("wait_delta_ms"))
+
+
 def database_option_changes(databases: DataFrame, properties: DataFrame, batches: DataFrame) -> DataFrame:
     """Per consecutive capture pair of a server: the database options whose
     value changed, with both values.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capscope.operators import fleet as Q
-from capscope.plans.common import CAPTURE_PAIRS_SQL, SERVER_NAMES_SQL, load, round_sql
+from capscope.plans.common import (
+    CAPTURE_PAIRS_SQL, CLOCK_OFFSETS_SQL, SERVER_NAMES_SQL, load, offsets_of, round_sql)
 from capscope.plans.drift import DATABASE_OPTION_ROWS_SQL
-from capscope.plans.waits import CAPTURE_WAIT_PROFILE_SQL
+from capscope.plans.waits import CAPTURE_WAIT_PROFILE_SQL, WAIT_SUMMARY_SQL
 
 TOP_REGRESSED_K = 10
 
@@ -60,6 +61,46 @@ FROM r WHERE rank <= {TOP_REGRESSED_K}
 """
 
 
+def explain_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Queries that got slower between captures of a server, and what changed with them."""
+    batches, requests, properties = load(spark, root, "batches", "requests", "server_properties")
+    return Q.explain_regressions(batches, requests, properties, offsets_of(properties))
+
+
+EXPLAIN_REGRESSIONS_SQL = f"""
+WITH pairs AS ({CAPTURE_PAIRS_SQL}),
+m AS (
+  SELECT capture_id, hash_id, sum(duration_us) AS ds, count(duration_us) AS dn, count(*) AS ex,
+         CAST(sum(cpu) AS BIGINT) // nullif(count(cpu), 0) AS cpu,
+         CAST(sum(reads) AS BIGINT) // nullif(count(reads), 0) AS reads
+  FROM batches WHERE hash_id IS NOT NULL GROUP BY capture_id, hash_id
+),
+slower AS (
+  SELECT p.baseline_capture, p.current_capture, c.hash_id,
+         CAST({round_sql('c.ds * b.dn - b.ds * c.dn', '1000 * c.dn * b.dn', 2)} AS DECIMAL(18,2)) AS duration_delta_ms,
+         c.cpu - b.cpu AS cpu_delta, c.reads - b.reads AS reads_delta, c.ex - b.ex AS executions_delta
+  FROM pairs p JOIN m b ON b.capture_id = p.baseline_capture
+  JOIN m c ON c.capture_id = p.current_capture AND c.hash_id = b.hash_id
+  WHERE c.ds * b.dn > b.ds * c.dn
+),
+w AS ({WAIT_SUMMARY_SQL}),
+sides AS (
+  SELECT p.baseline_capture, p.current_capture, w.hash_id, w.wait_type,
+         CAST(sum(CASE WHEN w.capture_id = p.current_capture THEN total_wait_ms ELSE -total_wait_ms END) AS BIGINT) AS growth
+  FROM pairs p JOIN w ON w.capture_id IN (p.baseline_capture, p.current_capture)
+  WHERE p.baseline_capture IN (SELECT capture_id FROM ({CLOCK_OFFSETS_SQL}))
+    AND p.current_capture IN (SELECT capture_id FROM ({CLOCK_OFFSETS_SQL}))
+  GROUP BY ALL
+),
+top AS (
+  SELECT * FROM sides WHERE growth > 0
+  QUALIFY row_number() OVER (PARTITION BY baseline_capture, current_capture, hash_id ORDER BY growth DESC, wait_type) = 1
+)
+SELECT s.*, top.wait_type AS top_wait, top.growth AS wait_delta_ms
+FROM slower s LEFT JOIN top USING (baseline_capture, current_capture, hash_id)
+"""
+
+
 def wait_regressions_fleet(spark: SparkSession, root: str) -> DataFrame:
     requests, properties, batches = load(spark, root, "requests", "server_properties", "batches")
     return Q.wait_regressions_fleet(requests, properties, batches)

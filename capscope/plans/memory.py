@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from capscope.operators import memory as M
 from capscope.operators.memory import COMPLETION_PREFIX, DEFAULT_MARKER, DASHES
 from capscope.plans.common import load
-from capscope.session import fresh_folder
+from capscope.session import configure, fresh_folder
+from capscope.sources.logs import read_memory_logs
 
 
 def memory_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +64,18 @@ def import_memory_status(spark: SparkSession, root: str, target: str | None = No
     return _stored_counts(spark, paths)
 
 
+def import_log_files(spark: SparkSession, paths: str | list[str], target: str, encoding: str = "UTF-8",
+                     mode: str = "append") -> DataFrame:
+    """Import raw memory-status log files into the reading tables under
+    ``target``; returns every reading stored there, earlier imports included.
+
+    The files lie in folders named ``capture_id=<id>``.
+    """
+    configure(spark)
+    M.append_readings(M.memory_counters(read_memory_logs(spark, paths, encoding)), target, mode)
+    return M.read_readings(spark, target)
+
+
 def write_memory_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the family tables in two appends: the first capture creates
     each table, the remaining captures are appended to it.  Returns per

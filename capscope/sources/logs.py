@@ -43,7 +43,8 @@ def _layout(df: DataFrame, path: str) -> DataFrame:
 def _read_utf8(spark: SparkSession, paths: str | list[str], pattern: str | None) -> DataFrame:
     raw = _reader(spark, "text", pattern).option("lineSep", "\n").load(paths)
     rows = raw.select(
-        F.col("_metadata.file_path").alias("path"),
+        # The file path is a URI: a space in it reads %20, and a plus sign stands for itself.
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         F.regexp_replace("value", "\r$", "").alias("line"))
