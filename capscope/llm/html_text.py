@@ -28,24 +28,35 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Tags that hold blocks, and those never closed.
 CONTAINERS = frozenset("article aside blockquote body center details dialog div fieldset figure footer form header "
                        "button html main menu nav ol section select svg table tbody td template tr ul".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form dialog menu fieldset button select svg template".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside dialog menu fieldset button select svg template".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|captcha|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|"
     r"login|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|"
     r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget|alert|reactions?|respond)(?:$|[\s\d_-])", re.I)
 PAGE_HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s\d_-])", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+#: Parts of a class name that say what a wrapper has or lacks, not what it is: has-sidebar, no-comments.
+STATE_NAMES = re.compile(r"(?:^|[_-])(?:has|have|no|not|non|with|without|hides?|shows?|supports?|enabled?|disabled?)[_-]", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NAMING = frozenset(("class", "id", "role", "aria-label"))
 #: Log-odds of content by what surrounds a block.
 IN_BOILERPLATE, IN_ARTICLE, IN_MAIN, ELSEWHERE = -12.0, 4.0, 2.0, -1.0
+#: An article within something that is named like boilerplate: only long text without links is content.
+IN_DOUBT = -3.0
 NEXT_TO, SAME_CONTAINER = 1.0, 0.5
+#: A wrapper with most of a page's text is no boilerplate if so many times less text stands outside of any.
+OUTWEIGHS = 10
 
 
 @dataclass
 class Container:
     tag: str
     number: int
-    score: float
+    outer: Container | None = None
+    #: Boilerplate for certain, by its tag or because it is hidden; or only by its name.
+    certain: bool = False
+    named: bool = False
+    header: bool = False
+    score: float = ELSEWHERE
 
 
 @dataclass
@@ -60,24 +71,67 @@ class Block:
 
 
 @lru_cache(maxsize=8192)
-def _named(attributes: str) -> tuple[bool, bool]:
-    """Whether a tag's attributes name boilerplate (or hide it), and whether they name a header."""
-    names = " ".join(re.sub(r"([a-z])([A-Z])", r"\1-\2", a or b or c) for a, b, c in NAMES.findall(attributes))
-    return bool(BOILERPLATE_NAMES.search(names) or HIDDEN.search(attributes)), bool(PAGE_HEADER_NAMES.search(names))
+def _named(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether a tag's attributes hide it, name boilerplate, and name a header."""
+    hidden, names = False, []
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in NAMING:
+            names += re.sub(r"([a-z])([A-Z])", r"\1-\2", value).split()
+        hidden |= (name == "hidden" and value.lower() != "false" or name == "aria-hidden" and value.lower() == "true"
+                   or name == "style" and re.search(r"display\s*:\s*none", value, re.I) is not None)
+    names = [n for n in names if not STATE_NAMES.search(n)]
+    return hidden, any(map(BOILERPLATE_NAMES.search, names)), any(map(PAGE_HEADER_NAMES.search, names))
 
 
-def _inside(tag: str, attributes: str, outer: Container) -> float:
-    """Score of a new container.  What is in boilerplate stays so; an article's own header belongs to it."""
-    boilerplate, header = _named(attributes) if attributes and tag not in ("html", "body") else (False, False)
-    header = (header or tag == "header") and outer.score < IN_ARTICLE and tag != "article"
-    if outer.score == IN_BOILERPLATE or tag in BOILERPLATE_TAGS or boilerplate or header:
-        return IN_BOILERPLATE
-    return {"article": IN_ARTICLE, "main": max(outer.score, IN_MAIN)}.get(tag, outer.score)
+def _inside(tag: str, attributes: str, number: int, outer: Container) -> Container:
+    """A new container with what its tag and names say of it."""
+    hidden, named, header = _named(attributes) if attributes and tag not in ("html", "body") else (False, False, False)
+    return Container(tag, number, outer, hidden or tag in BOILERPLATE_TAGS, named or tag == "form",
+                     (header or tag == "header") and tag != "article")
+
+
+def _rate(containers: list[Container], sizes: list[int]) -> None:
+    """Score all containers, outer ones first, from ``sizes``: the characters without links directly in each.
+
+    What is in boilerplate stays so; an article's own header belongs to it.  Names can mislead:
+    a wrapper with nearly all text is read as if it had none, and a nested main text or article
+    is left to the cut.
+    """
+    whole, apart, owner, in_article = list(sizes), {}, [None] * len(containers), [False] * len(containers)
+    for c in containers:
+        if c.outer:
+            owner[c.number], in_article[c.number] = owner[c.outer.number], in_article[c.outer.number]
+        c.named |= c.header and not in_article[c.number]
+        if c.named or c.certain:
+            owner[c.number] = c.number
+        in_article[c.number] |= c.tag == "article"
+        apart[owner[c.number]] = apart.get(owner[c.number], 0) + sizes[c.number]
+    for c in reversed(containers[1:]):
+        whole[c.outer.number] += whole[c.number]
+    outside = apart.get(None, 0)
+    # Containers with more than half of the text lie in each other, so this goes from the outermost inwards.
+    for c in containers:
+        if 2 * whole[c.number] > whole[0] and (c.named or c.certain):
+            if c.certain or outside * OUTWEIGHS > whole[c.number]:
+                break
+            c.named = False
+            outside += apart[c.number]
+    certain = [False] * len(containers)
+    for c in containers[1:]:
+        certain[c.number] = c.certain or certain[c.outer.number]
+        if certain[c.number] or c.named:
+            c.score = IN_BOILERPLATE
+        elif c.outer.score in (IN_BOILERPLATE, IN_DOUBT):
+            c.score = {"main": IN_MAIN, "article": IN_DOUBT}.get(c.tag, c.outer.score)
+        else:
+            c.score = {"article": IN_ARTICLE, "main": max(c.outer.score, IN_MAIN)}.get(c.tag, c.outer.score)
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order, each with its container."""
-    stack, containers, blocks = [Container("", 0, ELSEWHERE)], 1, []
+def blocks_of(page: str) -> list[tuple[Block, str]]:
+    """The blocks of a page that have text, in order, each with its container, and their texts."""
+    containers, blocks = [Container("", 0)], []
+    stack = containers[:]
     block, links, at = Block(stack[0], ""), 0, 0
 
     def close(tag: str) -> None:
@@ -104,18 +158,25 @@ def blocks_of(page: str) -> list[Block]:
         links = 0
         if tag in CONTAINERS:
             if not found[2]:
-                stack.append(Container(tag, containers, _inside(tag, found[4], stack[-1])))
-                containers += 1
+                stack.append(_inside(tag, found[4], len(containers), stack[-1]))
+                containers.append(stack[-1])
             elif any(c.tag == tag for c in stack):
                 while stack.pop().tag != tag:
                     pass
         close("" if found[2] else tag)
-        if tag not in CONTAINERS and not found[2] and found[4] and _named(found[4])[0]:
-            block.container = Container(tag, stack[-1].number, IN_BOILERPLATE)
+        if tag not in CONTAINERS and not found[2] and found[4] and any(_named(found[4])[:2]):
+            block.container = Container(tag, stack[-1].number, score=IN_BOILERPLATE)
     if at < len(page):
         block.parts.append(page[at:])
     close("")
-    return blocks
+    kept, sizes = [], [0] * len(containers)
+    for block in blocks:
+        if text := block.text():
+            kept.append((block, text))
+            if block.container is containers[block.container.number]:
+                sizes[block.container.number] += max(0, len(text) - block.linked)
+    _rate(containers, sizes)
+    return kept
 
 
 def content_score(block: Block, text: str) -> float:
@@ -180,7 +241,7 @@ def minimum_cut(scores: list[float], ties: dict[tuple[int, int], float]) -> list
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by blank lines; NULL and pages without any give an empty text."""
-    kept = [(b, t) for b in blocks_of(page or "") if (t := b.text())]
+    kept = blocks_of(page or "")
     scores, ties, groups = [content_score(b, t) for b, t in kept], {}, {}
     for i, (b, _) in enumerate(kept):
         if i:

@@ -4,6 +4,7 @@ import itertools
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from capscope.llm import html_text
@@ -37,6 +38,25 @@ def test_pages_without_an_article_element():
     assert main_text(page) == f"{(words * 3).strip()}\n\nYes.\n\n{(words * 4).strip()}"
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="overflow-hidden"', 'div class="has-sidebar"', 'div class="layout no-comments"', "form action=/", 'div class="widget"',
+    'div data-state="hidden"', 'div id=page-header'])
+@pytest.mark.parametrize("inner", ["main", "article", "div"])
+def test_articles_in_wrappers_that_look_like_boilerplate(wrapper, inner):
+    # A made-up story between a menu and comments.
+    story = ["The sea rises twice a day, and sailors know the hours by heart. " * 3, "So it falls, too, and leaves the boats on the sand. " * 4]
+    page = (f"<body><{wrapper}><nav><a href=/>Home</a></nav><{inner}>{''.join(f'<p>{p}</p>' for p in story)}</{inner}>"
+            f"<div class=comments><p>{'I have never seen the sea myself, but I liked this. ' * 20}</p></div></{wrapper.split()[0]}></body>")
+    assert main_text(page) == "\n\n".join(p.strip() for p in story)
+
+
+def test_long_comments_and_hidden_parts_stay_out():
+    talk = "I have never seen the sea myself, but I liked this. " * 40
+    story = "The sea rises twice a day, and sailors know the hours by heart. " * 5
+    for outside in ("div class=comments", "div hidden", "div style='display: none'", "aside"):
+        assert main_text(f"<div><p>{story}</p></div><{outside}><p>{talk}</p></{outside.split()[0]}>") == story.strip()
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html></html>") == main_text("<!-- open") == ""
     assert main_text("<article><p>a < b") == "a < b"
