@@ -1,7 +1,8 @@
 """Find texts that are a known licence, by the digest of their canonical form.
 
-Two copies of a licence differ in case, punctuation, line breaks, copyright lines and spelling.
-The canonical form has none of these, so whole texts are compared by one hash join.
+Two copies of a licence differ in case, punctuation, line breaks, title, copyright lines, the
+holder's name and spelling.  The canonical form has none of these, so whole texts are compared
+by one hash join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPYRIGHT_LINE = re.compile(
-    r"^[^\w\n]*?(?:copyright\b[^\n]*\d{4}|copyright *(?:\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$", re.I | re.M)
+    r"^[^\w\n]*?(?:copyright\b[^\n]*(?:\d{4}|[\[<{]y)|copyright *(?:\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$", re.I | re.M)
 WORD = re.compile(r"[^\W_]+")
 #: Words that licence texts use for each other.
 SPELLINGS = {
@@ -24,8 +25,40 @@ SPELLINGS = {
     "whilst": "while", "analogue": "analog", "acknowledgement": "acknowledgment", "https": "http",
 }
 
-#: Licence texts and usual one-line notices, by SPDX identifier.
-KNOWN = {
+#: Canonical forms of more characters are whole texts, not notices; only they lose what ``VARIABLE`` lists.
+NOTICE = 300
+_KIND = r"(?:new|modified|revised|simplified|original|or|\d clause)"
+#: What copies of one text do not share, in canonical words, and what stands for it.
+VARIABLE = [(re.compile(pattern), kept) for pattern, kept in (
+    (r"^(?:(?:the|license) )*(?:(?:mit|isc|expat|x11|zlib(?: libpng)?|(?:%s )*bsd(?: %s)*) license (?:(?:mit|isc|expat|x11|zlib|bsd|%s) )*"
+     r"|apache license version 2 0 january 2004 (?:http www apache org licenses )?|mozilla public license version \d \d "
+     r"|gnu (?:lesser |library |affero )?general public license version \d(?: \d)? (?:\d+ )?[a-z]+ \d{4} )" % (_KIND, _KIND, _KIND), ""),
+    (r"^copyright (?:\w+ ){1,12}?(?=permission (?:is hereby|to use)|redistribution and use)", ""),
+    (r"modify and or distribute", "modify and distribute"),
+    (r"as is and (?:\w+ ){1,20}?disclaims? all", "as is and the holder disclaims all"),
+    (r"\b(?:\d|[a-do]|i{1,3}) (?=redistributions (?:of source|in binary)|neither the name)", ""),
+    (r"neither the names? of (?:\w+ ){1,20}?nor the names? of (?:\w+ ){0,6}?contributors", "neither the holder nor contributors"),
+    (r"software is provided by (?:\w+ ){1,20}?as is", "software is provided as is"),
+    (r"in no event shall (?:\w+ ){1,20}?be liable", "in no event shall the holder be liable"),
+    (r"(?:59 temple place|51 franklin st(?:reet)?|675 mass ave) (?:\w+ ){1,6}?\d{5}(?: \d{4})? usa ?", ""))]
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Licence texts and usual one-line notices, by SPDX identifier.  Long texts stand there as their
+#: digests, one for each form in use: with and without the appendix on how to apply them.
+KNOWN: dict[str, tuple[str | bytes, ...]] = {
     "MIT": (
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -55,17 +88,42 @@ and redistribute it freely, subject to the following restrictions:
 you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
 3. This notice may not be removed or altered from any source distribution.""",),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",
-                     "Licensed under the GNU General Public License, version 3."),
+    "BSD-2-Clause": (BSD + DISCLAIMER, "Released under the BSD 2-Clause License.", "Licensed under the BSD 2-Clause License."),
+    "BSD-3-Clause": (
+        BSD + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+""" + DISCLAIMER, "Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License."),
+    "GPL-2.0-only": (
+        bytes.fromhex("426b70669a7142f264c01313c0377813"), bytes.fromhex("d9127f35f65f43f10ba134837049fbad"),
+        bytes.fromhex("92ddb34cfe5c5c345171ccbb162cf505")),
+    "LGPL-2.1-only": (
+        bytes.fromhex("121062f67dd3c0df744613abe779f579"), bytes.fromhex("69ef49b68df2658610067a1c67ec6f7b"),
+        bytes.fromhex("8247c3a0c6f38e11b249d7b3c5027fd6")),
+    "LGPL-3.0-only": (bytes.fromhex("5300abb924e1c0e6ce64fd96dae7411d"),),
+    "MPL-2.0": (bytes.fromhex("a53d22cdda9b2cbb8db08ef62a6d1967"),),
+    "MPL-1.1": (bytes.fromhex("a90d5641310332c6440ecefac7f51846"),),
+    "CC0-1.0": (bytes.fromhex("e34fce134283cd134965e9d80125c331"),),
+    "Apache-2.0": (
+        bytes.fromhex("bc237a4cdf7796ff243b144bd95f718c"), bytes.fromhex("8f8c62cbacf342b9516ff8ae4490adad"),
+        bytes.fromhex("cff17139bc1b5e8852b526d014f83e92"),
+        "Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."),
+    "GPL-3.0-only": (
+        bytes.fromhex("75e8d13c85ae4482d7fa905f407184ce"), bytes.fromhex("1b4ea0b8e3b271ef3da4ebf2c827c016"),
+        bytes.fromhex("24685697ada3c47f226500aee4d39f0c"), bytes.fromhex("c27e8a69767e0d724bfbf86432c54034"),
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License, version 3."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."),
 }
 
 
 def canonical(text: str) -> str:
-    """Lower-case words without punctuation, copyright lines and variant spellings."""
-    return " ".join(SPELLINGS.get(w, w) for w in WORD.findall(COPYRIGHT_LINE.sub("", text).lower()))
+    """Lower-case words without punctuation, copyright lines and variant spellings; whole texts also without titles and names."""
+    form = " ".join(SPELLINGS.get(w, w) for w in WORD.findall(COPYRIGHT_LINE.sub("", text).lower()))
+    if len(form) > NOTICE:
+        for pattern, kept in VARIABLE:
+            form = pattern.sub(kept, form)
+    return form
 
 
 def digest(text: str | None) -> bytes | None:
@@ -80,15 +138,15 @@ def digests(texts: Column) -> Column:
                        "array<binary>")(texts)
 
 
-def scan(docs: DataFrame, known: Mapping[str, tuple[str, ...]] = KNOWN) -> DataFrame:
+def scan(docs: DataFrame, known: Mapping[str, tuple[str | bytes, ...]] = KNOWN) -> DataFrame:
     """Licences of whole documents and of their lines: ``doc_id``, ``line`` and ``license``.
 
     Every document gives a row with ``line`` 0 for its entire text, with a NULL ``license`` if that
     is no known one.  Each line that is a licence notice of its own adds a row with its number,
-    from 1.  NULL and empty texts have no licence.
+    from 1.  NULL and empty texts have no licence.  ``known`` gives texts, or their digests, by name.
     """
     table = docs.sparkSession.createDataFrame(
-        [(bytearray(digest(t)), name) for name, texts in known.items() for t in texts], "digest binary, license string")
+        [(bytearray(t if isinstance(t, bytes) else digest(t)), name) for name, texts in known.items() for t in texts], "digest binary, license string")
     text = F.coalesce("text", F.lit(""))
     parts = docs.select("doc_id", F.posexplode(digests(F.concat(F.array(text), F.split(text, "\n")))).alias("line", "digest"))
     # The known licences are a fixed list of a few texts.

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,27 @@ def test_licences_are_found_in_any_dress(spark):
     got = sorted(map(tuple, licenses.scan(docs).collect()), key=str)
     assert got == sorted([(0, 0, "MIT"), (0, 0, "MIT"), (1, 0, "MIT"), (2, 0, None), (3, 0, None), (3, 3, "MIT"), (4, 0, None), (5, 0, None), (6, 0, None)], key=str)
     assert licenses.scan(docs.limit(0)).collect() == []
+
+
+TEXTS = Path(__file__).parent / "license_texts"
+PUBLISHED = {f.stem: f.read_text(encoding="utf-8") for f in TEXTS.glob("*.txt")}
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only",
+                                  "MPL-1.1", "MPL-2.0"])
+def test_published_texts_are_known(name):
+    known = {t if isinstance(t, bytes) else licenses.digest(t): n for n, texts in licenses.KNOWN.items() for t in texts}
+    text = PUBLISHED[name]
+    assert known.get(licenses.digest(text)) == name
+    assert known.get(licenses.digest(text.replace("[yyyy] [name of copyright owner]", "2021 Some One"))) == name
+    assert known.get(licenses.digest(text + "\nExcept on Sundays.")) is None
+
+
+@pytest.mark.parametrize("name, title", [
+    ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"), ("ISC", "The ISC License"), ("Zlib", "zlib License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "The 3-Clause BSD License")])
+def test_titles_and_holders_do_not_matter(spark, name, title):
+    # A made-up holder.
+    text = f"{title}\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n{licenses.KNOWN[name][0]}".replace("COPYRIGHT HOLDERS AND", "SOME ONE AND")
+    docs = spark.createDataFrame([(1, text), (2, title)], "doc_id long, text string")
+    assert sorted(map(tuple, licenses.scan(docs).collect())) == [(1, 0, name), (2, 0, None)]
