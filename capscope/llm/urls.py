@@ -1,7 +1,7 @@
 """Allow or block urls by rules, and the rest by labelled path templates.
 
-Below each host, paths form a tree.  Digits become ``{n}``, and a level whose segments hardly
-repeat becomes ``*``, so that addresses of one kind share a template.  Templates under one
+Below each host, paths form a tree.  Digits become ``{n}``, and the segments of a level that hardly
+repeat become ``*``, so that addresses of one kind share a template.  Templates under one
 parent with statistically similar shares of bad labels count as one branch.  A template is
 rejected when its branch's share of bad labels, smoothed by its host's, is high.
 """
@@ -17,8 +17,10 @@ from capscope.llm.common import store
 
 #: Path levels told apart; what lies deeper is one last segment.
 LEVELS = 4
-#: A level is variable from so many different segments with at most so many urls each.
+#: A level is variable from so many different rare segments with at most so many urls each on average.
 MIN_SEGMENTS, URLS_PER_SEGMENT = 12, 3
+#: A segment with so many urls is not rare: it stays a branch of its own.
+FREQUENT = 20
 #: Weight of the host's share of bad labels, in labelled urls.
 SMOOTHING = 20
 #: Standard errors by which similar branches may differ.
@@ -56,15 +58,18 @@ def templates(urls: DataFrame) -> DataFrame:
             .withColumn("parts", F.split(F.regexp_replace("shape", "^/", ""), "/", LEVELS)))
     for level in range(LEVELS):
         above, segment = F.slice("parts", 1, level), F.get("parts", F.lit(level))
-        variable = (tree.where(segment.isNotNull()).groupBy("host", above.alias("above"), segment.alias("segment"))
-                    .agg(F.sum("urls").alias("urls")).groupBy("host", "above")
+        segments = (tree.where(segment.isNotNull()).groupBy("host", above.alias("above"), segment.alias("segment"))
+                    .agg(F.sum("urls").alias("urls")))
+        variable = (segments.where(F.col("urls") < FREQUENT).groupBy("host", "above")
                     .agg(F.count("*").alias("segments"), F.sum("urls").alias("urls"))
                     .where((F.col("segments") >= MIN_SEGMENTS) & (F.col("urls") <= URLS_PER_SEGMENT * F.col("segments")))
                     .select("host", "above", F.lit(True).alias("variable")))
-        tree = (tree.withColumn("above", above).join(variable, ["host", "above"], "left")
-                .withColumn("parts", F.when(F.col("variable") & segment.isNotNull(),
-                                            F.concat(above, F.array(F.lit("*")), F.slice("parts", level + 2, LEVELS)))
-                            .otherwise(F.col("parts"))).drop("above", "variable"))
+        frequent = segments.where(F.col("urls") >= FREQUENT).select("host", "above", "segment", F.lit(True).alias("frequent"))
+        tree = (tree.withColumn("above", above).withColumn("segment", segment)
+                .join(variable, ["host", "above"], "left").join(frequent, ["host", "above", "segment"], "left")
+                .withColumn("parts", F.when(F.col("variable") & F.col("frequent").isNull() & F.col("segment").isNotNull(),
+                                            F.concat("above", F.array(F.lit("*")), F.slice("parts", level + 2, LEVELS)))
+                            .otherwise(F.col("parts"))).drop("above", "segment", "variable", "frequent"))
     return tree.select("host", "shape", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("template"), "urls", "labelled", "bad")
 
 

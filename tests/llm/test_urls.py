@@ -38,6 +38,18 @@ def test_templates_are_judged_by_their_labels(spark):
     assert sorted(map(tuple, got)) == [("/item/{n}/view", "block", 400), ("/news/*", "allow", 400)]
 
 
+def letters(i):
+    return "".join(chr(97 + i // 26 ** k % 26) for k in range(4))
+
+
+def test_a_large_bad_folder_among_many_small_ones(spark):
+    # Made-up addresses: every small folder has one clean page, the large one only bad pages.
+    rows = [(i, f"http://host.example.org/{letters(i)}/{i}", 0) for i in range(5000)]
+    rows += [(10_000 + i, f"http://host.example.org/casino/{i}", 1) for i in range(1000)]
+    got = urls.judge(spark.createDataFrame(rows, "page_id long, url string, bad int"), BLOCK, ALLOW)
+    assert sorted(map(tuple, got.groupBy("template", "verdict").count().collect())) == [("/*/{n}", "allow", 5000), ("/casino/{n}", "block", 1000)]
+
+
 def test_no_rows_and_no_labels(spark):
     pages = made_up_pages(spark)
     assert urls.judge(pages.limit(0), BLOCK, ALLOW).collect() == []
