@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from capscope.llm.common import store
 
-#: Path levels told apart; what lies deeper is one last segment.
-LEVELS = 4
 #: A level is variable from so many different rare segments with at most so many urls each on average.
 MIN_SEGMENTS, URLS_PER_SEGMENT = 12, 3
 #: A segment with so many urls is not rare: it stays a branch of its own.
@@ -48,28 +46,39 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def _with_variable_level(tree: DataFrame, level: int) -> DataFrame:
+    """``tree`` with ``*`` for the rare segments of a level, below each branch where it is variable."""
+    above, segment = F.slice("parts", 1, level), F.get("parts", F.lit(level))
+    segments = (tree.where(segment.isNotNull()).groupBy("host", above.alias("above"), segment.alias("segment"))
+                .agg(F.sum("urls").alias("urls")))
+    variable = (segments.where(F.col("urls") < FREQUENT).groupBy("host", "above")
+                .agg(F.count("*").alias("segments"), F.sum("urls").alias("urls"))
+                .where((F.col("segments") >= MIN_SEGMENTS) & (F.col("urls") <= URLS_PER_SEGMENT * F.col("segments")))
+                .select("host", "above", F.lit(True).alias("variable")))
+    frequent = segments.where(F.col("urls") >= FREQUENT).select("host", "above", "segment", F.lit(True).alias("frequent"))
+    return (tree.withColumn("above", above).withColumn("segment", segment)
+            .join(variable, ["host", "above"], "left").join(frequent, ["host", "above", "segment"], "left")
+            .withColumn("parts", F.when(F.col("variable") & F.col("frequent").isNull() & F.col("segment").isNotNull(),
+                                        F.concat("above", F.array(F.lit("*")), F.slice("parts", level + 2, F.size("parts"))))
+                        .otherwise(F.col("parts"))).drop("above", "segment", "variable", "frequent"))
+
+
 def templates(urls: DataFrame) -> DataFrame:
     """``host``, ``shape`` and ``template`` of every shape, with its ``urls``, ``labelled`` and ``bad``.
 
     ``urls`` has ``host``, ``shape`` (the path with digits replaced) and ``bad`` (NULL: no label).
+    Levels are read from the top, as deep as enough paths share a branch for one to be variable.
     """
     tree = (urls.groupBy("host", "shape")
             .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-            .withColumn("parts", F.split(F.regexp_replace("shape", "^/", ""), "/", LEVELS)))
-    for level in range(LEVELS):
-        above, segment = F.slice("parts", 1, level), F.get("parts", F.lit(level))
-        segments = (tree.where(segment.isNotNull()).groupBy("host", above.alias("above"), segment.alias("segment"))
-                    .agg(F.sum("urls").alias("urls")))
-        variable = (segments.where(F.col("urls") < FREQUENT).groupBy("host", "above")
-                    .agg(F.count("*").alias("segments"), F.sum("urls").alias("urls"))
-                    .where((F.col("segments") >= MIN_SEGMENTS) & (F.col("urls") <= URLS_PER_SEGMENT * F.col("segments")))
-                    .select("host", "above", F.lit(True).alias("variable")))
-        frequent = segments.where(F.col("urls") >= FREQUENT).select("host", "above", "segment", F.lit(True).alias("frequent"))
-        tree = (tree.withColumn("above", above).withColumn("segment", segment)
-                .join(variable, ["host", "above"], "left").join(frequent, ["host", "above", "segment"], "left")
-                .withColumn("parts", F.when(F.col("variable") & F.col("frequent").isNull() & F.col("segment").isNotNull(),
-                                            F.concat("above", F.array(F.lit("*")), F.slice("parts", level + 2, LEVELS)))
-                            .otherwise(F.col("parts"))).drop("above", "segment", "variable", "frequent"))
+            .withColumn("parts", F.split(F.regexp_replace("shape", "^/", ""), "/")))
+    tree, level = store(tree, "templates"), 0
+    while True:
+        # Each level reads the tree several times.
+        tree, level = store(_with_variable_level(tree, level), "templates"), level + 1
+        deeper = tree.where(F.size("parts") > level).groupBy("host", F.slice("parts", 1, level)).count()
+        if deeper.where(F.col("count") >= MIN_SEGMENTS).isEmpty():
+            break
     return tree.select("host", "shape", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("template"), "urls", "labelled", "bad")
 
 
@@ -103,7 +112,7 @@ def judge(pages: DataFrame, block: Sequence[str], allow: Sequence[str], reject_f
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "bad")
     rows = store(parsed.withColumn("shape", F.regexp_replace("path", "[0-9]+", "{n}"))
                  .withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*block, *allow])), "urls")
-    shapes = store(templates(rows), "templates")
+    shapes = templates(rows)
     judged = shapes.select("host", "shape", "template").join(purity(shapes), ["host", "template"])
     verdict = (F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isin(*allow), "allow")
                .when(F.col("bad_share") >= reject_from, "block").otherwise("allow"))

@@ -50,6 +50,18 @@ def test_a_large_bad_folder_among_many_small_ones(spark):
     assert sorted(map(tuple, got.groupBy("template", "verdict").count().collect())) == [("/*/{n}", "allow", 5000), ("/casino/{n}", "block", 1000)]
 
 
+def test_deep_branches_are_told_apart(spark):
+    # Made-up addresses that differ in their fourth and in their seventh level.
+    rows = []
+    for i in range(300):
+        for k, (branch, bad) in enumerate((("casino", 1), ("recipes", 0), ("a/b/c/casino", 1), ("a/b/c/recipes", 0))):
+            rows.append((1000 * k + i, f"http://host.example.org/blog/2024/05/{branch}/{letters(i)}", bad))
+    got = urls.judge(spark.createDataFrame(rows, "page_id long, url string, bad int"), BLOCK, ALLOW)
+    assert sorted(map(tuple, got.groupBy("template", "verdict").count().collect())) == [
+        ("/blog/{n}/{n}/a/b/c/casino/*", "block", 300), ("/blog/{n}/{n}/a/b/c/recipes/*", "allow", 300),
+        ("/blog/{n}/{n}/casino/*", "block", 300), ("/blog/{n}/{n}/recipes/*", "allow", 300)]
+
+
 def test_no_rows_and_no_labels(spark):
     pages = made_up_pages(spark)
     assert urls.judge(pages.limit(0), BLOCK, ALLOW).collect() == []
