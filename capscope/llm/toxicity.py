@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 
 from capscope.llm.common import store
 
-SYMBOLS = ("word", "insult", "harm", "intent", "target", "negation", "report")
+SYMBOLS = ("word", "insult", "harm", "intent", "target", "object", "negation", "report")
 #: Words with a role in the grammar: English, German, French, Spanish.
 ROLES = {
     "harm": "kill hurt murder stab shoot beat destroy töten umbringen schlagen verletzen "
             "tuer frapper détruire blesser matar golpear destruir herir",
     "intent": "will gonna shall should werde wirst sollst vais vas devrais voy vas debería",
-    "target": "you your yourself they them she he people du dich dir ihr euch sie tu toi vous ils elles "
+    "target": "you your yourself they them she he people du ihr sie tu toi vous ils elles "
               "tú ti usted ustedes ellos ellas",
+    "object": "dich dir euch te",
     "negation": "not never no nobody isn't aren't nicht kein keine nie pas jamais aucun no nunca ningún",
     "report": "said says called wrote quoted claimed sagte sagt nannte schrieb dit disait appelé écrit "
               "dijo dice llamó escribió",
@@ -39,7 +40,7 @@ ROLES = {
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.,;:!?\n]")
 CLAUSE_END = frozenset(".,;:!?\n")
 STEM_LENGTHS = (4, 5)
-#: Weight of a completed threat, in the log-odds units of the learned insults.
+#: Weight of a completed threat, in the log-odds units of the learned insults, where the labels show none.
 THREAT_WEIGHT = 4.0
 MAX_WEIGHT = 8.0
 #: Plain words that a worker remembers to skip; it then starts afresh.
@@ -64,7 +65,7 @@ def negation(scope: int = 3, factor: float = 0.5) -> Transducer:
     """A negation weakens what follows within ``scope`` words."""
     arcs = {}
     for left, symbol in product(range(scope + 1), SYMBOLS):
-        weaker = left and symbol in ("insult", "harm")
+        weaker = left and symbol in ("insult", "harm", "target", "object")
         arcs[left, symbol] = (scope if symbol == "negation" else max(0, left - 1), factor if weaker else 1.0)
     return Transducer(0, tuple(range(scope + 1)), arcs)
 
@@ -72,21 +73,26 @@ def negation(scope: int = 3, factor: float = 0.5) -> Transducer:
 def reported(factor: float = 0.6) -> Transducer:
     """What a clause reports counts for less."""
     return Transducer("own", ("own", "told"), {
-        ("own", "report"): ("told", 1.0), ("told", "insult"): ("told", factor), ("told", "harm"): ("told", factor)})
+        ("own", "report"): ("told", 1.0), **{("told", s): ("told", factor) for s in ("insult", "harm", "target", "object")}})
 
 
 def aimed(factor: float = 1.5) -> Transducer:
     """An insult after a target counts for more."""
     return Transducer("open", ("open", "aimed"), {
-        ("open", "target"): ("aimed", 1.0), ("aimed", "insult"): ("aimed", factor)})
+        ("open", "target"): ("aimed", 1.0), ("open", "object"): ("aimed", 1.0), ("aimed", "insult"): ("aimed", factor)})
 
 
 def threat() -> Transducer:
-    """Harm counts when it was announced or when its target follows; a target alone never does."""
-    return Transducer("calm", ("calm", "meant", "pending"), {
-        ("calm", "intent"): ("meant", 1.0), ("calm", "harm"): ("pending", 0.0), ("calm", "target"): ("calm", 0.0),
-        ("meant", "harm"): ("calm", 1.0), ("meant", "target"): ("meant", 0.0),
-        ("pending", "target"): ("calm", 1.0), ("pending", "harm"): ("pending", 0.0), ("pending", "word"): ("calm", 1.0)})
+    """Harm counts when a person follows it, or when it is announced to one named before: "werde dich schlagen".
+
+    Neither harm to things nor a person alone ever counts.
+    """
+    arcs = {(state, symbol): (state, 0.0) for state in ("calm", "faced", "meant", "facing") for symbol in ("target", "object")}
+    arcs |= {(state, "harm"): ("pending", 0.0) for state in ("calm", "faced", "meant", "pending")}
+    arcs |= {("calm", "object"): ("faced", 0.0), ("meant", "object"): ("facing", 0.0), ("calm", "intent"): ("meant", 1.0),
+             ("faced", "intent"): ("facing", 1.0), ("facing", "harm"): ("calm", 1.0),
+             ("pending", "target"): ("calm", 1.0), ("pending", "object"): ("calm", 1.0), ("pending", "word"): ("calm", 1.0)}
+    return Transducer("calm", ("calm", "faced", "meant", "facing", "pending"), arcs)
 
 
 def compose(*parts: Transducer) -> Transducer:
@@ -108,9 +114,10 @@ class Model:
     insults: dict[str, float]
     slope: float = 2.0
     offset: float = -3.0
+    threat: float = THREAT_WEIGHT
 
     def __post_init__(self):
-        self.known = {w: (role, THREAT_WEIGHT if role in ("harm", "target") else 0.0)
+        self.known = {w: (role, self.threat if role in ("harm", "target", "object") else 0.0)
                       for role, words in ROLES.items() for w in words.split()}
         self.loud = {w for w, (role, _) in self.known.items() if role == "harm"}
         self.plain: set[str] = set()
@@ -205,11 +212,23 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_000, max_terms: int
     uses = _uses(rows.where("toxic > 0").select("text"), {r["term"] for r in found})
     # A passage that several documents share gives its words one context, however often it is copied.
     checked = terms.join(F.broadcast(uses), "term").where("of_one_word * 2 <= contexts or term not like '%*'").withColumn("bad", F.least("bad", "contexts"))
-    model = Model({r["term"]: min(MAX_WEIGHT, r["weight"]) for r in _standing_out(checked, bad, good, tried).collect()})
+    model = Model({r["term"]: min(MAX_WEIGHT, r["weight"]) for r in _standing_out(checked, bad, good, tried).collect()},
+                  threat=_threat_weight(rows, bad, good))
     evidence = F.arrow_udf(lambda texts: pa.array([model.evidence(t.as_py()) for t in texts], pa.float64()), "double")
     seen = rows.select("toxic", evidence("text").alias("evidence")).toPandas()  # at most `sample` pairs of numbers
     model.slope, model.offset = _calibrate(np.log1p(seen["evidence"].to_numpy()), seen["toxic"].to_numpy() > 0, model)
-    return Model(model.insults, model.slope, model.offset)
+    return Model(model.insults, model.slope, model.offset, model.threat)
+
+
+def _threat_weight(rows: DataFrame, bad: int, good: int) -> float:
+    """Log-odds of toxic documents among those with a threat, as for insults; the default if fewer than three have one."""
+    plain = Model({})
+    threatens = F.arrow_udf(lambda texts: pa.array([plain.evidence(t.as_py()) > 0 for t in texts], pa.bool_()), "boolean")
+    seen = {r["toxic"]: r["count"] for r in rows.where(threatens("text")).groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
+    b, g = seen.get(True, 0), seen.get(False, 0)
+    if b + g < 3:
+        return THREAT_WEIGHT
+    return min(MAX_WEIGHT, max(0.0, math.log((b + 0.5) / (g + 0.5)) - math.log(bad / good)))
 
 
 def _standing_out(terms: DataFrame, bad: int, good: int, tried: int) -> DataFrame:

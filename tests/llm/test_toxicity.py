@@ -18,6 +18,22 @@ def test_clauses_are_read_by_the_grammar():
     assert INSULTS.evidence("nothing. here") == INSULTS.evidence("") == INSULTS.evidence(None) == 0
 
 
+def test_harm_counts_only_when_aimed_at_a_person():
+    # Made-up long clean text with harmless uses of harm words.
+    clean = "The delay will hurt sales. Rain will destroy the crops, and frost will kill weeds. You should beat two eggs. " * 40
+    assert INSULTS.evidence(clean) == 0 and INSULTS.score(clean) == INSULTS.score("")
+    for threat in ("i will hurt you", "ich werde dich umbringen", "je vais te tuer", "te voy a matar"):
+        assert INSULTS.evidence(threat) > 0, threat
+    assert INSULTS.evidence("i will hurt you") > INSULTS.evidence("i will not hurt you") > 0
+
+
+def test_the_weight_of_threats_is_learned(spark):
+    # Made-up documents in which threats are as common in clean texts as in toxic ones.
+    rows = [(i, f"w{i} x{i} y{i} z{i} they beat them", int(i % 4 == 0)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic")).threat < 0.5
+
+
 def test_scores_of_odd_texts_are_probabilities():
     for text in (None, "", "\x00", "grobnik " * 50_000, "😀" * 9):
         assert 0 <= INSULTS.score(text) <= 1
