@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capscope.llm import bpe, html_text, licenses, mixing, nearest, simhash, spans, topk, toxicity, urls
+from capscope.llm import bpe, codes, html_text, lexical, licenses, minhash, mixing, nearest, simhash, spans, topk, toxicity, urls
 from capscope.llm.common import read
 
 TOXIC_FROM = 0.3
@@ -84,3 +84,18 @@ def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def license_matches(spark: SparkSession, root: str) -> DataFrame:
     """Licence of every whole document, and of each line that is a notice."""
     return licenses.scan(read(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scoring documents for every benchmark item, to find texts that give its answers away."""
+    return lexical.search(read(spark, root, "documents"), read(spark, root, "benchmark"), k=10)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return minhash.near_duplicates(read(spark, root, "documents"), shingle=3, percent=85)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of 16 parts."""
+    return codes.compress(read(spark, root, "embeddings"), F.col("embedding"), parts=16, entries=64, rounds=2)
