@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capscope.functions.sizing import bounded_broadcast
 from capscope.llm.common import store
 from capscope.llm.components import connected_components
 
@@ -175,6 +176,13 @@ def _with_last(batches: Iterator) -> Iterator[tuple[bool, pa.RecordBatch | None]
     yield True, None
 
 
+def rooted(prints: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """Each distinct ``fp`` of ``prints`` with the ``root`` of its component and its smallest ``first``."""
+    distinct = store(prints.groupBy("fp").agg(F.min(first).alias("first")), "fingerprints")
+    roots = connected_components(links(distinct, max_distance))
+    return distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Fingerprint and near-duplicate component of every document.
 
@@ -184,27 +192,36 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     fingerprint 0.
     """
     prints = store(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
-    distinct = store(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    roots = connected_components(links(distinct, max_distance))
-    rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(rooted.join(named, "root").select("fp", "component_id"), "fp")
+    found = rooted(prints, F.col("doc_id"), max_distance)
+    named = found.groupBy("root").agg(F.min("first").alias("component_id"))
+    return (prints.join(found.join(named, "root").select("fp", "component_id"), "fp")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def text_key(text: Column) -> Column:
+    """A digest that equal texts share; NULL has one of its own."""
+    return F.coalesce(F.md5(text.cast("binary")), F.lit(""))
+
+
 def keep_one(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` without near duplicates: of each component the row named by ``component_id`` stays.
+    """``docs`` with one row of each near-duplicate component, unchanged.
 
-    Rows that repeat a ``doc_id`` are one document, so one of them stays.  Rows without a
-    ``doc_id`` cannot be told apart and all stay.
+    The row with the smallest ``doc_id`` stays; if several rows have that id, the text decides.
+    Rows are told apart by id and text, so different texts under one id are separate documents,
+    and rows without an id are compared like all others.  They only stay where none of their copies has an id.
     """
-    found = near_duplicates(docs, shingle, max_distance)
-    gone = (found.where("doc_id is not null").groupBy("doc_id")
-            .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("names")).where("not names").select("doc_id"))
-    unnamed = "unnamed_row"
-    while unnamed in docs.columns:
-        unnamed += "_"
-    return (docs.join(gone, "doc_id", "left_anti")
-            .withColumn(unnamed, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-            .dropDuplicates(["doc_id", unnamed]).select(*docs.columns))
+    own = {"id": docs["doc_id"], "key": text_key(docs["text"])}
+    prints = store(docs.select(own["id"].alias("id"), own["key"].alias("key"), fingerprint(docs["text"], shingle).alias("fp")), "fingerprints")
+    rows = rooted(prints, F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"), max_distance)
+    stays = rows.groupBy("root").agg(F.min("first").alias("stays")).select("stays.id", "stays.key")
+    same = lambda left, right: left["id"].eqNullSafe(right["id"]) & (left["key"] == right["key"])
+    copies = prints.groupBy("id", "key").agg(F.count("*").alias("copies"))
+    judged = store(copies.join(stays.withColumn("stay", F.lit(True)), same(copies, stays), "left")
+                   .select(copies["id"], copies["key"], "copies", F.coalesce("stay", F.lit(False)).alias("stay")), "judged")
+    gone, repeated = bounded_broadcast(judged.where("not stay")), judged.where("stay and copies > 1")
+    kept = docs.join(gone, same(own, gone), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    repeated = bounded_broadcast(repeated)
+    return (kept.join(repeated, same(own, repeated), "left_anti")
+            .unionByName(kept.join(repeated, same(own, repeated), "left_semi").dropDuplicates(["doc_id", "text"])))

@@ -59,11 +59,20 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c d e", 1), (1, "a b c d e", 2), (1, "a b c d e", 2), (2, "quite another text here", 3), (None, "a b c d e", 4)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
-    assert sorted(simhash.keep_one(docs).collect(), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    assert sorted(simhash.keep_one(docs).collect()) == [rows[1], rows[3]]
     assert simhash.keep_one(docs.limit(0)).collect() == []
 
 
+def test_no_text_is_lost_with_a_shared_or_missing_id(spark):
+    rows = [(7, "first text under this id", "a"), (7, "another one that has no copy at all", "b"), (7, None, "c"), (8, "", "d"),
+            (None, "copied without any id", "e"), (None, "copied without any id", "f"), (None, "alone and without an id", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    kept = simhash.keep_one(docs).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", *{r[1] for r in rows if r[1]}])
+    assert all(tuple(r) in rows for r in kept)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 7])
 def test_links_lose_no_component(spark, distance, monkeypatch):
     pick = np.random.default_rng(distance)
