@@ -8,7 +8,9 @@ regard to case; ``%``, ``_`` and ``[a-c]`` typed in the search text stay live.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,28 @@ def search_pattern(text: str, wildcard: int = CONTAINS) -> str:
     return "%" + text + "%"
 
 
+@cache
+def simple_folding() -> dict[str, str]:
+    """Each character that case folding replaces by one other, with that one."""
+    found = {}
+    for char in map(chr, range(sys.maxunicode + 1)):
+        folded = next((f for f in (char.casefold(), char.lower()) if len(f) == 1), char)
+        if folded != char:
+            found[char] = folded
+    return found
+
+
 def fold_case(text: Column) -> Column:
-    """Letters folded one by one.  Lower-casing alone writes a capital sigma at the end of a
-    word differently from one inside it."""
-    return F.translate(F.lower(text), "ς", "σ")
+    """Characters folded one by one, so that ``ſ`` and ``S`` equal ``s`` and a name keeps its length."""
+    folding = simple_folding()
+    return F.translate(text, "".join(folding), "".join(folding.values()))
 
 
 def like_regex(pattern: str) -> str:
     """A regular expression for a LIKE pattern over folded names: ``%`` any run
     of characters, ``_`` any one, ``[a-c]`` one of those and ``[^a-c]`` one of
     the others.  An unclosed bracket stands for itself."""
-    folded, out, at = pattern.lower().replace("ς", "σ"), [], 0
+    folded, out, at = "".join(simple_folding().get(c, c) for c in pattern), [], 0
     quote = lambda c: c if c.isalnum() else f"\\x{{{ord(c):x}}}"
     while at < len(folded):
         char, end = folded[at], folded.find("]", at + 2)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from capscope.functions.columns import minute_of
 from capscope.functions.sizing import bounded_broadcast
 from capscope.operators.intervals import DEFAULT_BUCKET_MINUTES, interval_join
+from capscope.session import store
 
 STATS_EVENT_ID = 58
 NO_OP_LOAD = "loading without updating"
@@ -91,8 +92,8 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
     or a DataFrame with a ``hash_id`` column.  Besides the four equality
     keys the join matches the time bucket of the event's end with the
     buckets its batch spans (:mod:`capscope.operators.intervals`), so a busy
-    session is split over many tasks and no pair is found twice.  Texts are
-    attached to the pairs by sequence number; copies of a row share theirs.
+    session is split over many tasks and no pair is found twice.  Only the
+    texts of found pairs are then read, by sequence number; copies of a row share theirs.
     """
     b = batches.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     if isinstance(hash_ids, DataFrame):
@@ -114,10 +115,12 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
                 i["hash_id"], i["database_id"], i["session_id"], i["conn_id"], i["start_time"], i["end_time"],
                 i["duration_us"], i["cpu"], i["reads"], i["writes"], p["event_start_time"], p["event_end_time"]]
 
-    pairs = interval_join(b.drop("text_data"), e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes)
-    texts = ((b, "batch_seq", "text_data"), (labelled, "event_seq", "event_text"))
+    pairs = store(interval_join(b.drop("text_data"), e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes), "pairs")
+    found, texts = pairs, ((b, "batch_seq", "text_data"), (labelled, "event_seq", "event_text"))
     for side, seq, name in texts:
-        one = side.groupBy("capture_id", seq).agg(F.min("text_data").alias(name))
+        of = found.select(F.col("capture_id").alias("of_capture"), F.col(seq).alias("of_seq")).distinct()
+        paired = side.join(bounded_broadcast(of), (F.col("capture_id") == F.col("of_capture")) & F.col(seq).eqNullSafe(F.col("of_seq")), "left_semi")
+        one = paired.groupBy("capture_id", seq).agg(F.min("text_data").alias(name))
         pairs = pairs.join(one, (pairs["capture_id"] == one["capture_id"]) & pairs[seq].eqNullSafe(one[seq]), "left") \
             .select(*(pairs[c] for c in pairs.columns), one[name])
     return pairs.select("capture_id", "event_seq", "event_name", "subclass_name", "batch_seq", "hash_id", "database_id",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from capscope.functions.columns import (
     minute_of, name_key, ratio_round, truncated_mean)
 from capscope.functions.sizing import bounded_broadcast
+from capscope.session import store
 
 BATCH_COLUMNS = ["batch_seq", "capture_id", "hash_id", "database_id", "session_id", "conn_id",
                  "start_time", "end_time", "duration_us", "cpu", "reads", "writes", "text_data"]
@@ -183,16 +184,18 @@ def top_readers(batches: DataFrame, n: int = 20) -> DataFrame:
     with the fingerprint's smallest text.
 
     Ranking happens before texts are looked up, so texts are never carried
-    through it.  Texts are reduced to one per fingerprint and capture
-    (combined map-side) and then joined.  Groups whose fingerprint has no
-    text drop after the limit, as a text lookup by inner join would.
+    through it.  Only the texts of ranked fingerprints are then reduced to
+    one each.  Groups whose fingerprint has no text drop after the limit, as
+    a text lookup by inner join would.
     """
     totals = batches.groupBy("capture_id", "hash_id", "database_id").agg(F.sum("reads").alias("total_reads"))
     rank = Window.partitionBy("capture_id").orderBy(
         F.col("total_reads").desc_nulls_last(), F.col("hash_id").asc_nulls_last(),
         F.col("database_id").asc_nulls_last())
-    top = totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn")
-    return (sample_text(batches).join(top, ["capture_id", "hash_id"])
+    top = store(totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn"), "ranked")
+    keys = ["capture_id", "hash_id"]
+    ranked = batches.join(bounded_broadcast(top.select(*keys).distinct()), keys, "left_semi")
+    return (sample_text(ranked).join(top, keys)
             .select("capture_id", "hash_id", "database_id", "text_data", "total_reads"))
 
 

@@ -60,7 +60,7 @@ def import_memory_status(spark: SparkSession, root: str, target: str | None = No
     (lines,) = load(spark, root, "memory_log_lines")
     target = target or fresh_folder(spark, "memory-tables")
     staged = M.stage_counters(M.memory_counters(lines), fresh_folder(spark, "memory-staging"))
-    paths = M.write_memory_tables(M.memory_tables(staged), target, mode="overwrite")
+    paths = M.write_memory_tables(M.memory_tables(staged), target, mode="overwrite", captures=lines)
     return _stored_counts(spark, paths)
 
 
@@ -213,9 +213,10 @@ def _family_sql(t: str) -> tuple[str, str, str]:
         return f"substr({t}, strpos({t}, '{sep}') + {len(sep)})"
 
     paren = f"CASE WHEN strpos({t}, '(') > 0 THEN trim(replace({after('(')}, ')', '')) END"
-    family = (f"CASE WHEN {store} THEN split_part({t}, '_', 1) WHEN {broker} THEN 'MEMORYBROKER' "
+    prefix = " ".join(f"WHEN starts_with({t}, '{p}') THEN '{p}'" for p in M.FAMILY_PREFIXES)
+    family = (f"CASE {prefix} WHEN {broker} THEN 'MEMORYBROKER' "
               f"WHEN {gateway} THEN 'Gateway' WHEN {node} THEN 'MemoryNode' ELSE {t} END")
-    typ = (f"CASE WHEN {store} THEN split_part({after('_')}, ' ', 1) "
+    typ = (f"CASE WHEN {store} THEN CASE WHEN strpos({t}, '_') > 0 THEN split_part({after('_')}, ' ', 1) END "
            f"WHEN {broker} THEN split_part({after('MEMORYBROKER_FOR_')}, ' ', 1) "
            f"WHEN {gateway} THEN split_part({t}, ' ', 1) END")
     subset = (f"CASE WHEN ({store}) OR {broker} OR {gateway} THEN {paren} "

@@ -68,6 +68,14 @@ def test_naming_violations(spark):
     assert got == {("Temp_Café ", None, "leftover"), ("Temp_Café ", None, "character"), ("Temp_Café ", None, "ending"), ("Temp_Café ", "Total_", "ending")}
 
 
+def test_names_fold_character_by_character(spark):
+    names = {"maſs": "mass", "MASS": "mass", "ΣΑΣ": "σασ", "σας": "σασ", "STRAẞE": "straße", "İx": "İx", "\u212aelvin": "kelvin", "ǅ": "ǆ"}
+    table = rows(spark, "catalog_columns", *(dict(capture_id="A", schema_name="dbo", object_name=n, type_desc="VIEW", shipped=False) for n in names))
+    assert {r[0]: r[1] for r in table.select("object_name", catalog.fold_case(table["object_name"])).collect()} == names
+    assert {r.object_name for r in catalog.find_related(table, "mass").collect()} == {"maſs", "MASS"}
+    assert not catalog.naming_violations(table.where("object_name = 'maſs'")).collect()
+
+
 def test_schema_changes(spark):
     def held(capture, name, column=None, kind="int", of="USER_TABLE"):
         return dict(capture_id=capture, schema_name="dbo", object_name=name, column_name=column, type_name=kind, type_desc=of)
@@ -85,11 +93,11 @@ def test_schema_changes(spark):
 def test_covering_index_advice(spark):
     statements = ["CREATE INDEX [missing_index_1 ON x (y)] ON [Db].[dbo].[T, (a)] ([a], [b]) INCLUDE ([c], [d])", "create index i on dbo.[t, (A)](A) include (D)",
                   "CREATE INDEX i ON [dbo].[T, (a)] ([b])", "CREATE INDEX i ON [dbo].[T, (a)] ([A] , [B]) INCLUDE ([d],[C], [a])", "CREATE INDEX i", None,
-                  "CREATE INDEX i ON [dbo].[T, (a)] ([a]) INCLUDE ([z])"]
+                  "CREATE INDEX i ON [dbo].[T, (a)] ([a]) INCLUDE ([z])", "CREATE INDEX [i]ON [dbo].[u] ([a])"]
     advice = rows(spark, "missing_indexes", *(dict(capture_id="A", database_id=1, create_index_statement=s, improvement_measure=float(i), user_seeks=1)
                                               for i, s in enumerate(statements)))
     got = sorted(tuple(r)[2:] for r in indexes.merge_index_advice(advice).collect())
-    assert got == [("dbo.t, (a)", "[a]", "[z]", 0, 6.0, 1), ("dbo.t, (a)", "[a], [b]", "[c], [d]", 1, 3.0, 3), ("dbo.t, (a)", "[b]", "", 0, 2.0, 1)]
+    assert got == [("dbo.t, (a)", "[a]", "[z]", 0, 6.0, 1), ("dbo.t, (a)", "[a], [b]", "[c], [d]", 1, 3.0, 3), ("dbo.t, (a)", "[b]", "", 0, 2.0, 1), ("dbo.u", "[a]", "", 0, 7.0, 1)]
 
 
 def test_jobs_run_on_stored_tables(spark, sf001, odd):

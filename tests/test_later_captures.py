@@ -65,6 +65,28 @@ def test_memory_tables_take_wider_values_and_new_counters(spark):
     assert sorted(map(float, (r.pages for r in memory.read_memory_table(spark, second["Buffer Pool"]).collect()))) == [2.0, 40.0]
 
 
+def test_a_capture_imported_again_keeps_no_family_that_it_lost(spark):
+    tables, readings = fresh_folder(spark, "tables"), fresh_folder(spark, "readings")
+    deliveries = [("007", ("Buffer Pool  KB", {"Pages": 1}), ("Gone  KB", {"Pages": 2})), ("B", ("Gone  KB", {"Pages": 3})),
+                  ("007", ("Buffer Pool  KB", {"Pages": 4}))]
+    for capture, *sections in deliveries:
+        counters = memory.memory_counters(log(spark, capture, *sections))
+        staged = memory.stage_counters(counters, fresh_folder(spark, "staged"))
+        memory.write_memory_tables(memory.memory_tables(staged), tables, "overwrite")
+        memory.append_readings(counters, readings, "overwrite")
+    want = [("007", "Buffer Pool", 4), ("B", "Gone", 3)]
+    assert sorted((r.capture_id, r.family, int(r.number)) for r in memory.read_readings(spark, readings).collect()) == want
+    assert sorted((r.capture_id, f, int(r.pages)) for f in ("Buffer Pool", "Gone")
+                  for r in memory.read_memory_table(spark, f"{tables}/{memory.table_folder(f)}").collect()) == want
+
+
+def test_a_section_family_is_the_prefix_of_its_title(spark):
+    titles = {"MEMORYCLERK totals": ("MEMORYCLERK", None, None), "CACHESTORES_X y (node 1)": ("CACHESTORE", "X", "node 1"),
+              "USERSTORE_A_B (Total)": ("USERSTORE", "A_B", "Total"), "My_Title": ("My_Title", None, None)}
+    table = spark.createDataFrame([(t,) for t in titles], "title string")
+    assert {r[0]: tuple(r)[1:] for r in table.select("title", *memory.classify_title(F.col("title"))).collect()} == titles
+
+
 @pytest.mark.parametrize("job", [memory_jobs.import_memory_status, memory_jobs.write_memory_tables])
 def test_memory_jobs_store_every_complete_section(spark, sf001, job):
     stored = job(spark, sf001).groupBy("family").agg(F.sum("rows").alias("rows")).collect()

@@ -39,6 +39,15 @@ def test_compare_queries_pushes_capture_filter_and_prunes_columns(spark, sf001):
     assert "text_data" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
+@pytest.mark.parametrize("job", [workload.top_readers, events.events_for_query])
+def test_texts_are_filtered_before_they_are_shuffled(spark, sf001, job):
+    text = plan_of(job(spark, sf001))
+    for scan in text.split("FileScan")[1:]:
+        if "text_data" in scan.split("ReadSchema:")[1].split("\n")[0] and ("batches" in scan or "trace_events" in scan):
+            above = text[:text.index(scan)].split("Exchange hashpartitioning")[-1]
+            assert "LeftSemi" in above
+
+
 def test_interval_join_is_an_equi_join_on_time_buckets(spark, sf001):
     batches, requests = load(spark, sf001, "batches", "requests")
     text = plan_of(Q.attribute_waits(batches, requests, 0))
