@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from collections.abc import Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capscope.functions.sizing import bounded_broadcast
+from capscope.operators.ordered import with_latest
+from capscope.operators.waits import known_offsets, local_time
+
+HEADS_AT_ONCE = 10_000
+
 HEAD_SCHEMA = ("capture_id string, runtime timestamp_ntz, head_session_id int, blocked long, depth int, "
                "in_ring boolean, longest_wait_ms long")
 
@@ -71,27 +80,44 @@ def head_blockers(samples: DataFrame, batches: DataFrame, offsets: DataFrame) ->
     waits = (samples.where("blocking_session_id is not null and blocking_session_id <> session_id")
              .select("capture_id", "runtime", "session_id", "blocking_session_id", "wait_duration_ms"))
 
-    def heads(group: pd.DataFrame) -> pd.DataFrame:
-        found = pd.DataFrame(chain_heads(list(zip(group.session_id, group.blocking_session_id, group.wait_duration_ms))),
-                             columns=["head_session_id", "blocked", "depth", "in_ring", "longest_wait_ms"])
-        found.insert(0, "runtime", group.runtime.iloc[0])
-        found.insert(0, "capture_id", group.capture_id.iloc[0])
-        return found.astype({"longest_wait_ms": "Int64"})
-
-    found = waits.groupBy("capture_id", "runtime").applyInPandas(heads, HEAD_SCHEMA)
-    return _with_last_query(found, batches, offsets)
-
-
-def _with_last_query(heads: DataFrame, batches: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add ``head_hash_id``: the fingerprint of the batch that the head session
-    started last, at or before the sample.  Batches and heads of a session are
-    read as one sequence in time, so no pairs are formed."""
-    local = F.timestamp_add("MICROSECOND", (F.col("offset_hours").cast("double") * 3_600_000_000).cast("long"), F.col("start_time"))
-    started = (batches.where("start_time is not null").join(offsets.where("offset_hours is not null"), "capture_id")
-               .select("capture_id", "session_id", local.alias("at"), F.lit(0).alias("is_head"), "batch_seq",
-                       F.struct("hash_id").alias("ran"), F.lit(None).cast(heads.select(F.struct("*")).schema[0].dataType).alias("head")))
-    asked = heads.select("capture_id", F.col("head_session_id").alias("session_id"), F.col("runtime").alias("at"), F.lit(1).alias("is_head"),
-                         F.lit(None).cast("long").alias("batch_seq"), F.lit(None).cast("struct<hash_id:bigint>").alias("ran"), F.struct("*").alias("head"))
-    order = Window.partitionBy("capture_id", "session_id").orderBy("at", "is_head", "batch_seq")
-    last = F.last("ran", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return started.unionByName(asked).withColumn("last", last).where("is_head = 1").select("head.*", F.col("last.hash_id").alias("head_hash_id"))
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(b.itertuples(index=False, name=None) for b in batches)
+        samples = ((*sample, *head) for sample, group in groupby(rows, itemgetter(0, 1)) for head in chain_heads([r[2:] for r in group]))
+        for found in batched(samples, HEADS_AT_ONCE):
+            yield pd.DataFrame(found, columns=columns).astype({"longest_wait_ms": "Int64"})
+
+    columns = [c.split()[0] for c in HEAD_SCHEMA.split(", ")]
+    sorted_waits = waits.repartition("capture_id", "runtime").sortWithinPartitions("capture_id", "runtime")
+    return with_last_query(sorted_waits.mapInPandas(heads, HEAD_SCHEMA), "head_session_id", batches, offsets).select(
+        *columns, F.col("latest.hash_id").alias("head_hash_id"))
+
+
+def with_last_query(samples: DataFrame, session: str, batches: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``samples`` with ``latest``: the batch that the session in column
+    ``session`` started last, at or before ``runtime``."""
+    known = bounded_broadcast(known_offsets(batches.sparkSession, offsets))
+    started = (batches.where("start_time is not null").join(known, "capture_id")
+               .select("capture_id", "session_id", local_time("start_time").alias("at"), "batch_seq", "hash_id"))
+    asked = samples.withColumn("session_id", F.col(session)).withColumn("at", F.col("runtime"))
+    return with_latest(asked, started, ["capture_id", "session_id"], "at", ["batch_seq"])
+
+
+def blocking_queries(samples: DataFrame, batches: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per capture, how long each query waited for sessions that last ran another.
+
+    A wait is sampled repeatedly while it lasts: samples with the same
+    sessions and last batches are one wait, as long as its longest sample.
+    Captures without a known offset are left out.
+    """
+    once = (samples.where("blocking_session_id is not null and blocking_session_id <> session_id").dropDuplicates(["sample_seq"])
+            .join(bounded_broadcast(offsets.where("offset_hours is not null").select("capture_id")), "capture_id", "left_semi")
+            .select("capture_id", "runtime", "sample_seq", F.col("session_id").alias("waiting"), "blocking_session_id", "wait_duration_ms"))
+    sides = once.withColumn("side", F.explode(F.array(F.struct(F.lit(True).alias("waits"), F.col("waiting").alias("of")),
+                                                      F.struct(F.lit(False).alias("waits"), F.col("blocking_session_id").alias("of")))))
+    found = with_last_query(sides.select("*", "side.*").drop("side"), "of", batches, offsets)
+    last = lambda waits: F.max(F.when(F.col("waits") == F.lit(waits), F.struct("latest.batch_seq", "latest.hash_id")))
+    paired = found.groupBy("sample_seq").agg(*(F.first(c).alias(c) for c in ("capture_id", "waiting", "blocking_session_id", "wait_duration_ms")),
+                                             last(True).alias("blocked"), last(False).alias("blocking"))
+    waits = paired.groupBy("capture_id", "waiting", "blocking_session_id", "blocked", "blocking").agg(F.max("wait_duration_ms").alias("ms"))
+    return waits.groupBy("capture_id", F.col("blocked.hash_id").alias("blocked_hash_id"), F.col("blocking.hash_id").alias("blocking_hash_id")).agg(
+        F.count("*").alias("waits"), F.countDistinct("waiting").alias("sessions"), F.sum("ms").alias("blocked_ms"))

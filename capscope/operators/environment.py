@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capscope.functions.columns import boundaries_crossed, ratio_round
+from capscope.functions.columns import boundaries_crossed, epoch_micros, ratio_round
 from capscope.sources.tables import with_fallback
 
 KEY_SETTINGS = ("max degree of parallelism", "cost threshold for parallelism", "min server memory (MB)",
@@ -117,6 +117,43 @@ def clock_offsets(properties: DataFrame, step_minutes: int = 15) -> DataFrame:
     return r.select("capture_id", (steps * step_minutes / 60.0).alias("offset_hours"))
 
 
+def estimated_clock_offsets(batches: DataFrame, requests: DataFrame, step_minutes: int = 15, earliest_hours: int = -12,
+                            latest_hours: int = 14, tolerance_ms: int = 1000) -> DataFrame:
+    """Each server's offset from UTC, from requests that were also traced.
+
+    A request and its batch start at the same moment on two clocks, so the
+    offset is the multiple of ``step_minutes`` that most sampled requests fit.
+    Times are compared by their place within a step and by day part: a session
+    meets only the batches that can fit.
+    """
+    step, near = step_minutes * 60_000_000, tolerance_ms * 1000
+    hour = 3_600_000_000
+    part = (latest_hours - earliest_hours) * hour
+    div = lambda a, b: F.floor(a / F.lit(b)).cast("long")
+    place = lambda t: div(F.pmod(t, F.lit(step)), 2 * near)
+    session = ["capture_id", "session_id"]
+    asked = (requests.select(*session, epoch_micros("request_start_time").alias("asked")).distinct()
+             .withColumn("place", F.explode(F.array_distinct(F.array(place(F.col("asked") - near), place(F.col("asked")), place(F.col("asked") + near)))))
+             .withColumn("part", F.explode(F.sequence(div(F.col("asked") - latest_hours * hour - near, part),
+                                                      div(F.col("asked") - earliest_hours * hour + near, part)))))
+    began = (batches.where("start_time is not null").select(*session, epoch_micros("start_time").alias("began")).distinct()
+             .withColumn("place", place(F.col("began"))).withColumn("part", div(F.col("began"), part)))
+    candidate = F.round((F.col("asked") - F.col("began")) / F.lit(float(step))).cast("long")
+    fits = (asked.join(began, [*session, "place", "part"]).withColumn("candidate", candidate)
+            .where((F.abs(F.col("asked") - F.col("began") - F.col("candidate") * F.lit(step)) <= near)
+                   & (F.col("candidate") * step_minutes).between(earliest_hours * 60, latest_hours * 60))
+            .select(*session, "asked", "candidate").distinct())
+    votes = fits.groupBy("capture_id", F.col("candidate").alias("c")).agg(F.count("*").alias("fitting"))
+    # At most one row per candidate and capture.
+    ranked = votes.groupBy("capture_id").agg(F.array_sort(F.collect_list(F.struct(
+        (-F.col("fitting")).alias("rank"), F.abs("c").alias("far"), (-F.col("c")).alias("later"), "c", "fitting"))).alias("best"))
+    total = asked.select(*session, "asked").distinct().groupBy("capture_id").agg(F.count("*").alias("requests"))
+    fitting, runner_up = F.col("best")[0]["fitting"], F.coalesce(F.get("best", F.lit(1))["fitting"], F.lit(0).cast("long"))
+    return ranked.join(total, "capture_id").select(
+        "capture_id", (F.col("best")[0]["c"] * step_minutes).cast("int").alias("offset_minutes"), fitting.alias("fitting"), "requests",
+        runner_up.alias("runner_up"), (1 - runner_up / fitting).alias("confidence"))
+
+
 def startup_flags(properties: DataFrame) -> DataFrame:
     """Startup arguments that set trace flags (``-T…``/``-Y…``, any case)."""
     v = F.lower(F.col("value"))

@@ -68,7 +68,8 @@ def known_offsets(spark: SparkSession, offsets: Mapping[str, float] | DataFrame)
             .select("capture_id", (F.col("offset_hours").cast("double") * 60.0).alias("offset_minutes")))
 
 
-def _local(ts: str) -> Column:
+def local_time(ts: str) -> Column:
+    """A trace time on the server's clock, for rows of :func:`with_offset`."""
     micros = (F.col("offset_minutes") * 60_000_000).cast("long")
     return F.timestamp_add("MICROSECOND", micros, F.col(ts))
 
@@ -84,8 +85,8 @@ def pair_samples(batches: DataFrame, samples: DataFrame, offsets: Offsets, selec
     ``local_start`` and ``local_end``.
     """
     b = (with_offset(batches.where(F.col("end_time").isNotNull() & F.col("start_time").isNotNull()), offsets)
-         .withColumn("local_start", _local("start_time"))
-         .withColumn("local_end", _local("end_time"))
+         .withColumn("local_start", local_time("start_time"))
+         .withColumn("local_end", local_time("end_time"))
          .where(F.col("local_end") >= F.col("local_start"))
          .drop("offset_minutes"))
 

@@ -252,3 +252,28 @@ def naming_violations(spark: SparkSession, root: str) -> DataFrame:
 def schema_changes(spark: SparkSession, root: str) -> DataFrame:
     """What changed in the catalog between consecutive captures of a server."""
     return K.schema_changes(*load(spark, root, "catalog_columns", "batches", "server_properties"))
+
+
+def estimated_clock_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Offsets from UTC told by requests that were also traced."""
+    batches, requests = load(spark, root, "batches", "requests")
+    return V.estimated_clock_offsets(batches, requests)
+
+
+ESTIMATED_CLOCK_OFFSETS_SQL = """
+WITH asked AS (SELECT DISTINCT capture_id, session_id, request_start_time FROM requests),
+gaps AS (
+  SELECT a.*, epoch_us(a.request_start_time) - epoch_us(b.start_time) AS gap
+  FROM asked a JOIN (SELECT DISTINCT capture_id, session_id, start_time FROM batches) b USING (capture_id, session_id)
+), fits AS (
+  SELECT DISTINCT capture_id, session_id, request_start_time, CAST(round(gap / 900000000.0) AS INTEGER) AS c FROM gaps
+  WHERE abs(gap - CAST(round(gap / 900000000.0) AS BIGINT) * 900000000) <= 1000000 AND round(gap / 900000000.0) BETWEEN -48 AND 56
+), votes AS (
+  SELECT capture_id, c, count(*) AS fitting,
+         row_number() OVER (PARTITION BY capture_id ORDER BY count(*) DESC, abs(c), c DESC) AS place,
+         lead(count(*), 1, 0) OVER (PARTITION BY capture_id ORDER BY count(*) DESC, abs(c), c DESC) AS runner_up
+  FROM fits GROUP BY capture_id, c
+)
+SELECT capture_id, c * 15 AS offset_minutes, fitting, requests, runner_up, 1 - runner_up / fitting AS confidence
+FROM votes JOIN (SELECT capture_id, count(*) AS requests FROM asked GROUP BY capture_id) USING (capture_id) WHERE place = 1
+"""

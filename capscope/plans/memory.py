@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capscope.operators import memory as M
 from capscope.operators.memory import COMPLETION_PREFIX, DEFAULT_MARKER, DASHES
-from capscope.plans.common import load
+from capscope.plans.common import CLOCK_OFFSETS_SQL, load, offsets_of
 from capscope.session import configure, fresh_folder
 from capscope.sources.logs import read_memory_logs
 
@@ -265,3 +265,23 @@ SELECT capture_id, type, subset, min(runtime) AS first_runtime, max(runtime) AS
 FROM ({MEMORY_CLERK_SERIES_SQL}) WHERE runtime IS NOT NULL
 GROUP BY capture_id, type, subset
 """
+
+
+def memory_at_slow_batches(spark: SparkSession, root: str) -> DataFrame:
+    """What each memory clerk held when a batch of over a second began."""
+    batches, lines, properties = load(spark, root, "batches", "memory_log_lines", "server_properties")
+    return M.memory_at_slow_batches(batches, lines, offsets_of(properties))
+
+
+MEMORY_AT_SLOW_BATCHES_SQL = f"""
+WITH slow AS (
+  SELECT DISTINCT ON (batch_seq) b.capture_id, b.batch_seq, b.hash_id,
+         b.start_time + to_microseconds(CAST(o.offset_hours * 3600000000 AS BIGINT)) AS at
+  FROM batches b JOIN ({CLOCK_OFFSETS_SQL}) o USING (capture_id) WHERE b.duration_us > 1000000
+)
+SELECT s.capture_id, s.batch_seq, s.hash_id, r.title AS clerk, r.runtime AS reading_time, r.int_value AS pages_allocated_kb
+FROM slow s JOIN ({MEMORY_COUNTERS_SQL}) r ON r.capture_id = s.capture_id AND r.runtime <= s.at
+WHERE r.complete AND starts_with(r.title, 'MEMORYCLERK') AND r.counter = 'Pages Allocated' AND r.value_type = 'integer'
+QUALIFY row_number() OVER (PARTITION BY s.batch_seq, r.title
+                           ORDER BY r.runtime DESC, r.file_name DESC, r.snapshot_no DESC, r.section_no DESC) = 1
+"""

@@ -162,3 +162,32 @@ def head_blockers(spark: SparkSession, root: str) -> DataFrame:
     """The sessions at the head of each sampled blocking chain."""
     samples, batches, properties = load(spark, root, "blocking_samples", "batches", "server_properties")
     return B.head_blockers(samples, batches, offsets_of(properties))
+
+
+def blocking_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Which queries waited for which, and how long."""
+    samples, batches, properties = load(spark, root, "blocking_samples", "batches", "server_properties")
+    return B.blocking_queries(samples, batches, offsets_of(properties))
+
+
+BLOCKING_QUERIES_SQL = f"""
+WITH started AS (
+  SELECT b.capture_id, b.session_id, b.batch_seq, b.hash_id,
+         b.start_time + to_microseconds(CAST(o.offset_hours * 3600000000 AS BIGINT)) AS at
+  FROM batches b JOIN ({CLOCK_OFFSETS_SQL}) o USING (capture_id)
+), samples AS (
+  SELECT DISTINCT ON (sample_seq) * FROM blocking_samples
+  WHERE blocking_session_id <> session_id AND capture_id IN (SELECT capture_id FROM ({CLOCK_OFFSETS_SQL}))
+), paired AS (
+  SELECT s.*, (SELECT max((b.at, b.batch_seq, b.hash_id)) FROM started b WHERE b.capture_id = s.capture_id
+               AND b.session_id = s.session_id AND b.at <= s.runtime) AS blocked,
+         (SELECT max((b.at, b.batch_seq, b.hash_id)) FROM started b WHERE b.capture_id = s.capture_id
+          AND b.session_id = s.blocking_session_id AND b.at <= s.runtime) AS blocking
+  FROM samples s
+), waits AS (
+  SELECT capture_id, session_id, blocking_session_id, blocked, blocking, max(wait_duration_ms) AS ms FROM paired GROUP BY ALL
+)
+SELECT capture_id, blocked[3] AS blocked_hash_id, blocking[3] AS blocking_hash_id, count(*) AS waits,
+       count(DISTINCT session_id) AS sessions, CAST(sum(ms) AS BIGINT) AS blocked_ms
+FROM waits GROUP BY ALL
+"""

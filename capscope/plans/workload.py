@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capscope.operators import statements as S
+from capscope.operators import trends as T
 from capscope.operators import workload as W
 from capscope.plans.common import FIRST_PAIR_SQL, first_pair, load, round_sql
 
@@ -235,3 +237,63 @@ SELECT capture_id, CAST(minute AS TIMESTAMP) AS minute, count(*) AS running,
        count(*) FILTER (WHERE minute = sm) AS starting
 FROM m GROUP BY capture_id, minute
 """
+
+
+def duration_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """When each query of a capture became lastingly slower."""
+    (batches,) = load(spark, root, "batches")
+    return T.duration_change_points(batches)
+
+
+DURATION_CHANGE_POINTS_SQL = """
+WITH runs AS (
+  SELECT DISTINCT ON (batch_seq) capture_id, hash_id, batch_seq, start_time, duration_us FROM batches
+  WHERE hash_id IS NOT NULL AND duration_us IS NOT NULL
+), ranked AS (
+  SELECT *, count(*) OVER s AS n, sum(duration_us) OVER s AS total,
+         rank() OVER (PARTITION BY capture_id, hash_id ORDER BY duration_us) - 1 AS faster,
+         count(*) OVER (PARTITION BY capture_id, hash_id, duration_us) AS equal
+  FROM runs WINDOW s AS (PARTITION BY capture_id, hash_id)
+), cuts AS (
+  SELECT *, sum(n - 2 * faster - equal) OVER w AS u, count(*) OVER w AS before_n, sum(duration_us) OVER w AS before_us
+  FROM ranked WINDOW w AS (PARTITION BY capture_id, hash_id ORDER BY start_time, batch_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), best AS (
+  SELECT * FROM cuts WHERE before_n > 0
+  QUALIFY row_number() OVER (PARTITION BY capture_id, hash_id ORDER BY u DESC, start_time, batch_seq) = 1
+), told AS (
+  SELECT capture_id, hash_id, start_time AS changed_at, before_n AS batches_before, n - before_n AS batches_after,
+         CAST(before_us AS DOUBLE) / before_n / 1000 AS mean_before_ms,
+         CAST(total - before_us AS DOUBLE) / (n - before_n) / 1000 AS mean_after_ms,
+         exp(-6 * CAST(u AS DOUBLE) * u / (CAST(n AS DOUBLE) * n * n + CAST(n AS DOUBLE) * n)) AS p_value, u
+  FROM best
+)
+SELECT * EXCLUDE (u) FROM told WHERE u > 0 AND p_value <= 0.05 AND mean_after_ms > mean_before_ms
+"""
+
+
+def statement_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of the statements that differ only in their literals."""
+    (batches,) = load(spark, root, "batches")
+    return S.statement_templates(batches)
+
+
+# The same tokens for an engine without possessive repeats.
+_TOKENS_SQL = "|".join(
+    p.replace("*+", "*").replace("++", "+").replace("?+", "?").replace("'", "''") for p in S.TOKENS.values())
+
+STATEMENT_TEMPLATES_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (batch_seq) * FROM batches WHERE text_data IS NOT NULL),
+told AS (
+  SELECT *, array_to_string([CASE WHEN regexp_matches(t, '^([Nn]?''|[0-9])') THEN '?' ELSE lower(t) END
+                             FOR t IN regexp_extract_all(text_data, '{_TOKENS_SQL}') IF NOT starts_with(t, '--') AND NOT starts_with(t, '/*')],
+                            chr(31)) AS tokens
+  FROM once
+), lists AS (
+  SELECT *, replace(replace(regexp_replace(chr(31) || replace(tokens, chr(31), chr(31) || chr(31)) || chr(31),
+                                           '(\x1f[?]\x1f)(\x1f,\x1f\x1f[?]\x1f)+', '\\1', 'g'), chr(31) || chr(31), ' '), chr(31), '') AS template
+  FROM told
+)
+SELECT template, count(*) AS executions, count(DISTINCT capture_id) AS captures, count(DISTINCT hash_id) AS fingerprints,
+       CAST(sum(duration_us) AS BIGINT) AS total_duration_us, CAST(sum(cpu) AS BIGINT) AS total_cpu, CAST(sum(reads) AS BIGINT) AS total_reads
+FROM lists GROUP BY template
+"""
