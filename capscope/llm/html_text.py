@@ -56,6 +56,7 @@ class Container:
     certain: bool = False
     named: bool = False
     header: bool = False
+    in_article: bool = False
     score: float = ELSEWHERE
 
 
@@ -71,12 +72,16 @@ class Block:
 
 
 @lru_cache(maxsize=8192)
-def _named(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether a tag's attributes hide it, name boilerplate, and name a header."""
+def _named(attributes: str, by_id: bool = True) -> tuple[bool, bool, bool]:
+    """Whether a tag's attributes hide it, name boilerplate, and name a header.
+
+    Ids of headings and of an article's sections are link targets made from their titles, so
+    they only count ``by_id``.
+    """
     hidden, names = False, []
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in NAMING:
+        if name in NAMING and (by_id or name != "id"):
             names += re.sub(r"([a-z])([A-Z])", r"\1-\2", value).split()
         hidden |= (name == "hidden" and value.lower() != "false" or name == "aria-hidden" and value.lower() == "true"
                    or name == "style" and re.search(r"display\s*:\s*none", value, re.I) is not None)
@@ -86,9 +91,11 @@ def _named(attributes: str) -> tuple[bool, bool, bool]:
 
 def _inside(tag: str, attributes: str, number: int, outer: Container) -> Container:
     """A new container with what its tag and names say of it."""
-    hidden, named, header = _named(attributes) if attributes and tag not in ("html", "body") else (False, False, False)
+    in_article = outer.in_article or outer.tag == "article"
+    by_id = not (in_article and tag == "section")
+    hidden, named, header = _named(attributes, by_id) if attributes and tag not in ("html", "body") else (False, False, False)
     return Container(tag, number, outer, hidden or tag in BOILERPLATE_TAGS, named or tag == "form",
-                     (header or tag == "header") and tag != "article")
+                     (header or tag == "header") and tag != "article", in_article)
 
 
 def _rate(containers: list[Container], sizes: list[int]) -> None:
@@ -164,7 +171,7 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
                 while stack.pop().tag != tag:
                     pass
         close("" if found[2] else tag)
-        if tag not in CONTAINERS and not found[2] and found[4] and any(_named(found[4])[:2]):
+        if tag not in CONTAINERS and not found[2] and found[4] and any(_named(found[4], False)[:2]):
             block.container = Container(tag, stack[-1].number, score=IN_BOILERPLATE)
     if at < len(page):
         block.parts.append(page[at:])
@@ -184,7 +191,9 @@ def content_score(block: Block, text: str) -> float:
     if block.container.score == IN_BOILERPLATE:
         return IN_BOILERPLATE
     kind = 1.0 if block.tag in ("p", "h1", "h2", "h3", "pre", "blockquote") else 0.0
-    return block.container.score + kind + min(3.0, math.log1p(len(text) / 40)) - 5.0 * min(1.0, block.linked / len(text))
+    # Articles list links too; elsewhere such lists are menus.
+    links = 2.0 if block.container.score == IN_ARTICLE else 5.0
+    return block.container.score + kind + min(3.0, math.log1p(len(text) / 40)) - links * min(1.0, block.linked / len(text))
 
 
 def minimum_cut(scores: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:

@@ -46,40 +46,38 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def _with_variable_level(tree: DataFrame, level: int) -> DataFrame:
-    """``tree`` with ``*`` for the rare segments of a level, below each branch where it is variable."""
-    above, segment = F.slice("parts", 1, level), F.get("parts", F.lit(level))
-    segments = (tree.where(segment.isNotNull()).groupBy("host", above.alias("above"), segment.alias("segment"))
-                .agg(F.sum("urls").alias("urls")))
-    variable = (segments.where(F.col("urls") < FREQUENT).groupBy("host", "above")
-                .agg(F.count("*").alias("segments"), F.sum("urls").alias("urls"))
-                .where((F.col("segments") >= MIN_SEGMENTS) & (F.col("urls") <= URLS_PER_SEGMENT * F.col("segments")))
-                .select("host", "above", F.lit(True).alias("variable")))
-    frequent = segments.where(F.col("urls") >= FREQUENT).select("host", "above", "segment", F.lit(True).alias("frequent"))
-    return (tree.withColumn("above", above).withColumn("segment", segment)
-            .join(variable, ["host", "above"], "left").join(frequent, ["host", "above", "segment"], "left")
-            .withColumn("parts", F.when(F.col("variable") & F.col("frequent").isNull() & F.col("segment").isNotNull(),
-                                        F.concat("above", F.array(F.lit("*")), F.slice("parts", level + 2, F.size("parts"))))
-                        .otherwise(F.col("parts"))).drop("above", "segment", "variable", "frequent"))
+def _first_variable_levels(tree: DataFrame) -> DataFrame:
+    """For each path with one, its first level that is variable and where its own segment is rare.
+
+    Levels above that one are settled, and those below have to be read again once it is ``*``.
+    """
+    branch = ["host", "level", "above"]
+    levels = (tree.select("host", "shape", "parts", "urls", F.posexplode("parts").alias("level", "segment"))
+              .withColumn("above", F.xxhash64(F.slice("parts", F.lit(1), F.col("level")))).drop("parts"))
+    rare = levels.groupBy(*branch, "segment").agg(F.sum("urls").alias("urls")).where(F.col("urls") < FREQUENT)
+    variable = (rare.groupBy(*branch).agg(F.count("*").alias("segments"), F.sum("urls").alias("urls"))
+                .where((F.col("segments") >= MIN_SEGMENTS) & (F.col("urls") <= URLS_PER_SEGMENT * F.col("segments"))).select(*branch))
+    return (levels.join(rare.join(variable, branch).select(*branch, "segment"), [*branch, "segment"], "left_semi")
+            .groupBy("host", "shape").agg(F.min("level").alias("level")))
 
 
 def templates(urls: DataFrame) -> DataFrame:
     """``host``, ``shape`` and ``template`` of every shape, with its ``urls``, ``labelled`` and ``bad``.
 
     ``urls`` has ``host``, ``shape`` (the path with digits replaced) and ``bad`` (NULL: no label).
-    Levels are read from the top, as deep as enough paths share a branch for one to be variable.
+    All levels are read at once; passes grow with the variable levels of one path, not with its length.
     """
     tree = (urls.groupBy("host", "shape")
             .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
             .withColumn("parts", F.split(F.regexp_replace("shape", "^/", ""), "/")))
-    tree, level = store(tree, "templates"), 0
+    tree = store(tree, "templates")
     while True:
-        # Each level reads the tree several times.
-        tree, level = store(_with_variable_level(tree, level), "templates"), level + 1
-        deeper = tree.where(F.size("parts") > level).groupBy("host", F.slice("parts", 1, level)).count()
-        if deeper.where(F.col("count") >= MIN_SEGMENTS).isEmpty():
-            break
-    return tree.select("host", "shape", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("template"), "urls", "labelled", "bad")
+        variable = store(_first_variable_levels(tree), "variable-levels")
+        if variable.isEmpty():
+            return tree.select("host", "shape", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("template"), "urls", "labelled", "bad")
+        starred = F.transform("parts", lambda part, i: F.when(i == F.col("level"), F.lit("*")).otherwise(part))
+        tree = store(tree.join(variable, ["host", "shape"], "left").withColumn(
+            "parts", F.when(F.col("level").isNull(), F.col("parts")).otherwise(starred)).drop("level"), "templates")
 
 
 def purity(shapes: DataFrame) -> DataFrame:
@@ -95,7 +93,9 @@ def purity(shapes: DataFrame) -> DataFrame:
     share = F.col("parent_share")
     error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
     similar = F.abs(F.col("bad") - share * F.col("labelled")) <= SIMILAR * error * F.col("labelled")
-    marked = leaves.join(parents, ["host", "parent"]).withColumn("branch", F.when(similar, F.col("parent")).otherwise(F.col("template")))
+    # A folder's own page, "/a/", is no part of the branch of what lies below it.
+    branch = F.struct(similar.alias("merged"), F.when(similar, F.col("parent")).otherwise(F.col("template")).alias("path"))
+    marked = leaves.join(parents, ["host", "parent"]).withColumn("branch", branch)
     merged = marked.groupBy("host", "branch").agg(*counts)
     return (marked.select("host", "template", "branch").join(merged, ["host", "branch"]).join(hosts, "host")
             .select("host", "template", smooth(F.col("bad"), F.col("labelled"), F.col("host_share")).alias("bad_share")))

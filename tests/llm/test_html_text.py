@@ -50,6 +50,16 @@ def test_articles_in_wrappers_that_look_like_boilerplate(wrapper, inner):
     assert main_text(page) == "\n\n".join(p.strip() for p in story)
 
 
+def test_headings_sections_and_link_lists_of_an_article_stay():
+    # A made-up article whose ids come from its titles.
+    page = """<nav><a href=/>Home</a></nav><article><h1 id="search">Search</h1><p>How search works.</p>
+<h2 id="social-history">Social history</h2><p>It began long ago.</p>
+<section id="related-work"><h2 id="related">Related work</h2><p>Others did so, too.</p><ul><li><a href=1>A first paper</a></li><li><a href=2>A second</a></li></ul></section>
+<section id="comments" class="comments"><p>First! What a long and interesting article this was, thank you.</p></section></article>"""
+    assert main_text(page).split("\n\n") == ["Search", "How search works.", "Social history", "It began long ago.", "Related work",
+                                             "Others did so, too.", "A first paper", "A second"]
+
+
 def test_long_comments_and_hidden_parts_stay_out():
     talk = "I have never seen the sea myself, but I liked this. " * 40
     story = "The sea rises twice a day, and sailors know the hours by heart. " * 5

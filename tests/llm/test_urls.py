@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 from capscope.llm import urls
+from capscope.llm.common import store
 
 BLOCK, ALLOW = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
 ODD = [None, "", "no scheme", "http://", "HTTP://WWW.Example.COM/de/x?y#z", "http://a.net", "http://a.net/", "http://xnet/", "//a.net/",
@@ -68,3 +69,19 @@ def test_no_rows_and_no_labels(spark):
     plain = urls.judge(pages.selectExpr("page_id", "url", "cast(null as int) bad"), BLOCK, ALLOW)
     assert {r.verdict for r in plain.where("page_id >= 1000").collect()} == {"allow"}
     assert "Python" not in plain._jdf.queryExecution().toString()
+
+
+def test_a_folder_page_is_judged_apart_from_what_lies_below(spark):
+    rows = [(f"http://h.org/a/?{i}", 1) for i in range(300)] + [(f"http://h.org/a/page-{chr(97 + i % 26)}{chr(97 + i // 26)}", 0) for i in range(600)]
+    pages = spark.createDataFrame([(i, u, b) for i, (u, b) in enumerate(rows)], "page_id long, url string, bad int")
+    got = {(r.path == "/a/", r.verdict) for r in urls.judge(pages, [], []).collect()}
+    assert got == {(True, "block"), (False, "allow")}
+
+
+def test_long_shared_paths_need_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(urls, "store", lambda df, purpose: stored.append(purpose) or store(df, purpose))
+    deep = "/".join(["calendar"] * 300)
+    rows = [(f"http://h.org/{deep}/{chr(97 + i % 26)}{chr(97 + i // 26)}/x", None) for i in range(40)]
+    pages = spark.createDataFrame([(i, u, b) for i, (u, b) in enumerate(rows)], "page_id long, url string, bad int")
+    assert {r.template for r in urls.judge(pages, [], []).collect()} == {f"/{deep}/*/x"} and len(stored) <= 6
