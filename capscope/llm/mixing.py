@@ -7,6 +7,7 @@ kept with its cell's calibrated probability.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from capscope.llm.common import store
 
 DIMENSIONS = ("source", "lang", "topic")
+#: Values that a warning names.
+NAMED = 20
 #: A text's topic is the first whose marks it contains, else "general".
 TOPIC_MARKS = {"licensing": ("icense", "opyright"), "contact": ("@", "http")}
 BYTES_PER_TOKEN = 4
@@ -35,14 +38,19 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return marginal.select(dimension, (F.col("mass") / F.lit(total)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, sweeps: int = 12,
+class UnmetTargetWarning(UserWarning):
+    """The mix has less of some values than their targets ask for."""
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, sweeps: int = 100,
          tolerance: float = 0.01) -> DataFrame:
     """``cells`` with the share of its tokens that each one gives, as ``probability``.
 
     ``targets`` maps a dimension to a table of its values and their ``share`` of the mix, which
     has ``keep`` of all tokens at most.  A value without a target gives nothing.  Where a target
     exceeds what there is, all of that is taken and the mix falls short by the rest.  Sweeps end
-    when no cell changes by more than ``tolerance``, or after ``sweeps``.
+    when no cell changes by more than ``tolerance``, or after ``sweeps``.  Values that then miss
+    their target by more than that share are named in an ``UnmetTargetWarning``.
     """
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     wanted = {d: store(t.select(d, (F.col("share") * budget).alias("wanted")), "targets") for d, t in targets.items()}
@@ -60,9 +68,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, sweeps: i
         moved = state.agg(F.max(F.abs(F.col("weight") - F.col("was")) / F.col("tokens"))).first()[0]
         if moved is None or moved <= tolerance:
             break
+    missed = reduce(DataFrame.unionByName, (_missed(state, d, t, tolerance) for d, t in wanted.items()))
+    named = [f"{r.dimension} {r.value!r} has {r.share:.0%}" for r in missed.orderBy("share", "dimension", "value").limit(NAMED + 1).collect()]
+    if named:
+        warnings.warn(f"below target: {', '.join(named[:NAMED])}{' and more' * (len(named) > NAMED)}", UnmetTargetWarning, stacklevel=2)
     return state.select(*targets, (F.col("weight") / F.col("tokens")).alias("probability"))
 
 
+def _missed(state: DataFrame, dimension: str, target: DataFrame, tolerance: float) -> DataFrame:
+    """Values of a dimension that are given less than they should, with the share that they have of it."""
+    given = state.groupBy(dimension).agg(F.sum("weight").alias("given"))
+    share = F.coalesce("given", F.lit(0.0)) / F.col("wanted")
+    return (target.where("wanted > 0").join(given, dimension, "left").where(share < 1 - tolerance)
+            .select(F.lit(dimension).alias("dimension"), F.col(dimension).alias("value"), share.alias("share")))
+
+
 def cell_of(source: Column, lang: Column, text: Column, topic: Column | None = None) -> list[Column]:
     """A document's cell; NULL and empty values of a dimension are one value, ``''``."""
     values = (source.cast("string"), lang.cast("string"), topic_of(text) if topic is None else topic)

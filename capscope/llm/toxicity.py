@@ -166,14 +166,14 @@ def _sketch(text: str | None) -> int:
     return min((xxhash.xxh64_intdigest(b" ".join(words[i:i + 4])) for i in range(max(1, len(words) - 3))), default=0) >> 1
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_000, max_terms: int = 5_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_000) -> Model:
     """Learn insults from labelled documents.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; NULL rows are skipped, and a document that
     is labelled both ways counts as toxic).  At most ``sample`` documents, chosen by a hash of
     their id, are read; near copies among them count once.  A term is kept when its share of
     toxic documents stands out by more than chance would give among all terms tried; a stem must
-    also owe no more than half of its uses to one word.  At most ``max_terms`` terms reach the driver.  Without toxic examples the model knows only threats.
+    also owe no more than half of its uses to one word.  Without toxic examples the model knows only threats.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -208,7 +208,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_000, max_terms: int
     terms = store(rows.select("toxic", "text").mapInArrow(count_terms, "term string, bad long, good long")
                   .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad >= 3"), "terms")
     tried = max(1, terms.count())
-    found = _standing_out(terms, bad, good, tried).limit(max_terms).collect()
+    found = _standing_out(terms, bad, good, tried).collect()  # terms of the sample that mark toxic texts
     uses = _uses(rows.where("toxic > 0").select("text"), {r["term"] for r in found})
     # A passage that several documents share gives its words one context, however often it is copied.
     checked = terms.join(F.broadcast(uses), "term").where("of_one_word * 2 <= contexts or term not like '%*'").withColumn("bad", F.least("bad", "contexts"))

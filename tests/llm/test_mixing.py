@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from capscope.llm import mixing
@@ -25,7 +26,8 @@ def test_raking_meets_every_marginal(spark):
 def test_scarce_values_give_all_they_have(spark):
     table = spark.createDataFrame([("a", "en", "x", 10), ("b", "en", "x", 990)], "source string, lang string, topic string, tokens long")
     half = {"source": spark.createDataFrame([("a", .5), ("b", .5)], "source string, share double")}
-    got = {r.source: r.probability for r in mixing.rake(table, half, keep=0.5).collect()}
+    with pytest.warns(mixing.UnmetTargetWarning, match="source 'a' has 4%$"):
+        got = {r.source: r.probability for r in mixing.rake(table, half, keep=0.5).collect()}
     assert got["a"] == 1.0 and abs(got["b"] - 250 / 990) < 1e-6
 
 
