@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from capscope.functions.columns import name_key
 from capscope.operators.fleet import capture_pairs
+from capscope.session import store
 
 # Names that hint at leftovers, need quoting, or end in a sign.
 NAMING_RULES = (("leftover", "temp[_]%"), ("character", "%[^a-z0-9_]%"), ("ending", "%[_ ]"))
@@ -125,6 +126,15 @@ def naming_violations(catalog: DataFrame, rules: Sequence[tuple[str, str]] = NAM
     return names.where("name is not null").select(*kind, "column_name", F.explode(broken).alias("rule")).distinct()
 
 
+def _pair_sides(catalog: DataFrame, batches: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each capture with a catalog, once per consecutive pair that it belongs to."""
+    held = catalog.select("capture_id").where("capture_id is not null").distinct()
+    pairs = capture_pairs(batches.join(held, "capture_id", "left_semi"), properties.join(held, "capture_id", "left_semi"))
+    pairs = pairs.select("baseline_capture", "current_capture")
+    return pairs.select("*", F.col("baseline_capture").alias("capture_id"), F.lit(False).alias("is_current")).unionByName(
+        pairs.select("*", F.col("current_capture").alias("capture_id"), F.lit(True).alias("is_current")))
+
+
 def schema_changes(catalog: DataFrame, batches: DataFrame, properties: DataFrame) -> DataFrame:
     """Objects and columns added, removed or retyped between consecutive
     captures of a server.
@@ -133,11 +143,7 @@ def schema_changes(catalog: DataFrame, batches: DataFrame, properties: DataFrame
     tagged with the pairs it belongs to, and one aggregate per pair and name
     compares both sides.  Columns count only where both captures have the object.
     """
-    held = catalog.select("capture_id").where("capture_id is not null").distinct()
-    pairs = capture_pairs(batches.join(held, "capture_id", "left_semi"), properties.join(held, "capture_id", "left_semi"))
-    pairs = pairs.select("baseline_capture", "current_capture")
-    sides = pairs.select("*", F.col("baseline_capture").alias("capture_id"), F.lit(False).alias("is_current")).unionByName(
-        pairs.select("*", F.col("current_capture").alias("capture_id"), F.lit(True).alias("is_current")))
+    sides = _pair_sides(catalog, batches, properties)
     named = catalog.select("capture_id", name_key("schema_name").alias("schema_name"), name_key("object_name").alias("object_name"),
                            name_key("column_name").alias("column_name"), "type_desc", "type_name")
     objects = named.select("capture_id", "schema_name", "object_name", F.lit(None).cast("string").alias("column_name"), F.col("type_desc").alias("type"))
@@ -153,3 +159,56 @@ def schema_changes(catalog: DataFrame, batches: DataFrame, properties: DataFrame
     change = F.when(~F.col("before"), "added").when(~F.col("after"), "removed").when(~F.col("old_type").eqNullSafe(F.col("new_type")), "retyped")
     found = compared.where("column_name is null").unionByName(compared.where("column_name is not null").join(kept, same, "left_semi"))
     return found.withColumn("change", change).where("change is not null").select(*pair, *name, "change", "old_type", "new_type")
+
+
+PAIR, OLD, NEW = ["baseline_capture", "current_capture"], ["old_schema", "old_name"], ["new_schema", "new_name"]
+
+
+def renamed_objects(catalog: DataFrame, batches: DataFrame, properties: DataFrame, least: float = 0.5) -> DataFrame:
+    """Objects that vanished between consecutive captures of a server, each
+    with the new object that it most likely lives on as.
+
+    ``similarity`` is the share of column names that both have.  Old and new
+    objects are matched one to one, the most similar pairs first.
+    """
+    own = catalog.where(~F.col("shipped"))
+    column = F.when(F.col("column_name").isNotNull(), name_key("column_name"))
+    side = lambda current: F.bool_or(F.col("is_current") == F.lit(current))
+    objects = (own.select("capture_id", name_key("schema_name").alias("schema"), name_key("object_name").alias("name"), column.alias("column"), "type_desc")
+               .join(_pair_sides(own, batches, properties), "capture_id").groupBy(*PAIR, "schema", "name")
+               .agg(side(False).alias("before"), side(True).alias("after"), F.collect_set("column").alias("columns"), F.collect_set("type_desc").alias("types"))
+               .where((F.col("before") != F.col("after")) & (F.size("columns") > 0)))
+    open_pairs = store(_similar(store(objects, "objects"), least), "renames")
+    order = F.struct((-F.col("similarity")).alias("a"), (-F.col("shared_columns")).alias("b"), *OLD, *NEW)
+    matches = None
+    while not open_pairs.isEmpty():
+        # A pair that is the first choice of both its objects is one that a walk through all pairs in order takes.
+        firsts = [open_pairs.groupBy(*PAIR, *names).agg(F.min(order).alias("first")).select(*PAIR, "first.*").select(*PAIR, *OLD, *NEW) for names in (OLD, NEW)]
+        found = store(open_pairs.join(firsts[0].intersect(firsts[1]), [*PAIR, *OLD, *NEW], "left_semi"), "renames")
+        matches = found if matches is None else matches.unionByName(found)
+        for names in (OLD, NEW):
+            open_pairs = open_pairs.join(found.select(*PAIR, *names), [*PAIR, *names], "left_anti")
+        open_pairs = store(open_pairs, "renames")
+    return (open_pairs if matches is None else matches).select(*PAIR, *OLD, *NEW, "shared_columns", "similarity")
+
+
+def _similar(objects: DataFrame, least: float) -> DataFrame:
+    """Removed and added objects of one type that share at least ``least`` of their columns.
+
+    Such objects share one of their rarest columns, as many as may differ and
+    one more, so those with only common ones like ``id`` in common never meet.
+    """
+    uses = objects.select(*PAIR, F.explode("columns").alias("column")).groupBy(*PAIR, "column").agg(F.count("*").alias("uses"))
+    names = [*PAIR, "schema", "name"]
+    listed = objects.select(*names, F.explode("columns").alias("column")).join(uses, [*PAIR, "column"]).groupBy(*names).agg(
+        F.array_sort(F.collect_list(F.struct("uses", "column"))).alias("rarest"))
+    apart = F.size("rarest") - F.ceil(F.size("rarest") * F.lit(least) - 1e-9).cast("int") + 1
+    keyed = listed.join(objects, names).withColumn("rare", F.explode(F.slice("rarest", F.lit(1), apart)))
+    side = lambda current, schema, name: keyed.where("after" if current else "before").select(
+        *PAIR, F.col("rare.column").alias("rare"), F.col("schema").alias(schema), F.col("name").alias(name),
+        F.col("columns").alias(f"{name}_columns"), F.col("types").alias(f"{name}_types"))
+    shared = F.size(F.array_intersect("old_name_columns", "new_name_columns")).cast("long")
+    met = side(False, *OLD).join(side(True, *NEW), [*PAIR, "rare"]).where(F.arrays_overlap("old_name_types", "new_name_types"))
+    return (met.withColumn("shared_columns", shared)
+            .withColumn("similarity", F.col("shared_columns") / (F.size("old_name_columns") + F.size("new_name_columns") - F.col("shared_columns")))
+            .where(F.col("similarity") >= least).select(*PAIR, *OLD, *NEW, "shared_columns", "similarity").distinct())

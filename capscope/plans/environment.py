@@ -277,3 +277,9 @@ gaps AS (
 SELECT capture_id, c * 15 AS offset_minutes, fitting, requests, runner_up, 1 - runner_up / fitting AS confidence
 FROM votes JOIN (SELECT capture_id, count(*) AS requests FROM asked GROUP BY capture_id) USING (capture_id) WHERE place = 1
 """
+
+
+def renamed_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Vanished objects that live on under another name."""
+    catalog, batches, properties = load(spark, root, "catalog_columns", "batches", "server_properties")
+    return K.renamed_objects(catalog, batches, properties)

@@ -90,6 +90,33 @@ def test_schema_changes(spark):
                                    ("A", "orders", "new", "added", None, "int")]))
 
 
+def plain_renames(old: dict, new: dict) -> list[tuple]:
+    """All pairs in order of similarity, each taken while both its objects are free."""
+    ranked = sorted((-len(a & b) / len(a | b), -len(a & b), o, n) for o, a in old.items() for n, b in new.items() if 2 * len(a & b) >= len(a | b))
+    found, taken = [], set()
+    for similarity, shared, o, n in ranked:
+        if not {("old", o), ("new", n)} & taken:
+            taken |= {("old", o), ("new", n)}
+            found.append((o, n, -shared, -similarity))
+    return sorted(found)
+
+
+def test_renamed_objects(spark):
+    pick = random.Random(8)
+    some = lambda tag: {f"{tag}{i:02}": {"id", *pick.sample("abcdefgh", pick.randrange(1, 6))} for i in range(25)}
+    old, new = some("old"), some("new")
+    new["new99"], old["old99"] = {"only"}, {"other"}
+
+    def held(capture, name, column, shipped=False, of="USER_TABLE"):
+        return dict(capture_id=capture, schema_name="Dbo", object_name=name, column_name=column, type_desc=of, shipped=shipped)
+    both = [held(c, "Kept", x) for c in "AB" for x in "abc"] + [held("A", "vendor", "only", True), held("A", "view", "only", of="VIEW"), held("A", "bare", None)]
+    table = rows(spark, "catalog_columns", *both, *(held("A", f"{n.upper()} ", x.upper()) for n, c in old.items() for x in c), *(held("B", n, x) for n, c in new.items() for x in c))
+    batches = rows(spark, "batches", *(dict(capture_id=c, start_time=at(1, day=d)) for d, c in enumerate("AB", 1)))
+    names = rows(spark, "server_properties", *(dict(capture_id=c, source="server_properties", name="SQLServerName", value="S1") for c in "AB"))
+    got = sorted((r.old_name, r.new_name, r.shared_columns, r.similarity) for r in catalog.renamed_objects(table, batches, names).collect())
+    assert got == plain_renames(old, new) and len(got) > 10
+
+
 def test_covering_index_advice(spark):
     statements = ["CREATE INDEX [missing_index_1 ON x (y)] ON [Db].[dbo].[T, (a)] ([a], [b]) INCLUDE ([c], [d])", "create index i on dbo.[t, (A)](A) include (D)",
                   "CREATE INDEX i ON [dbo].[T, (a)] ([b])", "CREATE INDEX i ON [dbo].[T, (a)] ([A] , [B]) INCLUDE ([d],[C], [a])", "CREATE INDEX i", None,
