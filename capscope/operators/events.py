@@ -82,25 +82,17 @@ def events_per_minute(events: DataFrame, event_names: DataFrame) -> DataFrame:
             .groupBy("capture_id", "event_name", "minute").agg(F.sum("events").alias("events")))
 
 
-def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
-                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
-    """Events that fired inside executions of the chosen fingerprint(s).
-
-    An event pairs with a batch of the same capture, session, connection and
-    database when ``event.start >= batch.start`` and
-    ``batch.start < event.end <= batch.end``.  ``hash_ids`` is one id, a list,
-    or a DataFrame with a ``hash_id`` column.  Besides the four equality
-    keys the join matches the time bucket of the event's end with the
-    buckets its batch spans (:mod:`capscope.operators.intervals`), so a busy
-    session is split over many tasks and no pair is found twice.  Only the
-    texts of found pairs are then read, by sequence number; copies of a row share theirs.
-    """
+def executions_of(batches: DataFrame, hash_ids) -> DataFrame:
+    """Finished batches of one fingerprint, of several, or of those in a DataFrame."""
     b = batches.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     if isinstance(hash_ids, DataFrame):
-        b = b.join(bounded_broadcast(hash_ids.select("hash_id")), "hash_id", "left_semi")
-    else:
-        ids = [hash_ids] if isinstance(hash_ids, int) else list(hash_ids)
-        b = b.where(F.col("hash_id").isin(ids))
+        return b.join(bounded_broadcast(hash_ids.select("hash_id")), "hash_id", "left_semi")
+    ids = [hash_ids] if isinstance(hash_ids, int) else list(hash_ids)
+    return b.where(F.col("hash_id").isin(ids))
+
+
+def events_inside(labelled: DataFrame, b: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Pairs of events and the batches that they fired in, without any texts."""
     e = labelled.where(F.col("end_time").isNotNull()).select(
         "capture_id", "session_id", "conn_id", "database_id", "event_seq", "event_name", "subclass_name",
         F.col("start_time").alias("event_start_time"), F.col("end_time").alias("event_end_time"))
@@ -115,7 +107,24 @@ def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
                 i["hash_id"], i["database_id"], i["session_id"], i["conn_id"], i["start_time"], i["end_time"],
                 i["duration_us"], i["cpu"], i["reads"], i["writes"], p["event_start_time"], p["event_end_time"]]
 
-    pairs = store(interval_join(b.drop("text_data"), e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes), "pairs")
+    return interval_join(b.drop("text_data"), e, keys, "start_time", "end_time", "event_end_time", inside, cols, bucket_minutes)
+
+
+def events_for_query(labelled: DataFrame, batches: DataFrame, hash_ids,
+                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Events that fired inside executions of the chosen fingerprint(s).
+
+    An event pairs with a batch of the same capture, session, connection and
+    database when ``event.start >= batch.start`` and
+    ``batch.start < event.end <= batch.end``.  ``hash_ids`` is one id, a list,
+    or a DataFrame with a ``hash_id`` column.  Besides the four equality
+    keys the join matches the time bucket of the event's end with the
+    buckets its batch spans (:mod:`capscope.operators.intervals`), so a busy
+    session is split over many tasks and no pair is found twice.  Only the
+    texts of found pairs are then read, by sequence number; copies of a row share theirs.
+    """
+    b = executions_of(batches, hash_ids)
+    pairs = store(events_inside(labelled, b, bucket_minutes), "pairs")
     found, texts = pairs, ((b, "batch_seq", "text_data"), (labelled, "event_seq", "event_text"))
     for side, seq, name in texts:
         of = found.select(F.col("capture_id").alias("of_capture"), F.col(seq).alias("of_seq")).distinct()

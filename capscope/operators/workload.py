@@ -179,21 +179,24 @@ def sample_text(batches: DataFrame) -> DataFrame:
             .groupBy("capture_id", "hash_id").agg(F.min("text_data").alias("text_data")))
 
 
+def largest_readers(batches: DataFrame, n: int) -> DataFrame:
+    """Per capture, the ``n`` (hash_id, database_id) groups with most reads."""
+    totals = batches.groupBy("capture_id", "hash_id", "database_id").agg(F.sum("reads").alias("total_reads"))
+    rank = Window.partitionBy("capture_id").orderBy(
+        F.col("total_reads").desc_nulls_last(), F.col("hash_id").asc_nulls_last(),
+        F.col("database_id").asc_nulls_last())
+    return totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn")
+
+
 def top_readers(batches: DataFrame, n: int = 20) -> DataFrame:
-    """Per capture, the ``n`` (hash_id, database_id) groups with most reads,
-    with the fingerprint's smallest text.
+    """:func:`largest_readers` with the fingerprint's smallest text.
 
     Ranking happens before texts are looked up, so texts are never carried
     through it.  Only the texts of ranked fingerprints are then reduced to
     one each.  Groups whose fingerprint has no text drop after the limit, as
     a text lookup by inner join would.
     """
-    totals = batches.groupBy("capture_id", "hash_id", "database_id").agg(F.sum("reads").alias("total_reads"))
-    rank = Window.partitionBy("capture_id").orderBy(
-        F.col("total_reads").desc_nulls_last(), F.col("hash_id").asc_nulls_last(),
-        F.col("database_id").asc_nulls_last())
-    top = store(totals.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= n).drop("rn"), "ranked")
-    keys = ["capture_id", "hash_id"]
+    top, keys = store(largest_readers(batches, n), "ranked"), ["capture_id", "hash_id"]
     ranked = batches.join(bounded_broadcast(top.select(*keys).distinct()), keys, "left_semi")
     return (sample_text(ranked).join(top, keys)
             .select("capture_id", "hash_id", "database_id", "text_data", "total_reads"))

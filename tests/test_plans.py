@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import pytest
 
+from capscope.operators import events as E
 from capscope.operators import memory as M
 from capscope.operators import waits as Q
 from capscope.operators import workload as W
 from capscope.plans import drift, environment, events, fleet, memory, waits, workload
-from capscope.plans.common import load
+from capscope.plans.common import busiest_fingerprint, load
 
 
 def plan_of(df) -> str:
@@ -83,7 +84,9 @@ def test_repeated_batches_found_without_a_window(spark, sf001):
 
 
 def test_texts_take_no_part_in_matching_events(spark, sf001):
-    text = plan_of(events.events_for_query(spark, sf001))
+    tables = load(spark, sf001, "trace_events", "event_names", "subclass_names", "batches")
+    runs = E.executions_of(tables[3], busiest_fingerprint(tables[3]).first().hash_id)
+    text = plan_of(E.events_inside(E.label_events(*tables[:3]), runs))
     bucketed = [ln for ln in text.split("\n") if "_bucket" in ln]
     assert "EqualTo(hash_id" in text and bucketed
     assert not any("text" in ln for ln in bucketed)

@@ -96,7 +96,7 @@ def test_top_readers_drops_textless_after_limit(spark):
 def test_top_readers_rank_without_texts(spark, sf001):
     from capscope.plans.common import load
     (batches,) = load(spark, sf001, "batches")
-    plan = W.top_readers(batches, 20)._jdf.queryExecution().optimizedPlan().toString()
+    plan = W.largest_readers(batches, 20)._jdf.queryExecution().optimizedPlan().toString()
     ranked = plan[plan.index("Window ["):]
     assert "text_data" not in ranked.split("Relation")[0]
 
