@@ -56,6 +56,16 @@ def test_followed_batches_are_stored_once_over_stops(spark):
     assert [r.batch_seq for r in jobs.read_followed_batches(spark, table, set_apart=True).collect()] == [5]
 
 
+def test_rows_without_a_sequence_number_are_set_apart(spark):
+    work = tempfile.mkdtemp(prefix="follow-")
+    inbox, progress, table = (os.path.join(work, n) for n in ("inbox", "progress", "table"))
+    for numbers in ((None, None), (None, 3)):
+        batch(spark, [dict(batch_seq=n) for n in numbers]).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.follow_batches(spark, inbox, progress, table)
+    assert [r.batch_seq for r in jobs.read_followed_batches(spark, table).collect()] == [3]
+    assert [r.batch_seq for r in jobs.read_followed_batches(spark, table, set_apart=True).collect()] == [None] * 3
+
+
 def test_followed_batches_before_the_first_delivery(spark):
     assert jobs.read_followed_batches(spark, os.path.join(tempfile.mkdtemp(), "none")).count() == 0
 
