@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capscope.operators import associations as A
 from capscope.operators import fleet as Q
 from capscope.plans.common import (
     CAPTURE_PAIRS_SQL, CLOCK_OFFSETS_SQL, SERVER_NAMES_SQL, load, offsets_of, round_sql)
@@ -180,3 +181,51 @@ LEFT JOIN w ON w.capture_id = i.capture_id
 LEFT JOIN e ON e.capture_id = i.capture_id
 WHERE i.capture_id IS NOT NULL
 """
+
+
+def settings_behind_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Which changes of database settings go with slower queries across the fleet."""
+    return A.settings_behind_regressions(*load(spark, root, "batches", "capture_databases", "server_settings", "server_properties"))
+
+
+def _ln_choose_sql(n: str, k: str) -> str:
+    return f"(lgamma({n} + 1.0) - lgamma({k} + 1.0) - lgamma({n} - {k} + 1.0))"
+
+
+SETTINGS_BEHIND_REGRESSIONS_SQL = f"""
+WITH pairs AS ({CAPTURE_PAIRS_SQL}),
+names AS (SELECT DISTINCT capture_id, database_id, lower(rtrim(name)) AS database FROM capture_databases WHERE name IS NOT NULL),
+runs AS (SELECT DISTINCT batch_seq, capture_id, database_id, hash_id, duration_us FROM batches
+         WHERE hash_id IS NOT NULL AND duration_us IS NOT NULL),
+means AS (SELECT capture_id, database, hash_id, CAST(sum(duration_us) AS HUGEINT) AS total, count(*) AS n
+          FROM runs JOIN names USING (capture_id, database_id) GROUP BY ALL),
+cases AS (
+  SELECT p.baseline_capture, p.current_capture, b.database,
+         2 * count(*) FILTER (c.total * b.n > b.total * c.n) > count(*) AS slower
+  FROM pairs p JOIN means b ON b.capture_id = p.baseline_capture
+  JOIN means c ON c.capture_id = p.current_capture AND c.database = b.database AND c.hash_id = b.hash_id
+  GROUP BY ALL
+), held AS (
+  SELECT capture_id, lower(rtrim(database_name)) AS database, lower(rtrim(name)) AS setting, max(value COLLATE "binary") AS value
+  FROM server_settings WHERE source = 'database_scoped' AND value IS NOT NULL GROUP BY ALL
+), counts AS (
+  SELECT b.setting, count(*) FILTER (b.value <> c.value) AS changed, count(*) FILTER (b.value <> c.value AND s.slower) AS changed_slower,
+         count(*) FILTER (b.value = c.value) AS kept, count(*) FILTER (b.value = c.value AND s.slower) AS kept_slower
+  FROM cases s JOIN held b ON b.capture_id = s.baseline_capture AND b.database = s.database
+  JOIN held c ON c.capture_id = s.current_capture AND c.database = s.database AND c.setting = b.setting
+  GROUP BY b.setting HAVING count(*) FILTER (b.value <> c.value) > 0
+), tested AS (
+  SELECT *, least(1.0, list_sum(list_transform(
+    range(changed_slower, least(changed, changed_slower + kept_slower) + 1),
+    lambda i: CASE WHEN changed - i <= changed + kept - changed_slower - kept_slower THEN exp(
+      {_ln_choose_sql('(changed_slower + kept_slower)', 'i')}
+      + {_ln_choose_sql('(changed + kept - changed_slower - kept_slower)', '(changed - i)')}
+      - {_ln_choose_sql('(changed + kept)', 'changed')}) ELSE 0 END))) AS p_value
+  FROM counts
+), ranked AS (
+  SELECT *, p_value * count(*) OVER () / row_number() OVER (ORDER BY p_value, setting) AS scaled FROM tested
+)
+SELECT setting, changed, changed_slower, kept, kept_slower, p_value,
+       least(1.0, min(scaled) OVER (ORDER BY p_value, setting ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS adjusted_p
+FROM ranked
+"""
