@@ -15,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COPYRIGHT_LINE = re.compile(
-    r"^[^\w\n]*?(?:copyright\b[^\n]*(?:\d{4}|[\[<{]y)|copyright *(?:\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$", re.I | re.M)
 WORD = re.compile(r"[^\W_]+")
 #: Words that licence texts use for each other.
 SPELLINGS = {
@@ -25,22 +23,30 @@ SPELLINGS = {
     "whilst": "while", "analogue": "analog", "acknowledgement": "acknowledgment", "https": "http",
 }
 
-#: Canonical forms of more characters are whole texts, not notices; only they lose what ``VARIABLE`` lists.
-NOTICE = 300
 _KIND = r"(?:new|modified|revised|simplified|original|or|\d clause)"
-#: What copies of one text do not share, in canonical words, and what stands for it.
-VARIABLE = [(re.compile(pattern), kept) for pattern, kept in (
-    (r"^(?:(?:the|license) )*(?:(?:mit|isc|expat|x11|zlib(?: libpng)?|(?:%s )*bsd(?: %s)*) license (?:(?:mit|isc|expat|x11|zlib|bsd|%s) )*"
-     r"|apache license version 2 0 january 2004 (?:http www apache org licenses )?|mozilla public license version \d \d "
-     r"|gnu (?:lesser |library |affero )?general public license version \d(?: \d)? (?:\d+ )?[a-z]+ \d{4} )" % (_KIND, _KIND, _KIND), ""),
-    (r"^copyright (?:\w+ ){1,12}?(?=permission (?:is hereby|to use)|redistribution and use)", ""),
-    (r"modify and or distribute", "modify and distribute"),
-    (r"as is and (?:\w+ ){1,20}?disclaims? all", "as is and the holder disclaims all"),
-    (r"\b(?:\d|[a-do]|i{1,3}) (?=redistributions (?:of source|in binary)|neither the name)", ""),
-    (r"neither the names? of (?:\w+ ){1,20}?nor the names? of (?:\w+ ){0,6}?contributors", "neither the holder nor contributors"),
-    (r"software is provided by (?:\w+ ){1,20}?as is", "software is provided as is"),
-    (r"in no event shall (?:\w+ ){1,20}?be liable", "in no event shall the holder be liable"),
-    (r"(?:59 temple place|51 franklin st(?:reet)?|675 mass ave) (?:\w+ ){1,6}?\d{5}(?: \d{4})? usa ?", ""))]
+_TITLE = (r"(?:(?:mit|isc|expat|x11|zlib(?: libpng)?|(?:%s )*bsd(?: %s)*) license(?: (?:mit|isc|expat|x11|zlib|bsd|%s)\b)*"
+          r"|apache license version 2 0 january 2004(?: http www apache org licenses)?|mozilla public license version \d \d"
+          r"|gnu (?:lesser |library |affero )?general public license version \d(?: \d)? (?:\d+ )?[a-z]+ \d{4})" % (_KIND, _KIND, _KIND))
+_NOTICE = r"(?:(?:copyright|c) )+(?:\d{4}|yyyy|year)\b"
+#: How a licence goes on after its copyright notices.
+_BODY = (r"(?:permission (?:is hereby|to use)|redistribution and use|licensed under|everyone is permitted|this (?:program|library|software) is"
+         r"|(?:the )*%s|%s)" % (_TITLE, _NOTICE))
+#: A notice without a year counts only at the start of a text.
+_HOLDER = r"^ copyright(?: \w+){1,30}?(?= (?:permission (?:is hereby|to use)|redistribution and use|(?:the )*%s))" % _TITLE
+#: What copies of one text do not share, in canonical words, and what stands for it.  The first entry is
+#: a word that the pattern needs: it is looked for first, since most texts are no licence.
+VARIABLE = [(needs, re.compile(pattern), kept) for needs, pattern, kept in (
+    ("c", r"(?:^| )%s(?: \w+){0,30}?(?= %s)" % (_NOTICE, _BODY), ""),
+    ("copyright", _HOLDER, ""),
+    ("license", r"^(?: (?:the|license))* %s(?= )" % _TITLE, ""),
+    ("copyright", _HOLDER, ""),
+    ("distribute", r"modify and or distribute", "modify and distribute"),
+    ("disclaim", r"as is and (?:\w+ ){1,20}?disclaims? all", "as is and the holder disclaims all"),
+    ("redistributions", r"\b(?:\d|[a-do]|i{1,3}) (?=redistributions (?:of source|in binary)|neither the name)", ""),
+    ("neither", r"neither the names? of (?:\w+ ){1,20}?nor the names? of (?:\w+ ){0,6}?contributors", "neither the holder nor contributors"),
+    ("provided", r"software is provided by (?:\w+ ){1,20}?as is", "software is provided as is"),
+    ("liable", r"in no event shall (?:\w+ ){1,20}?be liable", "in no event shall the holder be liable"),
+    ("usa", r"(?:59 temple place|51 franklin st(?:reet)?|675 mass ave) (?:\w+ ){1,6}?\d{5}(?: \d{4})? usa ?", ""))]
 
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -100,12 +106,12 @@ products derived from this software without specific prior written permission.
         bytes.fromhex("121062f67dd3c0df744613abe779f579"), bytes.fromhex("69ef49b68df2658610067a1c67ec6f7b"),
         bytes.fromhex("8247c3a0c6f38e11b249d7b3c5027fd6")),
     "LGPL-3.0-only": (bytes.fromhex("5300abb924e1c0e6ce64fd96dae7411d"),),
-    "MPL-2.0": (bytes.fromhex("a53d22cdda9b2cbb8db08ef62a6d1967"),),
-    "MPL-1.1": (bytes.fromhex("a90d5641310332c6440ecefac7f51846"),),
+    "MPL-2.0": (bytes.fromhex("6d44b978c3933fa4c1fe334794616455"),),
+    "MPL-1.1": (bytes.fromhex("679af236aafb8c01340077a54b126e05"),),
     "CC0-1.0": (bytes.fromhex("e34fce134283cd134965e9d80125c331"),),
     "Apache-2.0": (
-        bytes.fromhex("bc237a4cdf7796ff243b144bd95f718c"), bytes.fromhex("8f8c62cbacf342b9516ff8ae4490adad"),
-        bytes.fromhex("cff17139bc1b5e8852b526d014f83e92"),
+        bytes.fromhex("3b35cd411b31c344eb1340ad1ce5cb34"), bytes.fromhex("d9650e06efdc49cbdd19d326e9864f37"),
+        bytes.fromhex("460263cd3aae3ae4cf5d9ac4b3347fe9"),
         "Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."),
     "GPL-3.0-only": (
         bytes.fromhex("75e8d13c85ae4482d7fa905f407184ce"), bytes.fromhex("1b4ea0b8e3b271ef3da4ebf2c827c016"),
@@ -118,12 +124,15 @@ products derived from this software without specific prior written permission.
 
 
 def canonical(text: str) -> str:
-    """Lower-case words without punctuation, copyright lines and variant spellings; whole texts also without titles and names."""
-    form = " ".join(SPELLINGS.get(w, w) for w in WORD.findall(COPYRIGHT_LINE.sub("", text).lower()))
-    if len(form) > NOTICE:
-        for pattern, kept in VARIABLE:
+    """Lower-case words without punctuation, variant spellings, titles, copyright notices and holders' names.
+
+    Only the words count, so a text may be wrapped in any way.
+    """
+    form = " " + " ".join(SPELLINGS.get(w, w) for w in WORD.findall(text.replace("©", " c ").lower()))
+    for needs, pattern, kept in VARIABLE:
+        if needs in form:
             form = pattern.sub(kept, form)
-    return form
+    return form.strip()
 
 
 def digest(text: str | None) -> bytes | None:

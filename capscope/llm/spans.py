@@ -16,8 +16,21 @@ from pyspark.sql import functions as F
 
 from capscope.llm.bpe import SPLIT_PATTERN, Codec, shared_ranks
 
-#: The byte of a token, from its first and last one, whose part receives it.
-RULES = {"first": lambda first, last: first, "last": lambda first, last: last, "larger": lambda first, last: (first + last) // 2}
+RULES = ("first", "last", "larger")
+
+
+def owners(firsts: np.ndarray, lasts: np.ndarray, ends: np.ndarray, rule: str) -> np.ndarray:
+    """The part that receives each token, for the tokens' first and last bytes and the parts' ends."""
+    first, last = (np.searchsorted(ends, at, side="right") for at in (firsts, lasts))
+    if rule != "larger":
+        return {"first": first, "last": last}[rule]
+    starts = np.concatenate([[0], ends[:-1]])
+    owner = first.copy()
+    for i in np.flatnonzero(first != last):
+        parts = slice(first[i], last[i] + 1)
+        # The first of the largest shares.
+        owner[i] += np.argmax(np.minimum(ends[parts], lasts[i] + 1) - np.maximum(starts[parts], firsts[i]))
+    return owner
 
 
 def tokens_by_part(codec: Codec, lengths: np.ndarray, parts: list[str | None], rule: str) -> list[int]:
@@ -25,7 +38,7 @@ def tokens_by_part(codec: Codec, lengths: np.ndarray, parts: list[str | None], r
     sizes = np.array([len((p or "").encode()) for p in parts], dtype=np.int64)
     ids = np.frombuffer(codec.encode("".join(p or "" for p in parts)), dtype="<u4")
     ends = np.cumsum(lengths[ids])
-    owner = np.searchsorted(np.cumsum(sizes), RULES[rule](ends - lengths[ids], ends - 1), side="right")
+    owner = owners(ends - lengths[ids], ends - 1, np.cumsum(sizes), rule)
     return np.bincount(owner, minlength=len(parts)).tolist()
 
 
