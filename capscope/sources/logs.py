@@ -17,7 +17,7 @@ files is still read in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capscope.schemas import MEMORY_LOG_LINES
@@ -32,32 +32,35 @@ def _reader(spark: SparkSession, fmt: str, pattern: str | None):
     return reader
 
 
-def _layout(df: DataFrame, path: str) -> DataFrame:
-    out = df.select(
-        F.regexp_extract(path, r"capture_id=([^/]+)/", 1).alias("capture_id"),
-        F.regexp_extract(path, r"([^/]+)$", 1).alias("file_name"),
-        "line_no", "line")
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in MEMORY_LOG_LINES.fields])
+def _names(path: Column) -> list[Column]:
+    return [F.regexp_extract(path, r"capture_id=([^/]+)/", 1).alias("capture_id"),
+            F.substring_index(path, "/", -1).alias("file_name")]
+
+
+def _layout(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in MEMORY_LOG_LINES.fields])
 
 
 def _read_utf8(spark: SparkSession, paths: str | list[str], pattern: str | None) -> DataFrame:
     raw = _reader(spark, "text", pattern).option("lineSep", "\n").load(paths)
     rows = raw.select(
-        # The file path is a URI: a space in it reads %20, and a plus sign stands for itself.
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         F.regexp_replace("value", "\r$", "").alias("line"))
     # Row ids are fixed by the scan's partitioning (the same files and split
     # sizes give the same ids, also when a task is re-run), so the summary
     # and the rows agree.
-    blocks = rows.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("path", "block", "first_rid",
+    blocks = rows.groupBy("uri", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Names are taken from the path once per block, not once per line.  The path is a URI: a space in it
+    # reads %20, and a plus sign stands for itself.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    blocks = blocks.select("uri", "block", "first_rid", *_names(path),
                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = rows.join(blocks, ["path", "block"]).select(
-        "path", (F.col("before") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"), "line")
-    return _layout(numbered, "path")
+    # One row per file split is small: broadcast, it leaves the lines spread as they were read.
+    return _layout(rows.join(F.broadcast(blocks), ["uri", "block"]).withColumn(
+        "line_no", F.col("before") + F.col("rid") - F.col("first_rid") + 1))
 
 
 def _read_decoded(spark: SparkSession, paths: str | list[str], encoding: str, pattern: str | None) -> DataFrame:
@@ -65,8 +68,8 @@ def _read_decoded(spark: SparkSession, paths: str | list[str], encoding: str, pa
         "path", F.regexp_replace(F.decode("content", encoding), "\r\n", "\n").alias("text"))
     parts = F.split(F.col("text"), "\n")
     lines = F.when(F.col("text").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
-    exploded = files.select("path", F.posexplode(lines).alias("pos", "line"))
-    return _layout(exploded.select("path", (F.col("pos") + 1).alias("line_no"), "line"), "path")
+    exploded = files.select(*_names(F.col("path")), F.posexplode(lines).alias("pos", "line"))
+    return _layout(exploded.withColumn("line_no", F.col("pos") + 1))
 
 
 def read_memory_logs(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8",

@@ -11,6 +11,7 @@ from capscope.operators import waits as Q
 from capscope.operators import workload as W
 from capscope.plans import drift, environment, events, fleet, memory, waits, workload
 from capscope.plans.common import busiest_fingerprint, load
+from capscope.sources.logs import read_memory_logs
 
 
 def plan_of(df) -> str:
@@ -55,6 +56,14 @@ def test_interval_join_is_an_equi_join_on_time_buckets(spark, sf001):
     assert "bucket" in text and ("SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text)
 
 
+def test_log_names_are_taken_once_per_file_block(spark, tmp_path):
+    (tmp_path / "capture_id=a").mkdir()
+    (tmp_path / "capture_id=a" / "status.out").write_text("a made-up line\n")
+    text = read_memory_logs(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    (names,) = (step for step in text.splitlines() if "regexp_extract" in step)
+    assert "first_rid" in names and text.index("Join") < text.index(names)
+
+
 def test_memory_scan_windows_are_chunked(spark, sf001):
     (lines,) = load(spark, sf001, "memory_log_lines")
     text = plan_of(M._scan(lines, M.DEFAULT_MARKER, M.DEFAULT_CHUNK_LINES))
