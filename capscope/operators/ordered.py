duration_change_points: rank and order runs in one shuffle each

Symptom: duration_change_points moved every run of a query about ten times: 519 MB shuffled and 721 MB read back for 2.0 million batches in 0.08 GB.
Evidence: The plan had 33 exchanges and two scans, as copies were dropped anew for each use of the runs, and ranks were joined back by duration.
Fix: running_totals now also sums what follows a row and treats equal rows alike, so runs are ranked in place; each hour names its best cut, so runs are not joined to totals again.
Effect: at 1 GB of input CPU 947 -> 453 s, shuffle 5.56 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 571 -> 369 MB; at 6 GB of input CPU 3671 -> 1660 s, shuffle 36.19 -> 14.07 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 921 -> 457 s, shuffle 5.42 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 571 -> 369 MB.

@@ -41,15 +41,22 @@ def with_latest(points: DataFrame, history: DataFrame, keys: Sequence[str], at:
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """``df`` with ``<name>_before`` for each of ``totals``: its sum over the
-    rows that precede this one in ``order``, among equal ``keys`` (0 for the first).
+    """``df`` with ``<name>_before`` and ``<name>_after`` for each of ``totals``: its sums over the
+    rows that precede and that follow this one in ``order``, among equal ``keys`` (0 if there are none).
 
-    ``bucket`` must never fall along ``order``.
+    Rows equal in ``order`` neither precede nor follow one another.  ``bucket``
+    must never fall along ``order`` and be the same for such rows.
     """
     rows, place = df.withColumn("bucket", bucket), [*keys, "bucket"]
-    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    within, across = earlier(Window.partitionBy(*place).orderBy(*order)), earlier(Window.partitionBy(*keys).orderBy("bucket"))
+    within, series = Window.partitionBy(*place).orderBy(*order), Window.partitionBy(*keys)
+    total = lambda name, window: F.coalesce(F.sum(name).over(window), F.lit(0))
+    upto = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = Window.partitionBy(*place, *order)
+    earlier = series.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = rows.groupBy(*place).agg(*(F.sum(t).alias(t) for t in totals))
-    carried = whole.select(*place, *(F.coalesce(F.sum(t).over(across), F.lit(0)).alias(f"carried_{t}") for t in totals))
-    summed = rows.select("*", *(F.coalesce(F.sum(t).over(within), F.lit(0)).alias(f"near_{t}") for t in totals)).join(carried, place)
-    return summed.select(*df.columns, *((F.col(f"near_{t}") + F.col(f"carried_{t}")).alias(f"{t}_before") for t in totals))
+    carried = whole.select(*place, *(total(t, earlier).alias(f"carried_{t}") for t in totals), *(total(t, series).alias(f"all_{t}") for t in totals))
+    summed = (rows.select("*", *(total(t, upto).alias(f"upto_{t}") for t in totals), *(total(t, equal).alias(f"equal_{t}") for t in totals))
+              .join(carried, place))
+    before = lambda t: F.col(f"carried_{t}") + F.col(f"upto_{t}") - F.col(f"equal_{t}")
+    after = lambda t: F.col(f"all_{t}") - F.col(f"carried_{t}") - F.col(f"upto_{t}")
+    return summed.select(*df.columns, *(before(t).alias(f"{t}_before") for t in totals), *(after(t).alias(f"{t}_after") for t in totals))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from capscope.operators import indexes, ordered, statements
+from capscope.operators import indexes, ordered, statements, trends
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,56 @@ def test_running_totals(spark, width):
     assert {r.i: r.v_before for r in found} == {i: sum(w for l, j, w in rows if l == k and j < i) for k, i, _ in rows}
 
 
+@pytest.mark.parametrize("width", [1, 20])
+def test_running_totals_of_equal_rows(spark, width):
+    pick = random.Random(2)
+    rows = [(pick.choice("ab"), pick.randrange(30), pick.randrange(-5, 9)) for _ in range(200)]
+    table = spark.createDataFrame(rows, "k string, i long, v long")
+    found = ordered.running_totals(table, ["k"], F.floor(F.col("i") / width), ["i"], ["v"]).collect()
+    told = lambda k, chosen: sum(w for l, j, w in rows if l == k and chosen(j))
+    assert sorted(map(tuple, found)) == sorted((k, i, v, told(k, lambda j: j < i), told(k, lambda j: j > i)) for k, i, v in rows)
+
+
+RUNS = "batch_seq long, capture_id string, hash_id long, start_time timestamp_ntz, duration_us long"
+
+
+def plain_change_points(runs: list[tuple], significance: float) -> dict[tuple, tuple]:
+    """Every cut of every series, comparing all pairs. Runs without a time come first and are no change."""
+    series, found = {}, {}
+    for seq, capture, query, start, took in {r[0]: r for r in runs if None not in (r[2], r[4])}.values():
+        if capture is not None:
+            series.setdefault((capture, query), []).append((start is not None, start or datetime.min, seq, took))
+    for key, rows in series.items():
+        rows.sort()
+        n, took = len(rows), [r[3] for r in rows]
+        u, cut = max(((sum((b > a) - (b < a) for a in took[:i] for b in took[i:]), -i) for i in range(1, n) if rows[i][0]), default=(0, -1))
+        p = math.exp(-6 * u * u / (n ** 3 + n * n))
+        if u > 0 and p <= significance and sum(took[-cut:]) / (n + cut) > sum(took[:-cut]) / -cut:
+            found[key] = (rows[-cut][1], -cut, n + cut, pytest.approx(sum(took[:-cut]) / -cut / 1000), pytest.approx(sum(took[-cut:]) / (n + cut) / 1000), pytest.approx(p))
+    return found
+
+
+def test_change_points_equal_comparing_all_pairs(spark):
+    pick = random.Random(5)
+    runs = []
+    for seq in range(900):
+        minute, query = pick.randrange(400), pick.choice([None, *range(8)])
+        took = pick.choice([None, 0, 5, 5, 70, 900, 901]) if pick.random() < 0.8 else pick.randrange(10_000)
+        slower = took is not None and query and minute > 40 * query
+        runs.append((seq, pick.choice(["a", "b", None]), query, pick.choice([None, *[datetime(1969, 12, 31, 21) + timedelta(minutes=minute)] * 9]), took + 5000 if slower else took))
+    runs += runs[:200]
+    found = trends.duration_change_points(spark.createDataFrame(runs, RUNS), 0.2).collect()
+    told = plain_change_points(runs, 0.2)
+    assert len(told) > 4 and {tuple(r)[:2]: tuple(r)[2:] for r in found} == told
+    assert trends.duration_change_points(spark.createDataFrame([], RUNS)).collect() == []
+
+
+def test_change_points_move_runs_only_to_drop_copies_to_rank_and_to_order_them(spark):
+    plan = trends.duration_change_points(spark.createDataFrame([], RUNS))._jdf.queryExecution().executedPlan().toString()
+    # Twice for the runs without copies, then by rank and by time; the others move a row per bucket or hour.
+    assert plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_templates(spark):
     told = {"SELECT a FROM t WHERE id IN (1, 2,3) -- note 'x\n AND N = N'it''s' ": "select a from t where id in ( ? ) and n = ?",
             "select [a]]B, 1], \"q\"\"2\" /* 'c' */, @P1, 0xFF+1.5e-3.": "select [a]]b, 1] , \"q\"\"2\" , @p1 , ? + ? .",
