@@ -66,6 +66,25 @@ def test_rows_without_a_sequence_number_are_set_apart(spark):
     assert [r.batch_seq for r in jobs.read_followed_batches(spark, table, set_apart=True).collect()] == [None] * 3
 
 
+def test_arriving_rows_are_read_twice_when_all_are_numbered(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="follow-")
+    inbox, progress, table = (os.path.join(work, n) for n in ("inbox", "progress", "table"))
+    read, stream = spark.sparkContext.accumulator(0), jobs._stream
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    monkeypatch.setattr(jobs, "_stream", lambda *given: (rows := stream(*given)).mapInArrow(counted, rows.schema))
+    for numbers, passes in (((1, 2, 2), 2), ((2, 3, 4), 2), ((4, 5, None), 3)):
+        before = read.value
+        batch(spark, [dict(batch_seq=n) for n in numbers]).write.mode("append").parquet(inbox)
+        jobs.follow_batches(spark, inbox, progress, table)
+        assert read.value - before == passes * len(numbers)
+    assert sorted(r.batch_seq for r in jobs.read_followed_batches(spark, table).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_followed_batches_before_the_first_delivery(spark):
     assert jobs.read_followed_batches(spark, os.path.join(tempfile.mkdtemp(), "none")).count() == 0
 
