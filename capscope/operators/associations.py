event_sequences: count batches by running totals, not once per sequence

Symptom: event_sequences took 543 CPU seconds per GB (0.09 GB, 2.0 million batches and 0.4 million events), three quarters of it in Python.
Evidence: Timed alone on 405 thousand rows, the counting step took 7.9 s. It went over all sequences before a batch, for every batch, and turning columns into Python values took 2.1 s by itself.
Fix: A sequence is counted when it lapses, from the growth of running totals while it held, and columns are converted whole.
Effect: at 1 GB of input CPU 582 -> 306 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2779 -> 1169 s, shuffle 3.72 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1076 -> 592 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 97 -> 46 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -27,24 +27,48 @@ def _sequence_counter(window: int, longest: int) -> Callable[[Iterator[pa.Record
 
     For each sequence of names only the latest time at which an occurrence
     of it began is kept: a batch has the sequence before it if that time lies within
-    the window.  State and output thus grow with the names, not with the rows.
+    the window.  The batches that ran while this held are the growth of two running
+    totals, so a batch costs the same however many sequences it has before it.
+    State and output thus grow with the names, not with the rows.
     """
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, began, last = None, {}, None
-        counts: dict[tuple[str, ...], list[int]] = {(): [0, 0]}
+        place, last, oldest = None, None, math.inf
+        others, slows = 0, 0
+        began: dict[tuple[str, ...], int] = {}
+        totals_then: dict[tuple[str, ...], tuple[int, int]] = {}
+        counts: dict[tuple[str, ...], list[int]] = {}
+
+        def end(sequences: list[tuple[str, ...]]) -> None:
+            for s in sequences:
+                del began[s]
+                others_then, slows_then = totals_then.pop(s)
+                if others + slows > others_then + slows_then:
+                    found = counts.setdefault(s, [0, 0])
+                    found[0] += others - others_then
+                    found[1] += slows - slows_then
+
         for part in parts:
-            for *here, at, is_event, seq, name, slow in zip(*(c.to_pylist() for c in part.columns)):
+            # Much faster than to_pylist, and integers stay integers beside NULLs.
+            *places, times, are_events, seqs, names, are_slow = (c.to_pandas(integer_object_nulls=True).tolist() for c in part.columns)
+            for here, at, is_event, seq, name, slow in zip(zip(*places), times, are_events, seqs, names, are_slow):
                 if here != place:
-                    place, began, last = here, {}, None
+                    end(list(began))
+                    place, last, oldest = here, None, math.inf
+                elif began and oldest < at - window:
+                    end([s for s, t in began.items() if t < at - window])
+                    oldest = min(began.values(), default=math.inf)
                 if is_event:
-                    began = {s: t for s, t in began.items() if t >= at - window}
                     began |= {(*s, name): t for s, t in began.items() if len(s) < longest}
                     began[(name,)] = at
+                    oldest = min(oldest, at)
+                    for s in began.keys() - totals_then.keys():
+                        totals_then[s] = others, slows
                 elif seq != last:
                     last = seq
-                    for s in [(), *(s for s, t in began.items() if t >= at - window)]:
-                        counts.setdefault(s, [0, 0])[slow] += 1
+                    others, slows = others + (not slow), slows + slow
+        end(list(began))
+        counts[()] = [others, slows]
         yield pa.RecordBatch.from_pydict({
             "sequence": pa.array([" > ".join(s) if s else None for s in counts], pa.string()),
             "slow_batches": pa.array([n[1] for n in counts.values()], pa.int64()),

@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from capscope.operators import associations, summaries
@@ -46,6 +47,37 @@ def test_sequences_equal_all_combinations(spark, minutes, longest, percent):
     assert associations.event_sequences(*tables[:2], tables[2].limit(0)).collect() == []
 
 
+def test_sequences_on_rows_with_missing_values(spark):
+    at = lambda minute: datetime(2026, 3, 1, 12, minute)
+    events = [(1, "x", 1, 7, at(0)), (2, "x", 2, 7, at(1)), (3, None, 1, 7, at(0)), (4, "x", 1, 7, None), (5, "x", 9, 7, at(1))]
+    batches = [(1, "x", 7, at(2), 2_000_000), (1, "x", 7, at(2), 2_000_000), (2, "x", 7, None, 2_000_000), (3, "x", 7, None, 5),
+               (4, None, 7, at(2), 2_000_000), (5, "x", 7, at(3), None), (6, "x", 8, at(2), 5), (2 ** 60 + 1, "x", 7, at(1), 5), (2 ** 60 + 2, "x", 7, at(1), 5)]
+    found = associations.event_sequences(
+        spark.createDataFrame(events, EVENTS), spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "trace_event_id int, name string"),
+        spark.createDataFrame(batches, BATCHES))
+    # Three slow batches of seven; those without a time have nothing before them.
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {
+        "a": (2, 4, pytest.approx(2 / 3 / (4 / 7))), "b": (1, 1, pytest.approx(7 / 3)), "a > b": (1, 1, pytest.approx(7 / 3))}
+
+
+def test_a_batch_costs_the_same_however_many_sequences_come_before_it():
+    class Window(int):
+        used = 0
+
+        def __rsub__(self, at):
+            Window.used += 1
+            return at - int(self)
+
+    names = "abcdef"
+    rows = [("x", 7, 0, i, True, i, n, False) for i, n in enumerate(names)] + [("x", 7, 0, 10 + i, False, i, None, i % 2 == 0) for i in range(100)]
+    columns = ["capture_id", "session_id", "bucket", "at", "is_event", "seq", "name", "slow"]
+    part = pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in rows])
+    (found,) = associations._sequence_counter(Window(1000), 3)(iter([part]))
+    ordered = [" > ".join(s) for size in (1, 2, 3) for s in combinations(names, size)]
+    assert {r["sequence"]: (r["slow_batches"], r["all_batches"]) for r in found.to_pylist()} == dict.fromkeys([None, *ordered], (50, 100))
+    assert Window.used <= 2 * len(rows)
+
+
 def test_chance_equals_counting_all_draws():
     for changed, kept, slower in [(5, 7, 4), (1, 1, 1), (6, 3, 8), (4, 5, 0), (300, 500, 420)]:
         ways = lambda i: math.comb(slower, i) * math.comb(changed + kept - slower, changed - i)
